@@ -1,0 +1,28 @@
+"""The four published outputs and their steps, against reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from panelkit.plans import climate
+from tests.conftest import assert_same_rows, duckdb_frame, spark_frame
+
+CASES = [
+    (climate.country_emissions, climate.COUNTRY_EMISSIONS_SQL),
+    (climate.global_emissions, climate.GLOBAL_EMISSIONS_SQL),
+    (climate.annual_global_temperatures, climate.ANNUAL_GLOBAL_TEMPERATURES_SQL),
+    (climate.global_climate, climate.GLOBAL_CLIMATE_SQL),
+    (climate.annual_country_temperatures, climate.ANNUAL_COUNTRY_TEMPERATURES_SQL),
+    (climate.country_climate, climate.COUNTRY_CLIMATE_SQL),
+    (climate.europe_big_three, climate.EUROPE_BIG_THREE_SQL),
+    (climate.oceania_leap_year_correction, climate.OCEANIA_LEAP_YEAR_CORRECTION_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, query, sql, folder):
+    from tests.conftest import data_dir
+
+    root = data_dir(folder)
+    assert_same_rows(spark_frame(query(spark, root)), duckdb_frame(root, sql))
