@@ -16,8 +16,9 @@ from panelkit.functions import clean_label, parse_decimal, parse_month, parse_re
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Add cleaned fields beside the raw columns of the readings.
 
-    Adds ``month_date`` (date or NULL), ``year``, ``month``, ``country``
-    (cleaned label), ``temperature`` (32-bit float or NULL) and
+    Adds ``month_date`` (date or NULL), ``year``, ``month``,
+    ``clean_country`` (cleaned label; Spark resolves names without regard to
+    case, so it cannot be called ``country`` beside the raw ``Country``), ``temperature`` (32-bit float or NULL) and
     ``uncertainty`` (32-bit float or NULL). Nothing is dropped and bad text
     never raises.
     """
@@ -27,7 +28,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         month_date.alias("month_date"),
         F.year(month_date).alias("year"),
         F.month(month_date).alias("month"),
-        clean_label("Country").alias("country"),
+        clean_label("Country").alias("clean_country"),
         parse_reading("AverageTemperature").alias("temperature"),
         parse_decimal("AverageTemperatureUncertainty").alias("uncertainty"),
     )
@@ -47,7 +48,7 @@ def annual_means(raw: DataFrame) -> DataFrame:
     """
     typed = typed_readings(raw)
     return (
-        typed.groupBy("year", "country")
+        typed.groupBy("year", F.col("clean_country").alias("country"))
         .agg(F.avg(F.col("temperature").cast("double")).alias("mean"))
         .filter(F.col("year").isNotNull() & F.col("mean").isNotNull())
     )
