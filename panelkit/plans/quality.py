@@ -157,15 +157,6 @@ def quarantined_readings(readings: DataFrame) -> DataFrame:
     return split_readings(readings)[1]
 
 
-QUARANTINE_BAD_READINGS_SQL = f"""
-WITH {sqlf.READINGS_CTE}
-SELECT Date, AverageTemperature, AverageTemperatureUncertainty, Country, received_at,
-       CASE WHEN month_date IS NULL THEN 'bad_date' ELSE 'bad_value' END AS reason
-FROM readings
-WHERE month_date IS NULL OR (AverageTemperature IS NOT NULL AND reading IS NULL)
-"""
-
-
 def quality_profile(readings: DataFrame) -> DataFrame:
     """Per cleaned country: rows, valid, missing, junk, undated, repeated, spellings.
 
