@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,3 +18,23 @@ def decade(year: Column | str) -> Column:
     """The year rounded down to a multiple of ten (1990 for 1990-1999)."""
     y = F.col(year) if isinstance(year, str) else year
     return (y - F.pmod(y, F.lit(10))).cast("int")
+
+
+_EPOCH = datetime.datetime(1970, 1, 1)
+
+
+def wall_clock_instant(col: Column | str) -> Column:
+    """A time-zone-free timestamp as the instant it names in UTC.
+
+    Streaming watermarks and windows need instants (``TIMESTAMP``); the
+    conversion counts microseconds from the epoch, so it does not depend on
+    the session time zone and never shifts across daylight-saving changes.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+
+
+def instant_wall_clock(col: Column | str) -> Column:
+    """The inverse of :func:`wall_clock_instant`: an instant as UTC wall-clock time."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))
