@@ -19,7 +19,7 @@ NAME_CHARS_TO_UNDERSCORE = " ,;\n\t=-"
 NAME_CHARS_TO_DROP = "{}()"
 
 # A plain decimal number with optional sign, optionally padded with white space.
-DECIMAL_PATTERN = r"^\s*([+-]?(?:\d+(?:\.\d*)?|\.\d+))\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)\s*$"
 
 # Month-day-year with 1-2 digit month and day and a 4-digit year.
 MDY_PATTERN = r"^\d{1,2}-\d{1,2}-\d{4}$"
@@ -59,10 +59,11 @@ def parse_decimal(col: Column | str, dtype: str = "float") -> Column:
     """Read text as a number when it is a plain decimal, else NULL.
 
     Surrounding white space is allowed; tokens such as '-', '?', '#', free text,
-    exponents, 'NaN' and empty strings give NULL.
+    exponents, 'NaN' and empty strings give NULL. The pattern only admits
+    text that the cast reads exactly, so the cast sees nothing else.
     """
-    digits = F.regexp_extract(_col(col), DECIMAL_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast(dtype))
+    c = _col(col)
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(dtype))
 
 
 def parse_reading(col: Column | str, dtype: str = "float") -> Column:

@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions import clean_label
+from panelkit.functions.calendar import epoch_wall_clock, wall_clock_micros
 from panelkit.sources.io import read_table
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming.sources import run
 
 BLOCK_ROWS = 1_000_000
 LOOKBACK_ROWS = 50
-_EPOCH = datetime.datetime(1970, 1, 1)
 
 
 def late_arrivals(readings: DataFrame, lookback: int = LOOKBACK_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -31,7 +29,7 @@ def late_arrivals(readings: DataFrame, lookback: int = LOOKBACK_ROWS, block_rows
     block as context only, so every row sees its full lookback while no
     task holds more than one block.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("received_at"))
+    micros = wall_clock_micros("received_at")
     rows = readings.select(
         "Country", "Date", "received_at",
         F.col("_metadata.file_path").alias("file"),
@@ -44,7 +42,7 @@ def late_arrivals(readings: DataFrame, lookback: int = LOOKBACK_ROWS, block_rows
     clock_us = F.percentile_approx("_us", 0.5, 10 * lookback).over(before)
     staged = stacked.withColumn("_clock", clock_us).filter(~F.col("_context"))
     late = staged.filter(F.col("_us") < F.col("_clock"))
-    latest = F.timestamp_add("MICROSECOND", F.col("_clock"), F.lit(_EPOCH).cast("timestamp_ntz"))
+    latest = F.timestamp_add("MICROSECOND", F.col("_clock"), epoch_wall_clock())
     return late.select(
         "file", "row_index", clean_label("Country").alias("country"), "Date", "received_at",
         latest.alias("stream_clock"), ((F.col("_clock") - F.col("_us")) / F.lit(1e6)).alias("behind_seconds"),

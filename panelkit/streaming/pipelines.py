@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from panelkit.functions import clean_label, parse_month, parse_reading
-from panelkit.functions.calendar import instant_wall_clock, wall_clock_instant
+from panelkit.functions.calendar import instant_wall_clock, wall_clock_instant, wall_clock_micros
 from panelkit.operators.revisions import latest_revisions, merge_winners
 from panelkit.plans import sql_fragments as sqlf
 from panelkit.plans.climate import ANNUAL_COUNTRY_TEMPERATURES_SQL
@@ -290,7 +290,7 @@ def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     """
     w = Window.partitionBy("country").orderBy("session_start", "session_end")
     prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.timestamp_diff("MICROSECOND", prev_end, F.col("session_start"))
+    gap = wall_clock_micros("session_start") - wall_clock_micros(prev_end)
     starts = F.when(prev_end.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
     numbered = intervals.withColumn("_new", starts).withColumn(
         "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
