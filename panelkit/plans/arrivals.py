@@ -11,7 +11,7 @@ from panelkit.sources.io import read_table
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming.sources import run
 
-BLOCK_ROWS = 1_000_000
+BLOCK_ROWS = 100_000
 LOOKBACK_ROWS = 50
 
 

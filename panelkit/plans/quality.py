@@ -232,13 +232,22 @@ FROM country_temperatures GROUP BY ALL
 
 
 def reading_conflicts(readings: DataFrame) -> DataFrame:
-    """Country-months reported with two or more different temperatures."""
+    """Country-months reported with two or more different temperatures.
+
+    Rows are first counted per (country, month, value); the second
+    aggregation counts values and sums rows per country-month. Both steps
+    combine partially before their shuffles, and no distinct-count expansion
+    of the rows is needed.
+    """
     typed = typed_readings(readings).filter(F.col("month_date").isNotNull() & F.col("temperature").isNotNull())
-    grouped = typed.groupBy(F.col("clean_country").alias("country"), "year", "month").agg(
-        F.countDistinct("temperature").alias("values"),
+    per_value = typed.groupBy(F.col("clean_country").alias("country"), "year", "month", "temperature").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    grouped = per_value.groupBy("country", "year", "month").agg(
+        F.count(F.lit(1)).alias("values"),
         F.min("temperature").alias("low"),
         F.max("temperature").alias("high"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_n").alias("rows"),
     )
     return grouped.filter(F.col("values") >= 2)
 
