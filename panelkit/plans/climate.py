@@ -283,3 +283,33 @@ SELECT r.Year, r.Country,
            AS TotalEmissions
 FROM rows r LEFT JOIN donors d ON d.Country = r.Country AND d.Year = r.Year
 """
+
+
+def join_country_loosely(country_emissions_df: DataFrame, country_temperatures_df: DataFrame) -> DataFrame:
+    """Country rows matched to annual temperatures on Year and a loose name key.
+
+    Like :func:`join_country`, but names are compared trimmed, lower-cased and
+    with white space collapsed, so spellings that title-casing cannot restore
+    ('Kelamo-Vaal' against 'Kelamo-vaal') still meet. Country keeps the
+    emissions spelling.
+    """
+    from panelkit.plans.quality import match_key
+
+    left = country_emissions_df.withColumn("_key", match_key("Country"))
+    right = country_temperatures_df.select("Year", match_key("Country").alias("_key"), "AverageTemperature")
+    joined = left.join(right, ["Year", "_key"])
+    return joined.select("Year", "Country", "TotalEmissions", "PerCapitaEmissions", "ShareOfGlobalEmissions",
+                         "AverageTemperature")
+
+
+def country_climate_repaired(spark: SparkSession, root: str) -> DataFrame:
+    """Country emissions beside annual temperatures with loosely matched names."""
+    return join_country_loosely(country_emissions(spark, root), annual_country_temperatures(spark, root))
+
+
+COUNTRY_CLIMATE_REPAIRED_SQL = f"""
+WITH e AS ({COUNTRY_EMISSIONS_SQL}), t AS ({ANNUAL_COUNTRY_TEMPERATURES_SQL})
+SELECT e.Year, e.Country, e.TotalEmissions, e.PerCapitaEmissions, e.ShareOfGlobalEmissions, t.AverageTemperature
+FROM e JOIN t ON e.Year = t.Year
+ AND lower(regexp_replace(trim(e.Country), '\\s+', ' ', 'g')) = lower(regexp_replace(trim(t.Country), '\\s+', ' ', 'g'))
+"""

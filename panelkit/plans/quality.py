@@ -7,7 +7,7 @@ outputs; each one states a cleaning rule as a table a reviewer can read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -398,3 +398,42 @@ SELECT Entity, min(Year) AS first_year, max(Year) AS last_year, count(*) AS year
        count(*) FILTER (WHERE reported = 0) AS empty_total
 FROM y GROUP BY Entity
 """
+
+
+def match_key(col: Column | str) -> Column:
+    """A loose matching key for names: trimmed, lower-case, inner white space collapsed."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+
+
+def name_crosswalk(emissions: DataFrame, readings: DataFrame) -> DataFrame:
+    """Pairs of cleaned temperature names and emissions entities that differ in text but share a loose key.
+
+    Exact comparison misses 'Kelamo-vaal' against 'Kelamo-Vaal', or a
+    trailing space in an entity; the loose key (trimmed, lower-case,
+    collapsed white space) pairs them so they can be reviewed or repaired.
+    Both sides are reduced to distinct names with counts before the join.
+    """
+    temps = readings.groupBy(clean_label("Country").alias("temperature_name")).agg(F.count(F.lit(1)).alias("readings"))
+    entities = emissions.filter(F.col("Entity").isNotNull() & (F.col("Entity") != F.lit("World"))).groupBy(
+        F.col("Entity").alias("entity")
+    ).agg(F.count(F.lit(1)).alias("emission_rows"))
+    t = temps.withColumn("_key", match_key("temperature_name"))
+    e = entities.withColumn("_key", match_key("entity"))
+    pairs = t.join(e, "_key").filter(F.col("temperature_name") != F.col("entity"))
+    return pairs.select("temperature_name", "entity", "readings", "emission_rows")
+
+
+def country_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature and emissions names that differ only in case, padding or spacing."""
+    return name_crosswalk(read_table(spark, root, "emissions"), read_table(spark, root, "country_temperatures"))
+
+
+COUNTRY_NAME_CROSSWALK_SQL = f"""
+WITH t AS (SELECT {sqlf.CLEAN_COUNTRY} AS temperature_name, count(*) AS readings FROM country_temperatures GROUP BY 1),
+e AS (SELECT Entity AS entity, count(*) AS emission_rows FROM emissions WHERE {sqlf.COUNTRY_ROWS} GROUP BY 1)
+SELECT t.temperature_name, e.entity, t.readings, e.emission_rows
+FROM t JOIN e ON lower(regexp_replace(trim(t.temperature_name), '\\s+', ' ', 'g'))
+               = lower(regexp_replace(trim(e.entity), '\\s+', ' ', 'g'))
+WHERE t.temperature_name <> e.entity
+"""

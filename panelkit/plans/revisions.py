@@ -125,3 +125,51 @@ SELECT Entity, Year, version::INTEGER AS version, revision_id, op, value, valid_
        version = versions AS current
 FROM n
 """
+
+
+def revision_effects(emissions: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per entity: how the winning corrections changed its annual emissions.
+
+    Compares the merged panel with the base panel key by key: keys upserted,
+    deleted and added, and the net change of the summed annual emissions
+    (a deleted key subtracts its base value, an added key adds its value).
+    """
+    base = base_panel(emissions).select(*KEYS, F.col("Annual_CO2_emissions").alias("_base"))
+    winners = winning_revisions(revisions).select(*KEYS, "op", F.col("Annual_CO2_emissions").alias("_new"))
+    joined = winners.join(base, KEYS, "left")
+    return joined.groupBy("Entity").agg(
+        F.sum(F.when(F.col("op") == "upsert", 1).otherwise(0)).cast("long").alias("upserts"),
+        F.sum(F.when(F.col("op") == "delete", 1).otherwise(0)).cast("long").alias("deletes"),
+        F.count(F.lit(1)).alias("keys_revised"),
+        F.sum(
+            F.when(F.col("op") == "delete", -F.coalesce(F.col("_base"), F.lit(0.0)))
+            .otherwise(F.coalesce(F.col("_new"), F.lit(0.0)) - F.coalesce(F.col("_base"), F.lit(0.0)))
+        ).alias("net_change"),
+    )
+
+
+def revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """How much providers' corrections change each entity's annual emissions."""
+    return revision_effects(read_table(spark, root, "emissions"), read_table(spark, root, "emission_revisions"))
+
+
+REVISION_IMPACT_SQL = """
+WITH base AS (
+    SELECT Entity, Year, Annual_CO2_emissions AS b
+    FROM (SELECT *, row_number() OVER (PARTITION BY Entity, Year ORDER BY Annual_CO2_emissions DESC NULLS LAST,
+              Per_capita_CO2_emissions DESC NULLS LAST, Share_of_global_CO2_emissions DESC NULLS LAST) AS rn
+          FROM emissions WHERE Entity IS NOT NULL AND Year IS NOT NULL) WHERE rn = 1
+), rev AS (SELECT DISTINCT * FROM emission_revisions WHERE op IN ('upsert', 'delete')),
+win AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Entity, Year
+                       ORDER BY published_at DESC, revision_id DESC) AS rn FROM rev) WHERE rn = 1
+)
+SELECT w.Entity,
+       count(*) FILTER (WHERE w.op = 'upsert') AS upserts,
+       count(*) FILTER (WHERE w.op = 'delete') AS deletes,
+       count(*) AS keys_revised,
+       sum(CASE WHEN w.op = 'delete' THEN -coalesce(b.b, 0.0)
+                ELSE coalesce(w.Annual_CO2_emissions, 0.0) - coalesce(b.b, 0.0) END) AS net_change
+FROM win w LEFT JOIN base b ON b.Entity = w.Entity AND b.Year = w.Year
+GROUP BY w.Entity
+"""
