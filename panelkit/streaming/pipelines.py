@@ -2,8 +2,9 @@
 
 Each pipeline reads a landed table as a stream of new files, keeps its
 progress in a checkpoint (so a restart neither loses nor repeats input) and
-writes to tables that replays cannot corrupt: per-batch folders for
-appends, numbered versions for upserts. Each ``*_stream`` function runs the
+writes only the rows of each micro-batch, to a folder named after the batch,
+so a replayed batch replaces its own earlier attempt. Tables updated by key
+are read back by taking each key's row from the latest batch that wrote it. Each ``*_stream`` function runs the
 pipeline; the ``(spark, root)`` functions run it once to completion in a
 fresh folder and return the final table.
 """
@@ -37,12 +38,14 @@ from panelkit.sources import versioned
 from panelkit.sources.io import read_table
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming.sources import (
+    BATCH,
+    append_changes,
     batch_partitioned_sink,
-    merge_with_current,
+    latest_by_key,
+    read_changes,
     read_latest,
     run,
     table_stream,
-    upsert_into,
 )
 
 LATENESS = "3 days"
@@ -102,7 +105,7 @@ def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
 
 
 def _read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return read_changes(spark, path, schema).select(*schema.fieldNames())
 
 
 # ------------------------------------------------------------- cleaning
@@ -137,8 +140,9 @@ def annual_temperatures_stream(spark: SparkSession, source_root: str, table_root
     """Keep per-(year, country) mean temperatures current as readings arrive.
 
     The running aggregate lives in the stream's state store; each batch
-    emits the keys it changed, which are upserted into the result table.
-    Keys are bounded by countries times years, so the state stays small.
+    emits the keys it changed with their current mean, appended to the
+    change log. Keys are bounded by countries times years, so the state
+    stays small.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
     month_date = parse_month("Date")
@@ -148,15 +152,20 @@ def annual_temperatures_stream(spark: SparkSession, source_root: str, table_root
         parse_reading("AverageTemperature").alias("_t"),
     )
     agg = typed.groupBy("Year", "Country").agg(F.avg("_t").cast("float").alias("AverageTemperature"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_into(table_root, ANNUAL_SCHEMA, ["Year", "Country"]))
+    writer = agg.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
     return run(writer, f"{checkpoint}/annual", available_now)
 
 
+def annual_temperatures_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current per-(year, country) means kept by :func:`annual_temperatures_stream`."""
+    return latest_by_key(read_changes(spark, table_root, ANNUAL_SCHEMA), ["Year", "Country"], ["AverageTemperature"])
+
+
 def stream_annual_country_temperatures(spark: SparkSession, root: str) -> DataFrame:
     """Per-country annual means maintained by a stream; returns the final table."""
     out, ckpt = _paths(spark, "stream-annual")
     annual_temperatures_stream(spark, root, out, ckpt)
-    return read_latest(spark, out, ANNUAL_SCHEMA)
+    return annual_temperatures_table(spark, out)
 
 
 def dedupe_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
@@ -164,32 +173,37 @@ def dedupe_stream(spark: SparkSession, source_root: str, table_root: str, checkp
     """Keep each distinct raw reading once, with its earliest arrival time.
 
     The minimum arrival per reading is stream state, so a copy read later
-    but received earlier still wins. For very large inputs, run the stream
+    but received earlier still wins; each batch appends the readings whose
+    minimum it created or lowered. For very large inputs, run the stream
     with the RocksDB state store provider so the state spills to disk.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
     agg = stream.groupBy(*RAW_READING_COLUMNS).agg(F.min("received_at").alias("received_at"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        upsert_into(table_root, COUNTRY_TEMPERATURES, RAW_READING_COLUMNS)
-    )
+    writer = agg.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
     return run(writer, f"{checkpoint}/dedupe", available_now)
 
 
+def deduped_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """Distinct readings with their earliest arrival, from the change log."""
+    changes = read_changes(spark, table_root, COUNTRY_TEMPERATURES)
+    return changes.groupBy(*RAW_READING_COLUMNS).agg(F.min("received_at").alias("received_at"))
+
+
 def stream_dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
     """Distinct readings with their first arrival, maintained by a stream."""
     out, ckpt = _paths(spark, "stream-dedupe")
     dedupe_stream(spark, root, out, ckpt)
-    return read_latest(spark, out, COUNTRY_TEMPERATURES)
+    return deduped_table(spark, out)
 
 
 # --------------------------------------------------------- arrival windows
 
-def _arrivals(stream: DataFrame) -> DataFrame:
+def _arrivals(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
     return stream.select(
         wall_clock_instant("received_at").alias("_arrived"),
         clean_label("Country").alias("country"),
         parse_reading("AverageTemperature").isNotNull().cast("long").alias("_valid"),
-    ).withWatermark("_arrived", LATENESS)
+    ).withWatermark("_arrived", delay)
 
 
 def hourly_arrivals_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
@@ -204,17 +218,19 @@ def hourly_arrivals_stream(spark: SparkSession, source_root: str, table_root: st
         F.count(F.lit(1)).alias("readings"), F.sum("_valid").alias("valid")
     )
     rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings", "valid")
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        upsert_into(table_root, HOURLY_SCHEMA, ["window_start", "country"])
-    )
+    writer = rows.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
     return run(writer, f"{checkpoint}/hourly", available_now)
 
 
+def hourly_arrivals_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return latest_by_key(read_changes(spark, table_root, HOURLY_SCHEMA), ["window_start", "country"], ["readings", "valid"])
+
+
 def stream_arrivals_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly arrival counts per country from a stream."""
     out, ckpt = _paths(spark, "stream-hourly")
     hourly_arrivals_stream(spark, root, out, ckpt)
-    return read_latest(spark, out, HOURLY_SCHEMA)
+    return hourly_arrivals_table(spark, out)
 
 
 def sliding_arrivals_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
@@ -230,12 +246,14 @@ def sliding_arrivals_stream(spark: SparkSession, source_root: str, table_root: s
         F.count(F.lit(1)).alias("readings")
     )
     rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings")
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        upsert_into(table_root, SLIDING_PARTS_SCHEMA, ["window_start", "country"])
-    )
+    writer = rows.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
     return run(writer, f"{checkpoint}/sliding", available_now)
 
 
+def window_parts_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return latest_by_key(read_changes(spark, table_root, SLIDING_PARTS_SCHEMA), ["window_start", "country"], ["readings"])
+
+
 def sliding_window_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy("window_start").agg(
         F.sum("readings").alias("readings"), F.count(F.lit(1)).alias("countries")
@@ -246,7 +264,7 @@ def stream_arrivals_sliding(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals in six-hour windows sliding hourly, from a stream."""
     out, ckpt = _paths(spark, "stream-sliding")
     sliding_arrivals_stream(spark, root, out, ckpt)
-    return sliding_window_totals(read_latest(spark, out, SLIDING_PARTS_SCHEMA))
+    return sliding_window_totals(window_parts_table(spark, out))
 
 
 def watermarked_arrivals_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
@@ -259,14 +277,11 @@ def watermarked_arrivals_stream(spark: SparkSession, source_root: str, table_roo
     ``delay``) is ignored, and windows behind the watermark are closed.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
-    arrivals = stream.select(
-        wall_clock_instant("received_at").alias("_arrived"), clean_label("Country").alias("country")
-    ).withWatermark("_arrived", delay)
-    agg = arrivals.groupBy(F.window("_arrived", "1 hour"), "country").agg(F.count(F.lit(1)).alias("readings"))
-    rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings")
-    writer = rows.writeStream.outputMode("update").foreachBatch(
-        upsert_into(table_root, SLIDING_PARTS_SCHEMA, ["window_start", "country"])
+    agg = _arrivals(stream, delay).groupBy(F.window("_arrived", "1 hour"), "country").agg(
+        F.count(F.lit(1)).alias("readings")
     )
+    rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings")
+    writer = rows.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
     return run(writer, f"{checkpoint}/watermarked", available_now)
 
 
@@ -274,7 +289,7 @@ def stream_arrivals_with_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Hourly arrivals per country with late rows beyond a two-hour watermark dropped."""
     out, ckpt = _paths(spark, "stream-watermark")
     watermarked_arrivals_stream(spark, root, out, ckpt)
-    return read_latest(spark, out, SLIDING_PARTS_SCHEMA)
+    return window_parts_table(spark, out)
 
 
 # ----------------------------------------------------------- sessions
@@ -302,34 +317,51 @@ def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     ).drop("_session")
 
 
+def _current_sessions(changes: DataFrame) -> DataFrame:
+    """Each country's sessions as written by the latest batch that touched the country."""
+    latest = changes.groupBy("country").agg(F.max(BATCH).alias(BATCH))
+    return changes.join(latest, ["country", BATCH], "left_semi")
+
+
 def sessions_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
                     available_now: bool = True, max_files_per_trigger: int | None = None):
     """Group each country's arrivals into upload sessions as readings stream in.
 
-    Each batch's arrivals are merged with the stored sessions, so sessions
-    grow, and join when a late row fills the silence between them. The
-    window partitions hold one country's sessions and the batch's rows, so
-    their size is bounded by the batch size the source allows.
+    A batch reads the stored sessions of the countries it touches only,
+    merges its arrivals into them (sessions grow, and join when a late row
+    fills the silence between them) and appends the merged sessions of those
+    countries. Window partitions hold one country's sessions and the batch's
+    rows, so their size is bounded by the batch size the source allows.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrivals = batch.select(
             clean_label("Country").alias("country"),
             F.col("received_at").alias("session_start"),
             F.col("received_at").alias("session_end"),
             F.lit(1).cast("long").alias("readings"),
         )
+        touched = arrivals.select("country").distinct()
+        earlier = read_changes(session, table_root, SESSION_SCHEMA).filter(F.col(BATCH) < batch_id)
+        stored = _current_sessions(earlier).join(touched, "country", "left_semi").drop(BATCH)
+        merged = merge_sessions(stored.unionByName(arrivals))
+        append_changes(table_root)(merged.select(*SESSION_SCHEMA.fieldNames()), batch_id)
 
-    writer = stream.writeStream.foreachBatch(merge_with_current(table_root, SESSION_SCHEMA, merge_sessions, prepare))
+    writer = stream.writeStream.foreachBatch(apply)
     return run(writer, f"{checkpoint}/sessions", available_now)
 
 
+def sessions_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return _current_sessions(read_changes(spark, table_root, SESSION_SCHEMA)).drop(BATCH)
+
+
 def stream_upload_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Upload sessions per country (silence over thirty minutes splits them), from a stream."""
     out, ckpt = _paths(spark, "stream-sessions")
     sessions_stream(spark, root, out, ckpt)
-    return read_latest(spark, out, SESSION_SCHEMA)
+    return sessions_table(spark, out)
 
 
 def latest_per_country(rows: DataFrame) -> DataFrame:
@@ -345,7 +377,12 @@ def latest_per_country(rows: DataFrame) -> DataFrame:
 
 def latest_reading_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep the most recently received reading of every cleaned country."""
+    """Keep the most recently received reading of every cleaned country.
+
+    Each batch appends its own latest row per country; the latest over all
+    batches is the latest of those, so no batch reads stored rows, and a
+    late row cannot replace a later one already seen.
+    """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -359,15 +396,19 @@ def latest_reading_stream(spark: SparkSession, source_root: str, table_root: str
         )
         return latest_per_country(typed)
 
-    writer = stream.writeStream.foreachBatch(merge_with_current(table_root, LATEST_SCHEMA, latest_per_country, prepare))
+    writer = stream.writeStream.foreachBatch(append_changes(table_root, prepare))
     return run(writer, f"{checkpoint}/latest", available_now)
 
 
+def latest_reading_table(spark: SparkSession, table_root: str) -> DataFrame:
+    return latest_per_country(read_changes(spark, table_root, LATEST_SCHEMA))
+
+
 def stream_latest_reading_per_country(spark: SparkSession, root: str) -> DataFrame:
     """The latest received reading per country, maintained by a stream."""
     out, ckpt = _paths(spark, "stream-latest")
     latest_reading_stream(spark, root, out, ckpt)
-    return read_latest(spark, out, LATEST_SCHEMA)
+    return latest_reading_table(spark, out)
 
 
 # ---------------------------------------------------------- corrections
@@ -380,21 +421,22 @@ def revisions_stream(spark: SparkSession, source_root: str, emissions: DataFrame
                      available_now: bool = True, max_files_per_trigger: int | None = None):
     """Merge corrections into the emissions panel as they are published.
 
-    The winning correction per key is kept in a versioned table (latest
-    publication, then largest id), so a correction read after a later one of
-    the same key cannot win, and a re-delivered copy changes nothing. After
-    each batch the merged panel is rewritten as a new version under
-    ``<table_root>/panel``.
+    Each batch appends its own winning correction per key to a change log
+    under ``<table_root>/winners``; the winner over all batches (latest
+    publication, then largest id) is the winner of those, so a correction
+    read after a later one of the same key cannot win and a re-delivered
+    copy changes nothing. The merged panel is then committed as a new
+    version under ``<table_root>/panel``.
     """
     stream = table_stream(spark, source_root, "emission_revisions", max_files_per_trigger)
     base = base_panel(emissions)
     winners_root = f"{table_root.rstrip('/')}/winners"
     panel_root = f"{table_root.rstrip('/')}/panel"
-    fold = merge_with_current(winners_root, WINNERS_SCHEMA, _winners, _winners)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold(batch, batch_id)
-        winners = read_latest(batch.sparkSession, winners_root, WINNERS_SCHEMA)
+        append_changes(winners_root, _winners)(batch, batch_id)
+        logged = read_changes(batch.sparkSession, winners_root, WINNERS_SCHEMA).filter(F.col(BATCH) <= batch_id)
+        winners = _winners(logged.drop(BATCH))
         versioned.write_version(merge_winners(base, winners, REVISION_KEYS, REVISION_VALUES), panel_root, batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(apply)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from panelkit.sources import versioned
 from panelkit.sources.io import dataset_path
@@ -56,60 +56,50 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, i
     return writer.trigger(processingTime=interval).start()
 
 
-def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+BATCH = "batch"
 
 
-def upsert_into(
-    table_root: str, schema: StructType, keys: Sequence[str]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that upserts each batch into a versioned table.
+def append_changes(root: str, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows to a change log.
 
-    Batch ``b`` reads the latest version committed before it and writes
-    version ``b + 1``: rows whose key (compared NULL-safely) appears in the
-    batch are replaced, others kept. A replayed batch rewrites the same
-    version from the same input, so replays are harmless.
+    Batch ``b`` is written to ``<root>/batch=<b>``, replacing only that
+    folder, so a batch replayed after a failure rewrites its own rows instead
+    of adding a second copy. Writes cost the batch's size, never the size of
+    the table; the table is reduced from the log when it is read.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = [v for v in versioned.committed_versions(spark, table_root) if v <= batch_id]
-        updates = batch.select(*schema.fieldNames())
-        if before:
-            current = spark.read.schema(schema).parquet(versioned.version_path(table_root, before[-1]))
-            kept = current.join(updates, null_safe_keys(current, updates, keys), "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = updates
-        versioned.write_version(merged, table_root, batch_id + 1)
+        rows = prepare(batch) if prepare is not None else batch
+        rows.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH}={batch_id}")
 
     return apply
 
 
-def merge_with_current(
-    table_root: str, schema: StructType, combine: Callable[[DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that folds each batch into a versioned table.
+def read_changes(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All rows of a change log with the ``batch`` number that wrote them."""
+    logged = StructType(schema.fields + [StructField(BATCH, LongType())])
+    if not _exists(spark, root):
+        return spark.createDataFrame([], logged)
+    return spark.read.schema(logged).parquet(root)
 
-    ``prepare`` turns the raw batch into rows of ``schema``; ``combine``
-    reduces the union of the stored rows and the new rows to the new table.
-    Version numbering follows :func:`upsert_into`.
+
+def latest_by_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The row written by the latest batch for each key (keys compared NULL-safely).
+
+    Streams in update mode emit the full current value of every key they
+    change, so the latest batch's row is the current one. One aggregation
+    with a partial step, so a key updated by many batches is reduced on the
+    map side.
     """
+    payload = F.struct(*[F.col(v).alias(v) for v in values])
+    picked = changes.groupBy(*keys).agg(F.max_by(payload, F.col(BATCH)).alias("_row"))
+    return picked.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        before = [v for v in versioned.committed_versions(spark, table_root) if v <= batch_id]
-        fresh = prepare(batch).select(*schema.fieldNames())
-        if before:
-            current = spark.read.schema(schema).parquet(versioned.version_path(table_root, before[-1]))
-            fresh = current.unionByName(fresh)
-        versioned.write_version(combine(fresh).select(*schema.fieldNames()), table_root, batch_id + 1)
 
-    return apply
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def read_latest(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
@@ -133,7 +123,3 @@ def batch_partitioned_sink(root: str, outputs: Callable[[DataFrame], dict[str, D
             batch.unpersist()
 
     return apply
-
-
-def window_start(col: str = "window") -> Column:
-    return F.col(f"{col}.start").alias("window_start")

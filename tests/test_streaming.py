@@ -45,20 +45,20 @@ def arrival_month():
     return F.month("received_at")
 
 READING_CASES = [
-    ("annual", p.annual_temperatures_stream, lambda s, o: p.read_latest(s, o, p.ANNUAL_SCHEMA),
+    ("annual", p.annual_temperatures_stream, p.annual_temperatures_table,
      p.STREAM_ANNUAL_COUNTRY_TEMPERATURES_SQL, True),
-    ("dedupe", p.dedupe_stream, lambda s, o: p.read_latest(s, o, p.COUNTRY_TEMPERATURES),
+    ("dedupe", p.dedupe_stream, p.deduped_table,
      p.STREAM_DEDUPE_READINGS_SQL, True),
-    ("clean", p.clean_readings_stream, lambda s, o: s.read.parquet(f"{o}/clean_readings").drop("batch"),
+    ("clean", p.clean_readings_stream, lambda s, o: p._read_batches(s, f"{o}/clean_readings", p.CLEAN_SCHEMA),
      p.STREAM_CLEAN_READINGS_SQL, True),
-    ("sessions", p.sessions_stream, lambda s, o: p.read_latest(s, o, p.SESSION_SCHEMA),
+    ("sessions", p.sessions_stream, p.sessions_table,
      p.STREAM_UPLOAD_SESSIONS_SQL, True),
-    ("latest", p.latest_reading_stream, lambda s, o: p.read_latest(s, o, p.LATEST_SCHEMA),
+    ("latest", p.latest_reading_stream, p.latest_reading_table,
      p.STREAM_LATEST_READING_PER_COUNTRY_SQL, True),
-    ("hourly", p.hourly_arrivals_stream, lambda s, o: p.read_latest(s, o, p.HOURLY_SCHEMA),
+    ("hourly", p.hourly_arrivals_stream, p.hourly_arrivals_table,
      p.STREAM_ARRIVALS_HOURLY_SQL, False),
     ("sliding", p.sliding_arrivals_stream,
-     lambda s, o: p.sliding_window_totals(p.read_latest(s, o, p.SLIDING_PARTS_SCHEMA)),
+     lambda s, o: p.sliding_window_totals(p.window_parts_table(s, o)),
      p.STREAM_ARRIVALS_SLIDING_SQL, False),
 ]
 
@@ -86,14 +86,18 @@ def test_revision_stream_later_published_wins_whatever_the_reading_order(spark):
     assert_same_rows(got.toPandas(), duckdb_frame(root, revision_plans.APPLY_EMISSION_REVISIONS_SQL))
 
 
-def test_replayed_upsert_batch_writes_the_same_version(spark):
-    table = tempfile.mkdtemp(prefix="panelkit-upsert-test-")
-    apply = p.upsert_into(table, p.ANNUAL_SCHEMA, ["Year", "Country"])
+def test_replayed_batch_replaces_its_own_rows(spark):
+    from panelkit.streaming.sources import append_changes, latest_by_key, read_changes
+
+    table = tempfile.mkdtemp(prefix="panelkit-changes-test-") + "/t"
+    apply = append_changes(table)
     first = spark.createDataFrame([(2000, "A", 1.0), (None, "B", 2.0)], p.ANNUAL_SCHEMA)
     second = spark.createDataFrame([(2000, "A", 3.0), (None, "B", 4.0), (2001, "C", 5.0)], p.ANNUAL_SCHEMA)
     apply(first, 0)
     apply(second, 1)
     apply(second, 1)
-    rows = sorted(p.read_latest(spark, table, p.ANNUAL_SCHEMA).collect(), key=lambda r: r.Country)
+    changes = read_changes(spark, table, p.ANNUAL_SCHEMA)
+    assert changes.count() == 5
+    rows = sorted(latest_by_key(changes, ["Year", "Country"], ["AverageTemperature"]).collect(), key=lambda r: r.Country)
     assert [(r.Year, r.Country, r.AverageTemperature) for r in rows] == [(2000, "A", 3.0), (None, "B", 4.0), (2001, "C", 5.0)]
-    assert sorted(os.listdir(table)) == ["v=00000001", "v=00000002"]
+    assert sorted(os.listdir(table)) == ["batch=0", "batch=1"]
