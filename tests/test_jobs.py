@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.plans import jobs
-from panelkit.sources.io import dataset_path, write_csv
+from panelkit.sources.io import dataset_path, read_table, write_csv
 from tests.conftest import data_dir
 
 
@@ -110,3 +110,29 @@ def test_quarantine_and_clean_rows_add_up_to_the_input(spark):
     assert reasons <= {"bad_date", "bad_value"}
     clean = spark.read.parquet(dataset_path(out, "clean_readings"))
     assert clean.filter(F.col("year").isNull()).count() == 0
+
+
+def test_published_clean_readings_are_sorted_by_country_and_year(spark):
+    root, out = data_dir("sf0.001"), _scratch() + "/clean"
+    rows = jobs.publish_clean_readings(spark, root, out, files=3)
+    assert rows == spark.read.parquet(dataset_path(root, "country_temperatures")).count()
+    keys = []
+    for part in sorted(glob.glob(os.path.join(out, "part-*.parquet"))):
+        t = pq.read_table(part)
+        keys += list(zip(t.column("country").to_pylist(), t.column("year").to_pylist()))
+    order = [((c is not None, c), (y is not None, y or 0)) for c, y in keys]
+    assert order == sorted(order)
+
+
+def test_applying_the_same_revisions_again_changes_nothing(spark):
+    from panelkit.plans import revisions
+    from panelkit.sources import versioned
+
+    root, table = data_dir("odd"), _scratch() + "/panel"
+    e, r = read_table(spark, root, "emissions"), read_table(spark, root, "emission_revisions")
+    assert revisions.apply_revisions_to_table(spark, e, r, table) == 1
+    first = versioned.read_current(spark, table, revisions.merged_schema())
+    assert revisions.apply_revisions_to_table(spark, e, r.union(r), table) == 2
+    second = versioned.read_current(spark, table, revisions.merged_schema())
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    assert first.count() == revisions.apply_emission_revisions(spark, root).count()
