@@ -347,12 +347,20 @@ FROM o GROUP BY country
 # ----------------------------------------------------------- as-of join
 
 def temperature_asof(emissions: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each country-year of emissions with the latest annual temperature at or before it."""
+    """Each country-year of emissions with the latest annual temperature at or before it.
+
+    The as-of match is resolved once per distinct (country, year) of the
+    emissions side, whose count is bounded by countries times years, and
+    then joined back to every emissions row by equality; repeated rows of
+    one key never meet in a single window partition.
+    """
     left = emissions.filter(
         F.col("Entity").isNotNull() & (F.col("Entity") != F.lit(ROLLUP_TOTAL)) & F.col("Year").isNotNull()
     ).select("Year", F.col("Entity").alias("Country"), F.col("Annual_CO2_emissions").cast("float").alias("TotalEmissions"))
     right = annual_means(readings).withColumnRenamed("mean", "temperature")
-    return asof_join(left, right, "Country", "Year", "country", "year", ["temperature"], "temp_year").select(
+    keys = left.select("Country", "Year").distinct()
+    matched = asof_join(keys, right, "Country", "Year", "country", "year", ["temperature"], "temp_year")
+    return left.join(matched, ["Country", "Year"], "left").select(
         "Year", "Country", "TotalEmissions", "temp_year", "temperature"
     )
 
