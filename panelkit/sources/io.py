@@ -39,13 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     With a schema nothing is inferred. Without one, types are inferred in an
     extra pass, a column with any dirty value stays a string, and date-only
     text is not turned into a date (``preferDate`` off), so timestamps stay
-    timestamps. Values keep their surrounding spaces.
+    timestamps. Values keep their surrounding spaces; an empty unquoted field
+    is NULL and a quoted empty field ("") an empty string.
     """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "\u0000")
         .option("mode", "PERMISSIVE")
     )
     if schema is not None:
@@ -56,12 +58,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write delimited text with a header row, keeping padded values intact."""
+    """Write delimited text with a header row, keeping padded values and microseconds intact."""
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
 
