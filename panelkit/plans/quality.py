@@ -239,14 +239,14 @@ def reading_conflicts(readings: DataFrame) -> DataFrame:
     combine partially before their shuffles, and no distinct-count expansion
     of the rows is needed.
     """
-    typed = typed_readings(readings).filter(F.col("month_date").isNotNull() & F.col("temperature").isNotNull())
-    per_value = typed.groupBy(F.col("clean_country").alias("country"), "year", "month", "temperature").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    typed = typed_readings(readings)
+    per_value = typed.groupBy(
+        F.col("clean_country").alias("country"), "year", "month", F.col("valid_temperature").alias("temperature")
+    ).agg(F.count("valid_temperature").alias("_n")).filter(F.col("_n") > 0)
     grouped = per_value.groupBy("country", "year", "month").agg(
         F.count(F.lit(1)).alias("values"),
-        F.min("temperature").alias("low"),
-        F.max("temperature").alias("high"),
+        F.min("temperature").cast("float").alias("low"),
+        F.max("temperature").cast("float").alias("high"),
         F.sum("_n").alias("rows"),
     )
     return grouped.filter(F.col("values") >= 2)

@@ -19,36 +19,39 @@ def typed_readings(raw: DataFrame) -> DataFrame:
     Adds ``month_date`` (date or NULL), ``year``, ``month``,
     ``clean_country`` (cleaned label; Spark resolves names without regard to
     case, so it cannot be called ``country`` beside the raw ``Country``), ``temperature`` (32-bit float or NULL) and
-    ``uncertainty`` (32-bit float or NULL). Nothing is dropped and bad text
-    never raises.
+    ``uncertainty`` (32-bit float or NULL), and ``valid_temperature``: the
+    temperature as a double when both month and reading parsed, else NULL.
+    Nothing is dropped and bad text never raises.
+
+    Aggregations should count or average ``valid_temperature`` and filter
+    only on aggregate results: a filter on the parsed fields themselves is
+    pushed below this projection by the optimizer and makes every row be
+    parsed twice.
     """
     month_date = parse_month("Date")
+    temperature = parse_reading("AverageTemperature")
     return raw.select(
         "*",
         month_date.alias("month_date"),
         F.year(month_date).alias("year"),
         F.month(month_date).alias("month"),
         clean_label("Country").alias("clean_country"),
-        parse_reading("AverageTemperature").alias("temperature"),
+        temperature.alias("temperature"),
+        F.when(month_date.isNotNull(), temperature).cast("double").alias("valid_temperature"),
         parse_decimal("AverageTemperatureUncertainty").alias("uncertainty"),
     )
 
 
-def valid_readings(raw: DataFrame) -> DataFrame:
-    """Readings with a parsed month and a parsed temperature."""
-    return typed_readings(raw).filter(F.col("month_date").isNotNull() & F.col("temperature").isNotNull())
-
-
 def annual_means(raw: DataFrame) -> DataFrame:
     """Mean reading per (year, cleaned country) in double precision.
 
     Repeats count every time; groups with a NULL year or no reading are
-    dropped. The aggregate is partial before the shuffle, so a country that
+    dropped (a NULL year has no valid reading, so its mean is NULL). The aggregate is partial before the shuffle, so a country that
     holds a large share of rows is combined on the map side.
     """
     typed = typed_readings(raw)
     return (
         typed.groupBy("year", F.col("clean_country").alias("country"))
-        .agg(F.avg(F.col("temperature").cast("double")).alias("mean"))
-        .filter(F.col("year").isNotNull() & F.col("mean").isNotNull())
+        .agg(F.avg("valid_temperature").alias("mean"))
+        .filter(F.col("mean").isNotNull())
     )

@@ -18,7 +18,7 @@ from panelkit.operators.asof import asof_join
 from panelkit.operators.rank import top_k_with_ties
 from panelkit.plans import sql_fragments as sqlf
 from panelkit.plans.climate import ROLLUP_TOTAL
-from panelkit.plans.readings import annual_means, typed_readings, valid_readings
+from panelkit.plans.readings import annual_means, typed_readings
 from panelkit.sources.io import read_table
 
 BASELINE_FIRST, BASELINE_LAST = 1951, 1980
@@ -131,10 +131,10 @@ SELECT country, rank::INTEGER AS rank, year, mean FROM (
 
 def climatology(readings: DataFrame) -> DataFrame:
     """Mean reading and count per (country, calendar month) over all years."""
-    valid = valid_readings(readings)
-    return valid.groupBy(F.col("clean_country").alias("country"), "month").agg(
-        F.avg(F.col("temperature").cast("double")).alias("mean"), F.count(F.lit(1)).alias("readings")
-    )
+    typed = typed_readings(readings)
+    return typed.groupBy(F.col("clean_country").alias("country"), "month").agg(
+        F.avg("valid_temperature").alias("mean"), F.count("valid_temperature").alias("readings")
+    ).filter(F.col("readings") > 0)
 
 
 def monthly_climatology(spark: SparkSession, root: str) -> DataFrame:
@@ -215,10 +215,10 @@ def country_vs_global(readings: DataFrame, global_series: DataFrame) -> DataFram
     calendar, so it is broadcast and the country side is never shuffled for
     the join.
     """
-    valid = valid_readings(readings)
-    monthly = valid.groupBy(F.col("clean_country").alias("country"), "year", "month").agg(
-        F.avg(F.col("temperature").cast("double")).alias("country_mean")
-    )
+    typed = typed_readings(readings)
+    monthly = typed.groupBy(F.col("clean_country").alias("country"), "year", "month").agg(
+        F.avg("valid_temperature").alias("country_mean")
+    ).filter(F.col("country_mean").isNotNull())
     joined = monthly.join(F.broadcast(global_monthly(global_series)), ["year", "month"])
     return joined.select(
         "country", "year", "month", "country_mean", "global_mean",
@@ -307,8 +307,10 @@ def exact_percentiles(readings: DataFrame, percents=(10, 50, 90)) -> DataFrame:
     ordered window runs over distinct values (bounded by the resolution of
     the readings) rather than over every row of a large country.
     """
-    typed = typed_readings(readings).filter(F.col("temperature").isNotNull())
-    counts = typed.groupBy(F.col("clean_country").alias("country"), "temperature").agg(F.count(F.lit(1)).alias("_c"))
+    typed = typed_readings(readings)
+    counts = typed.groupBy(F.col("clean_country").alias("country"), "temperature").agg(
+        F.count("temperature").alias("_c")
+    ).filter(F.col("_c") > 0)
     ordered = Window.partitionBy("country").orderBy("temperature").rowsBetween(Window.unboundedPreceding, 0)
     staged = counts.select(
         "country", "temperature",
