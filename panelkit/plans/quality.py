@@ -2,7 +2,7 @@
 which rows are repeated or conflicting, and which names fail to match.
 
 These are the queries a data team runs before trusting the published
-outputs; each one states a cleaning rule as a table a reviewer can read.
+outputs; each one states a cleaning rule as a table a data team can read.
 """
 
 from __future__ import annotations
