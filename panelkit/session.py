@@ -59,3 +59,25 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, WORK_SUBDIR, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def scale_settings(advisory_partition_mb: int = 128, max_split_mb: int = 256) -> dict[str, str]:
+    """Session settings suited to very large inputs, to pass to a session builder.
+
+    Adaptive execution sizes shuffle partitions from measured map output
+    (``advisory_partition_mb`` each), coalesces small ones and splits skewed
+    join partitions; scans are split into ``max_split_mb`` pieces; streaming
+    state lives in RocksDB so keyed state (deduplication, windows) can exceed
+    memory; the UI stays off.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{advisory_partition_mb}m",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": f"{max_split_mb}m",
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.ui.enabled": "false",
+    }
