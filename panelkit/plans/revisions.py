@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from panelkit.operators.revisions import latest_revisions, merge_winners, one_per_key, version_history
 from panelkit.sources import versioned
@@ -13,6 +21,13 @@ from panelkit.sources.io import read_table
 KEYS = ["Entity", "Year"]
 VALUES = ["Annual_CO2_emissions", "Per_capita_CO2_emissions", "Share_of_global_CO2_emissions"]
 
+# A winning correction per key, as stored between deliveries.
+WINNERS_SCHEMA = StructType(
+    [StructField("Entity", StringType()), StructField("Year", IntegerType())]
+    + [StructField("op", StringType()), StructField("revision_id", LongType()), StructField("published_at", TimestampNTZType())]
+    + [StructField(v, DoubleType()) for v in VALUES]
+)
+
 
 def base_panel(emissions: DataFrame) -> DataFrame:
     """One row per (Entity, Year) with the three revisable values from one row."""
@@ -40,25 +55,34 @@ def apply_emission_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_revisions_to_table(spark: SparkSession, emissions: DataFrame, revisions: DataFrame, table_root: str) -> int:
-    """Merge corrections into a versioned panel table and commit a new version.
-
-    The first run starts from ``emissions``; later runs start from the
-    table's current version, so applying the same corrections again yields
-    the same rows. Returns the committed version number.
+    """Merge a delivery of corrections into a versioned panel table; returns the new version.
+
+    The winning correction per key is kept under ``<table_root>/winners``
+    (itself versioned): the winner over all deliveries is the winner among
+    the stored winners and the new delivery, so deliveries can come in any
+    order or batching, and a delivery applied twice changes nothing. The
+    merged panel is then committed as the next version under
+    ``<table_root>/panel``; readers always see the latest committed one.
     """
-    current = versioned.current_version(spark, table_root)
-    if current is None:
-        base = base_panel(emissions)
-        version = 1
-    else:
-        schema = merged_schema()
-        base = versioned.read_current(spark, table_root, schema).drop("source")
-        version = current + 1
-    merged = merge_winners(base, winning_revisions(revisions), KEYS, VALUES)
-    versioned.write_version(merged, table_root, version)
+    winners_root = f"{table_root.rstrip('/')}/winners"
+    panel_root = f"{table_root.rstrip('/')}/panel"
+    current = versioned.current_version(spark, winners_root)
+    fresh = winning_revisions(revisions).select(*WINNERS_SCHEMA.fieldNames())
+    if current is not None:
+        stored = versioned.read_current(spark, winners_root, WINNERS_SCHEMA)
+        fresh = latest_revisions(stored.unionByName(fresh), KEYS, VALUES, "revision_id", "published_at", "op")
+    version = (current or 0) + 1
+    versioned.write_version(fresh.select(*WINNERS_SCHEMA.fieldNames()), winners_root, version)
+    winners = versioned.read_current(spark, winners_root, WINNERS_SCHEMA)
+    versioned.write_version(merge_winners(base_panel(emissions), winners, KEYS, VALUES), panel_root, version)
     return version
 
 
+def read_merged_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest committed merged panel of :func:`apply_revisions_to_table`."""
+    return versioned.read_current(spark, f"{table_root.rstrip('/')}/panel", merged_schema())
+
+
 def merged_schema() -> StructType:
     """Schema of the merged panel table."""
     return StructType(

@@ -32,7 +32,7 @@ from panelkit.plans.climate import ANNUAL_COUNTRY_TEMPERATURES_SQL
 from panelkit.plans.quality import DEDUPE_COUNTRY_READINGS_SQL, RAW_READING_COLUMNS, split_readings
 from panelkit.plans.revisions import KEYS as REVISION_KEYS
 from panelkit.plans.revisions import VALUES as REVISION_VALUES
-from panelkit.plans.revisions import APPLY_EMISSION_REVISIONS_SQL, base_panel, merged_schema
+from panelkit.plans.revisions import APPLY_EMISSION_REVISIONS_SQL, WINNERS_SCHEMA, base_panel, merged_schema
 from panelkit.session import fresh_work_dir
 from panelkit.sources import versioned
 from panelkit.sources.io import read_table
@@ -92,12 +92,6 @@ LATEST_SCHEMA = StructType(
         StructField("temperature", FloatType()),
     ]
 )
-WINNERS_SCHEMA = StructType(
-    [StructField("Entity", StringType()), StructField("Year", IntegerType())]
-    + [StructField("op", StringType()), StructField("revision_id", LongType()), StructField("published_at", TimestampNTZType())]
-    + [StructField(v, DoubleType()) for v in REVISION_VALUES]
-)
-
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
     work = fresh_work_dir(spark, label)

@@ -124,15 +124,16 @@ def test_published_clean_readings_are_sorted_by_country_and_year(spark):
     assert order == sorted(order)
 
 
-def test_applying_the_same_revisions_again_changes_nothing(spark):
+def test_revision_deliveries_in_any_order_or_batching_give_the_same_panel(spark):
     from panelkit.plans import revisions
-    from panelkit.sources import versioned
 
-    root, table = data_dir("odd"), _scratch() + "/panel"
+    root = data_dir("odd")
     e, r = read_table(spark, root, "emissions"), read_table(spark, root, "emission_revisions")
-    assert revisions.apply_revisions_to_table(spark, e, r, table) == 1
-    first = versioned.read_current(spark, table, revisions.merged_schema())
-    assert revisions.apply_revisions_to_table(spark, e, r.union(r), table) == 2
-    second = versioned.read_current(spark, table, revisions.merged_schema())
-    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
-    assert first.count() == revisions.apply_emission_revisions(spark, root).count()
+    expected = revisions.apply_emission_revisions(spark, root)
+    late = F.month("published_at") >= 4
+    for deliveries in ([r], [r.filter(late), r.filter(~late)], [r.filter(~late), r.filter(late), r]):
+        table = _scratch() + "/panel"
+        for i, delivery in enumerate(deliveries, start=1):
+            assert revisions.apply_revisions_to_table(spark, e, delivery, table) == i
+        got = revisions.read_merged_table(spark, table)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
