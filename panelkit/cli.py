@@ -15,11 +15,14 @@ from __future__ import annotations
 
 import argparse
 import json
+import os
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 from panelkit.plans import arrivals, jobs, revisions
+from panelkit.session import local_session
 from panelkit.sources.io import read_table
 from panelkit.streaming import pipelines
 
@@ -109,16 +112,10 @@ def run(spark: SparkSession, argv: Sequence[str]) -> dict:
 
 def _submitted() -> bool:
     """True when running under spark-submit, which sets the master for us."""
-    import os
-
     return "SPARK_ENV_LOADED" in os.environ or "PYSPARK_GATEWAY_PORT" in os.environ
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    import sys
-
-    from panelkit.session import local_session
-
     active = SparkSession.getActiveSession()
     spark = active if active is not None else (
         SparkSession.builder.getOrCreate() if _submitted() else local_session()

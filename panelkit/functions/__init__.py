@@ -4,6 +4,7 @@ from panelkit.functions.calendar import decade, is_leap_year
 from panelkit.functions.text import (
     MARKER,
     clean_label,
+    loose_key,
     normalize_name,
     parse_decimal,
     parse_month,
@@ -16,6 +17,7 @@ __all__ = [
     "clean_label",
     "decade",
     "is_leap_year",
+    "loose_key",
     "normalize_name",
     "parse_decimal",
     "parse_month",

@@ -77,5 +77,10 @@ def parse_month(col: Column | str) -> Column:
     return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, MDY_FORMAT))
 
 
+def loose_key(col: Column | str) -> Column:
+    """A loose matching key for names: trimmed, lower-case, inner white space collapsed."""
+    return F.lower(F.regexp_replace(F.trim(_col(col)), r"\s+", " "))
+
+
 def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions import clean_label, is_leap_year, parse_month, parse_reading
+from panelkit.functions import clean_label, is_leap_year, loose_key, parse_month, parse_reading
 from panelkit.operators.fill import impute_flagged
 from panelkit.operators.panel import align, exclude_members, narrow
 from panelkit.operators.reshape import widen
@@ -293,10 +293,8 @@ def join_country_loosely(country_emissions_df: DataFrame, country_temperatures_d
     ('Kelamo-Vaal' against 'Kelamo-vaal') still meet. Country keeps the
     emissions spelling.
     """
-    from panelkit.plans.quality import match_key
-
-    left = country_emissions_df.withColumn("_key", match_key("Country"))
-    right = country_temperatures_df.select("Year", match_key("Country").alias("_key"), "AverageTemperature")
+    left = country_emissions_df.withColumn("_key", loose_key("Country"))
+    right = country_temperatures_df.select("Year", loose_key("Country").alias("_key"), "AverageTemperature")
     joined = left.join(right, ["Year", "_key"])
     return joined.select("Year", "Country", "TotalEmissions", "PerCapitaEmissions", "ShareOfGlobalEmissions",
                          "AverageTemperature")

@@ -7,12 +7,13 @@ outputs; each one states a cleaning rule as a table a data team can read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from panelkit.functions import clean_label, is_leap_year, parse_month, parse_reading
+from panelkit.functions import clean_label, is_leap_year, loose_key, parse_month, parse_reading
 from panelkit.operators.columns import normalize_columns, normalized_names
+from panelkit.operators.reshape import melt_measures
 from panelkit.plans import sql_fragments as sqlf
 from panelkit.plans.readings import typed_readings
 from panelkit.sources.io import dataset_path, read_table
@@ -309,8 +310,6 @@ FROM v GROUP BY Entity, Year HAVING sum(n) > 1
 
 def long_emissions(emissions: DataFrame) -> DataFrame:
     """One row per entity, year and measure holding a non-NULL value."""
-    from panelkit.operators.reshape import melt_measures
-
     named = normalize_columns(emissions)
     measures = [c for c in named.columns if c not in ("Entity", "Year")]
     return melt_measures(named, ["Entity", "Year"], measures, "measure", "value")
@@ -400,12 +399,6 @@ FROM y GROUP BY Entity
 """
 
 
-def match_key(col: Column | str) -> Column:
-    """A loose matching key for names: trimmed, lower-case, inner white space collapsed."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
-
-
 def name_crosswalk(emissions: DataFrame, readings: DataFrame) -> DataFrame:
     """Pairs of cleaned temperature names and emissions entities that differ in text but share a loose key.
 
@@ -418,8 +411,8 @@ def name_crosswalk(emissions: DataFrame, readings: DataFrame) -> DataFrame:
     entities = emissions.filter(F.col("Entity").isNotNull() & (F.col("Entity") != F.lit("World"))).groupBy(
         F.col("Entity").alias("entity")
     ).agg(F.count(F.lit(1)).alias("emission_rows"))
-    t = temps.withColumn("_key", match_key("temperature_name"))
-    e = entities.withColumn("_key", match_key("entity"))
+    t = temps.withColumn("_key", loose_key("temperature_name"))
+    e = entities.withColumn("_key", loose_key("entity"))
     pairs = t.join(e, "_key").filter(F.col("temperature_name") != F.col("entity"))
     return pairs.select("temperature_name", "entity", "readings", "emission_rows")
 
