@@ -49,6 +49,7 @@ from panelkit.streaming.sources import (
 )
 
 LATENESS = "3 days"
+LATENESS_SECONDS = 3 * 24 * 3600
 SESSION_GAP_SECONDS = 30 * 60
 
 CLEAN_SCHEMA = StructType(
@@ -311,23 +312,23 @@ def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     ).drop("_session")
 
 
-def _current_sessions(changes: DataFrame) -> DataFrame:
-    """Each country's sessions as written by the latest batch that touched the country."""
-    latest = changes.groupBy("country").agg(F.max(BATCH).alias(BATCH))
-    return changes.join(latest, ["country", BATCH], "left_semi")
-
-
 def sessions_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
-                    available_now: bool = True, max_files_per_trigger: int | None = None):
+                    available_now: bool = True, max_files_per_trigger: int | None = None,
+                    lateness_seconds: int = LATENESS_SECONDS):
     """Group each country's arrivals into upload sessions as readings stream in.
 
-    A batch reads the stored sessions of the countries it touches only,
-    merges its arrivals into them (sessions grow, and join when a late row
-    fills the silence between them) and appends the merged sessions of those
-    countries. Window partitions hold one country's sessions and the batch's
-    rows, so their size is bounded by the batch size the source allows.
+    Sessions are split in two. *Open* sessions could still grow: they end
+    within ``lateness_seconds`` plus the gap of the latest arrival seen, so
+    a row arriving up to that late may extend or join them. They are kept as
+    a small versioned snapshot under ``<table_root>/open``. Older sessions
+    are *final*: no admissible late row can reach them, so they are appended
+    once to ``<table_root>/final`` and never read again while streaming.
+    Each batch merges its arrivals into the open sessions only, so its cost
+    is bounded by the batch and the lateness horizon, not by history.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
+    open_root = f"{table_root.rstrip('/')}/open"
+    final_root = f"{table_root.rstrip('/')}/final"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -337,18 +338,33 @@ def sessions_stream(spark: SparkSession, source_root: str, table_root: str, chec
             F.col("received_at").alias("session_end"),
             F.lit(1).cast("long").alias("readings"),
         )
-        touched = arrivals.select("country").distinct()
-        earlier = read_changes(session, table_root, SESSION_SCHEMA).filter(F.col(BATCH) < batch_id)
-        stored = _current_sessions(earlier).join(touched, "country", "left_semi").drop(BATCH)
-        merged = merge_sessions(stored.unionByName(arrivals))
-        append_changes(table_root)(merged.select(*SESSION_SCHEMA.fieldNames()), batch_id)
+        earlier = [v for v in versioned.committed_versions(session, open_root) if v <= batch_id]
+        if earlier:
+            stored = session.read.schema(SESSION_SCHEMA).parquet(versioned.version_path(open_root, earlier[-1]))
+            arrivals = stored.unionByName(arrivals)
+        merged = merge_sessions(arrivals).persist()
+        try:
+            latest = merged.agg(F.max("session_end")).first()[0]
+            horizon = F.timestamp_add(
+                "SECOND",
+                F.lit(-(lateness_seconds + SESSION_GAP_SECONDS)),
+                F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz"),
+            ) if latest is not None else None
+            closed = merged.filter(F.col("session_end") < horizon) if horizon is not None else merged.limit(0)
+            still_open = merged.filter(F.col("session_end") >= horizon) if horizon is not None else merged
+            append_changes(final_root)(closed.select(*SESSION_SCHEMA.fieldNames()), batch_id)
+            versioned.write_version(still_open.select(*SESSION_SCHEMA.fieldNames()), open_root, batch_id + 1)
+        finally:
+            merged.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply)
     return run(writer, f"{checkpoint}/sessions", available_now)
 
 
 def sessions_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return _current_sessions(read_changes(spark, table_root, SESSION_SCHEMA)).drop(BATCH)
+    """All sessions: the final ones appended so far and the current open ones."""
+    final = read_changes(spark, f"{table_root.rstrip('/')}/final", SESSION_SCHEMA).drop(BATCH)
+    return final.unionByName(read_latest(spark, f"{table_root.rstrip('/')}/open", SESSION_SCHEMA))
 
 
 def stream_upload_sessions(spark: SparkSession, root: str) -> DataFrame:

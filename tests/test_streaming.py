@@ -52,7 +52,7 @@ READING_CASES = [
     ("clean", p.clean_readings_stream, lambda s, o: p._read_batches(s, f"{o}/clean_readings", p.CLEAN_SCHEMA),
      p.STREAM_CLEAN_READINGS_SQL, True),
     ("sessions", p.sessions_stream, p.sessions_table,
-     p.STREAM_UPLOAD_SESSIONS_SQL, True),
+     p.STREAM_UPLOAD_SESSIONS_SQL, False),
     ("latest", p.latest_reading_stream, p.latest_reading_table,
      p.STREAM_LATEST_READING_PER_COUNTRY_SQL, True),
     ("hourly", p.hourly_arrivals_stream, p.hourly_arrivals_table,
