@@ -60,10 +60,13 @@ def parse_decimal(col: Column | str, dtype: str = "float") -> Column:
 
     Surrounding white space is allowed; tokens such as '-', '?', '#', free text,
     exponents, 'NaN' and empty strings give NULL. The pattern only admits
-    text that the cast reads exactly, so the cast sees nothing else.
+    text that the cast reads exactly, so the cast sees nothing else. The
+    guard wraps the input rather than the cast, so the cast is evaluated
+    unconditionally and Spark computes it once per row even when several
+    output columns use it.
     """
     c = _col(col)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(dtype))
+    return F.when(c.rlike(DECIMAL_PATTERN), c).try_cast(dtype)
 
 
 def parse_reading(col: Column | str, dtype: str = "float") -> Column:
@@ -72,9 +75,13 @@ def parse_reading(col: Column | str, dtype: str = "float") -> Column:
 
 
 def parse_month(col: Column | str) -> Column:
-    """Parse month-day-year text to a date; anything else (ISO, junk, invalid) is NULL."""
+    """Parse month-day-year text to a date; anything else (ISO, junk, invalid) is NULL.
+
+    As in :func:`parse_decimal`, the guard wraps the input, so year and month
+    taken from the same parsed date share one parse per row.
+    """
     c = _col(col)
-    return F.when(c.rlike(MDY_PATTERN), F.try_to_date(c, MDY_FORMAT))
+    return F.try_to_date(F.when(c.rlike(MDY_PATTERN), c), MDY_FORMAT)
 
 
 def loose_key(col: Column | str) -> Column:
