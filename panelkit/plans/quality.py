@@ -133,26 +133,41 @@ FROM readings
 """
 
 
-def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split readings into (clean typed rows, quarantined raw rows with a reason).
+def classify_readings(readings: DataFrame) -> DataFrame:
+    """Typed readings with ``reason``: 'bad_date', 'bad_value' or NULL for a clean row.
 
     A row is quarantined when its date does not parse ('bad_date') or when
     its temperature text is present but is not a number ('bad_value'). A
-    missing temperature with a good date is a valid missing value. Every row
-    lands on exactly one side.
+    missing temperature with a good date is a valid missing value.
     """
     typed = typed_readings(readings)
     bad_date = F.col("month_date").isNull()
     bad_value = F.col("AverageTemperature").isNotNull() & F.col("temperature").isNull()
     reason = F.when(bad_date, F.lit("bad_date")).when(bad_value, F.lit("bad_value"))
-    staged = typed.withColumn("reason", reason)
-    clean = staged.filter(F.col("reason").isNull()).select(
+    return typed.withColumn("reason", reason)
+
+
+def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split :func:`classify_readings` output into (clean typed rows, quarantined raw rows).
+
+    Persist ``classified`` first when both sides are written, so each
+    reading is parsed once.
+    """
+    clean = classified.filter(F.col("reason").isNull()).select(
         "year", "month", F.col("clean_country").alias("country"), "temperature", "uncertainty", "received_at"
     )
-    quarantine = staged.filter(F.col("reason").isNotNull()).select(*RAW_READING_COLUMNS, "received_at", "reason")
+    quarantine = classified.filter(F.col("reason").isNotNull()).select(*RAW_READING_COLUMNS, "received_at", "reason")
     return clean, quarantine
 
 
+def split_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split readings into (clean typed rows, quarantined raw rows with a reason).
+
+    Every row lands on exactly one side.
+    """
+    return split_classified(classify_readings(readings))
+
+
 def quarantined_readings(readings: DataFrame) -> DataFrame:
     """The quarantine side of :func:`split_readings`."""
     return split_readings(readings)[1]

@@ -29,7 +29,7 @@ from panelkit.functions.calendar import instant_wall_clock, wall_clock_instant,
 from panelkit.operators.revisions import latest_revisions, merge_winners
 from panelkit.plans import sql_fragments as sqlf
 from panelkit.plans.climate import ANNUAL_COUNTRY_TEMPERATURES_SQL
-from panelkit.plans.quality import DEDUPE_COUNTRY_READINGS_SQL, RAW_READING_COLUMNS, split_readings
+from panelkit.plans.quality import DEDUPE_COUNTRY_READINGS_SQL, RAW_READING_COLUMNS, classify_readings, split_classified
 from panelkit.plans.revisions import KEYS as REVISION_KEYS
 from panelkit.plans.revisions import VALUES as REVISION_VALUES
 from panelkit.plans.revisions import APPLY_EMISSION_REVISIONS_SQL, WINNERS_SCHEMA, base_panel, merged_schema
@@ -113,11 +113,11 @@ def clean_readings_stream(spark: SparkSession, source_root: str, out_root: str,
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
 
-    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
-        clean, quarantine = split_readings(batch)
+    def outputs(classified: DataFrame) -> dict[str, DataFrame]:
+        clean, quarantine = split_classified(classified)
         return {"clean_readings": clean, "quarantined_readings": quarantine}
 
-    writer = stream.writeStream.foreachBatch(batch_partitioned_sink(out_root, outputs))
+    writer = stream.writeStream.foreachBatch(batch_partitioned_sink(out_root, outputs, classify_readings))
     return run(writer, f"{checkpoint}/clean", available_now)
 
 

@@ -106,20 +106,26 @@ def read_latest(spark: SparkSession, table_root: str, schema: StructType) -> Dat
     return versioned.read_current(spark, table_root, schema)
 
 
-def batch_partitioned_sink(root: str, outputs: Callable[[DataFrame], dict[str, DataFrame]]) -> Callable[[DataFrame, int], None]:
+def batch_partitioned_sink(
+    root: str,
+    outputs: Callable[[DataFrame], dict[str, DataFrame]],
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each output under ``<root>/<name>/batch=<id>``.
 
-    Each batch overwrites only its own folder, so a replayed batch replaces
-    its earlier attempt instead of appending a second copy. Reading
-    ``<root>/<name>`` gives every batch's rows (drop the ``batch`` column).
+    ``prepare`` (for example parsing) runs once per batch and its result is
+    persisted while every output is written from it. Each batch overwrites
+    only its own folders, so a replayed batch replaces its earlier attempt
+    instead of appending a second copy. Reading ``<root>/<name>`` gives every
+    batch's rows (drop the ``batch`` column).
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        staged = (prepare(batch) if prepare is not None else batch).persist()
         try:
-            for name, df in outputs(batch).items():
-                df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/batch={batch_id}")
+            for name, df in outputs(staged).items():
+                df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/{BATCH}={batch_id}")
         finally:
-            batch.unpersist()
+            staged.unpersist()
 
     return apply
