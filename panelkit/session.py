@@ -49,8 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="panelkit-checkpoints-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_work_dir(spark: SparkSession, label: str) -> str:
