@@ -61,12 +61,14 @@ def _one_column(spark, values, ddl="v string"):
 
 
 def test_clean_label(spark):
+    # Made-up country spellings.
     values = ["  gErMaNy ", "uNiTeD sTaTeS", "UNITED KINGDOM", "TADU-NÖRD", "\tfrance", "kelamoía", None]
     got = [r[0] for r in _one_column(spark, values).select(clean_label("v")).collect()]
     assert got == ["Germany", "United States", "United Kingdom", "Tadu-nörd", "\tfrance", "Kelamoía", None]
 
 
 def test_parse_reading(spark):
+    # Made-up reading texts, junk included.
     values = [
         f"{MARKER}4.384{MARKER}", "4.384", f"{MARKER}4.384", "  4.2 ", f"{MARKER}-1.53{MARKER}",
         "-", "?", "#", "a long free text note, ümlaut included", None, "", "1.5f", "NaN", "1e5", "Infinity", "4.", ".5",

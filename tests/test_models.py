@@ -63,6 +63,7 @@ def test_gap_model_beats_climatology_on_held_out_months(spark):
 
 
 def test_missing_months_are_the_gaps_of_each_span(spark):
+    # Made-up monthly means.
     observed = spark.createDataFrame(
         [("A", 2000, 11, 1.0), ("A", 2001, 2, 1.0), ("B", 1990, 5, 1.0)], "country string, year int, month int, observed double"
     )

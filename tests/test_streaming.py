@@ -91,6 +91,7 @@ def test_replayed_batch_replaces_its_own_rows(spark):
 
     table = tempfile.mkdtemp(prefix="panelkit-changes-test-") + "/t"
     apply = append_changes(table)
+    # Made-up annual means.
     first = spark.createDataFrame([(2000, "A", 1.0), (None, "B", 2.0)], p.ANNUAL_SCHEMA)
     second = spark.createDataFrame([(2000, "A", 3.0), (None, "B", 4.0), (2001, "C", 5.0)], p.ANNUAL_SCHEMA)
     apply(first, 0)
