@@ -116,8 +116,10 @@ def _submitted() -> bool:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    args = list(sys.argv[1:] if argv is None else argv)
+    _parser().parse_args(args)
     active = SparkSession.getActiveSession()
     spark = active if active is not None else (
         SparkSession.builder.getOrCreate() if _submitted() else local_session()
     )
-    print(json.dumps(run(spark, sys.argv[1:] if argv is None else argv)))
+    print(json.dumps(run(spark, args)))
