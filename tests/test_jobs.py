@@ -137,3 +137,20 @@ def test_revision_deliveries_in_any_order_or_batching_give_the_same_panel(spark)
             assert revisions.apply_revisions_to_table(spark, e, delivery, table) == i
         got = revisions.read_merged_table(spark, table)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_csv_inference_keeps_dirty_columns_as_text(spark):
+    from panelkit.sources.io import read_csv
+
+    path = _scratch() + "/raw.csv"
+    with open(path, "w") as f:
+        # Made-up raw rows: a clean number column, a dirty one, a date-time and padded text.
+        f.write("Year,Reading,Date,Country\n")
+        f.write('1999,4.5,1999-01-01 00:00:00,"  france "\n')
+        f.write('2000,?,2000-02-01 00:00:00,""\n')
+        f.write("2001,3,2001-03-01 00:00:00,\n")
+    df = read_csv(spark, path)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types["Year"] == "int" and types["Reading"] == "string"
+    assert types["Date"] in ("timestamp", "timestamp_ntz")
+    assert [r.Country for r in df.orderBy("Year").collect()] == ["  france ", "", None]
