@@ -436,3 +436,61 @@ u AS (
 )
 SELECT country, decade, avg(u) AS mean_uncertainty, count(*) AS rows FROM u WHERE u IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------------- coverage
+
+def month_coverage(readings: DataFrame) -> DataFrame:
+    """Per country: first and last month with a valid reading, months present, missing and the longest gap.
+
+    Valid months are reduced to one row per country-month first (partial
+    aggregation), so the gap window runs over a country's distinct months,
+    bounded by the calendar.
+    """
+    typed = typed_readings(readings)
+    months = typed.groupBy(F.col("clean_country").alias("country"), "year", "month").agg(
+        F.count("valid_temperature").alias("_n")
+    ).filter(F.col("_n") > 0)
+    index = (F.col("year") * 12 + F.col("month") - 1).alias("_i")
+    gap = F.col("_i") - F.lag("_i").over(Window.partitionBy("country").orderBy("_i")) - 1
+    staged = months.select("country", "year", "month", index).withColumn("_gap", gap)
+    agg = staged.groupBy("country").agg(
+        F.min_by(F.struct("year", "month"), F.col("_i")).alias("_first"),
+        F.max_by(F.struct("year", "month"), F.col("_i")).alias("_last"),
+        F.count(F.lit(1)).alias("months"),
+        (F.max("_i") - F.min("_i") + 1).alias("_span"),
+        F.coalesce(F.max("_gap"), F.lit(0)).cast("int").alias("longest_gap"),
+    )
+    return agg.select(
+        "country",
+        F.make_date(F.col("_first.year"), F.col("_first.month"), F.lit(1)).alias("first_month"),
+        F.make_date(F.col("_last.year"), F.col("_last.month"), F.lit(1)).alias("last_month"),
+        "months",
+        (F.col("_span") - F.col("months")).cast("long").alias("missing"),
+        "longest_gap",
+    )
+
+
+def reading_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Each country's coverage of valid monthly readings and its longest gap in months."""
+    return month_coverage(_readings(spark, root))
+
+
+READING_COVERAGE_SQL = f"""
+WITH {sqlf.READINGS_CTE},
+m AS (
+    SELECT clean_country AS country, year(month_date) AS y, month(month_date) AS mo,
+           year(month_date) * 12 + month(month_date) - 1 AS i
+    FROM readings WHERE month_date IS NOT NULL AND reading IS NOT NULL
+    GROUP BY 1, 2, 3
+), g AS (
+    SELECT *, i - lag(i) OVER (PARTITION BY country ORDER BY i) - 1 AS gap FROM m
+)
+SELECT country,
+       make_date(arg_min(y, i), arg_min(mo, i), 1) AS first_month,
+       make_date(arg_max(y, i), arg_max(mo, i), 1) AS last_month,
+       count(*) AS months,
+       (max(i) - min(i) + 1 - count(*))::BIGINT AS missing,
+       coalesce(max(gap), 0)::INTEGER AS longest_gap
+FROM g GROUP BY country
+"""
