@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -52,6 +53,9 @@ LATENESS = "3 days"
 LATENESS_SECONDS = 3 * 24 * 3600
 SESSION_GAP_SECONDS = 30 * 60
 
+PANEL_LOG_SCHEMA = StructType(
+    merged_schema().fields + [StructField("deleted", BooleanType())]
+)
 CLEAN_SCHEMA = StructType(
     [
         StructField("year", IntegerType()),
@@ -435,8 +439,10 @@ def revisions_stream(spark: SparkSession, source_root: str, emissions: DataFrame
     under ``<table_root>/winners``; the winner over all batches (latest
     publication, then largest id) is the winner of those, so a correction
     read after a later one of the same key cannot win and a re-delivered
-    copy changes nothing. The merged panel is then committed as a new
-    version under ``<table_root>/panel``.
+    copy changes nothing. For the keys the batch touches, the merged rows
+    (deletions as flagged rows) are appended to ``<table_root>/panel``, so a
+    batch writes only its keys, never the whole panel; see
+    :func:`revised_panel_table` for the current panel.
     """
     stream = table_stream(spark, source_root, "emission_revisions", max_files_per_trigger)
     base = base_panel(emissions)
@@ -446,18 +452,32 @@ def revisions_stream(spark: SparkSession, source_root: str, emissions: DataFrame
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_changes(winners_root, _winners)(batch, batch_id)
         logged = read_changes(batch.sparkSession, winners_root, WINNERS_SCHEMA).filter(F.col(BATCH) <= batch_id)
-        winners = _winners(logged.drop(BATCH))
-        versioned.write_version(merge_winners(base, winners, REVISION_KEYS, REVISION_VALUES), panel_root, batch_id + 1)
+        touched = logged.filter(F.col(BATCH) == batch_id).select(*REVISION_KEYS).distinct()
+        winners = _winners(logged.drop(BATCH).join(touched, REVISION_KEYS, "left_semi"))
+        rows = merge_winners(
+            base.join(touched, REVISION_KEYS, "left_semi"), winners, REVISION_KEYS, REVISION_VALUES, keep_deleted=True
+        )
+        append_changes(panel_root)(rows.select(*PANEL_LOG_SCHEMA.fieldNames()), batch_id)
 
     writer = stream.writeStream.foreachBatch(apply)
     return run(writer, f"{checkpoint}/revisions", available_now)
 
 
+def revised_panel_table(spark: SparkSession, emissions: DataFrame, table_root: str) -> DataFrame:
+    """The current merged panel: base rows never revised, plus each revised key's latest row."""
+    log = read_changes(spark, f"{table_root.rstrip('/')}/panel", PANEL_LOG_SCHEMA)
+    latest = latest_by_key(log, REVISION_KEYS, REVISION_VALUES + ["source", "deleted"])
+    revised = latest.filter(~F.col("deleted")).drop("deleted")
+    untouched = base_panel(emissions).join(latest.select(*REVISION_KEYS), REVISION_KEYS, "left_anti")
+    return untouched.withColumn("source", F.lit("base")).unionByName(revised)
+
+
 def stream_apply_revisions(spark: SparkSession, root: str) -> DataFrame:
     """The emissions panel with corrections merged by a stream; returns the final panel."""
     out, ckpt = _paths(spark, "stream-revisions")
-    revisions_stream(spark, root, read_table(spark, root, "emissions"), out, ckpt)
-    return read_latest(spark, f"{out}/panel", merged_schema())
+    emissions = read_table(spark, root, "emissions")
+    revisions_stream(spark, root, emissions, out, ckpt)
+    return revised_panel_table(spark, emissions, out)
 
 
 # Reference SQL for the final tables, once every row has been read.

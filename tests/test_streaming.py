@@ -81,7 +81,7 @@ def test_revision_stream_later_published_wins_whatever_the_reading_order(spark):
 
     got = _run_in_waves(
         spark, "emission_revisions", lambda: F.month("published_at"), True, start,
-        lambda o: p.read_latest(spark, f"{o}/panel", revision_plans.merged_schema()), root=root,
+        lambda o: p.revised_panel_table(spark, emissions, o), root=root,
     )
     assert_same_rows(got.toPandas(), duckdb_frame(root, revision_plans.APPLY_EMISSION_REVISIONS_SQL))
 
