@@ -31,7 +31,7 @@ WORDS = 5
 #: Two sets are linked from 75 common members for 100 of their union.
 PERCENT = 75
 #: Nodes in a group: what one task holds at once when it opens a group.
-GROUP = 1024
+GROUP = 4096
 
 U64 = np.uint64
 
