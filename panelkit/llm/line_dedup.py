@@ -33,7 +33,7 @@ def line_pairs(docs: DataFrame) -> DataFrame:
     lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"), lines_of(F.col("text")).alias("lines"))
     pair = lambda a, b: F.struct(a.alias("first"), b.alias("second"))
     pairs = F.zip_with(F.slice("lines", 1, F.size("lines") - 1), F.slice("lines", 2, F.size("lines")), pair)
-    rows = lines.where(F.size("lines") > 1).select("document", F.posexplode(pairs).alias("at", "pair"))
+    rows = lines.select("document", F.posexplode(pairs).alias("at", "pair"))  # a filter on the lines would cut them twice
     first, second = F.col("pair.first"), F.col("pair.second")
     return rows.select("document", "at", first.alias("first"), second.alias("second"),
                        F.xxhash64(F.xxhash64(first), F.xxhash64(second)).alias("rolled"))
