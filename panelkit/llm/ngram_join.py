@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ WORDS = 5
 #: Two sets are linked from 75 common members for 100 of their union.
 PERCENT = 75
 #: Nodes in a group: what one task holds at once when it opens a group.
-GROUP = 4096
+GROUP = 2048
 
 U64 = np.uint64
 
@@ -205,16 +205,20 @@ def grouped_nodes(nodes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, *lows], names=[*batch.schema.names, "low1", "low2", "low3"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, seen = TaskContext.get().partitionId() << 32, 0
+        part, seen = TaskContext.get().partitionId(), 0
         for batch in batches:
-            groups = first + (seen + np.arange(batch.num_rows)) // GROUP
+            places = pa.array(seen + np.arange(batch.num_rows))
             seen += batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(groups), *batch.columns], names=["group", *batch.schema.names])
+            yield pa.RecordBatch.from_arrays([pa.array([part] * batch.num_rows, pa.int32()), places, *batch.columns], names=["part", "place", *batch.schema.names])
 
     lows = ["low1", "low2", "low3"]
     keyed = saved(nodes.mapInArrow(sort_keys, "node long, size long, tokens binary, low1 long, low2 long, low3 long"), "shingle-nodes")
     ordered = keyed.repartitionByRange(scan_partitions(keyed), *lows).sortWithinPartitions(*lows, "node").drop(*lows)
-    return ordered.mapInArrow(number, "group long, node long, size long, tokens binary")
+    ordered = saved(ordered.mapInArrow(number, "part int, place long, node long, size long, tokens binary"), "sorted-nodes")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each partition
+    starts = ordered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    group = F.floor((F.col("start") + F.col("place")) / GROUP)
+    return ordered.join(starts, "part").select(group.alias("group"), "node", "size", "tokens")
 
 
 def visits(members: DataFrame) -> DataFrame:
@@ -268,7 +272,7 @@ class OpenGroup:
 
 def links(docs: DataFrame) -> DataFrame:
     """Links that connect exactly the nodes that similar pairs connect: a, b."""
-    members = saved(grouped_nodes(nodes_with_partners(docs)), "shingle-groups")
+    members = grouped_nodes(nodes_with_partners(docs))
     guests = visits(members).join(members.drop("group"), "node").select("group", F.lit(1).alias("guest"), "node", "size", "tokens")
     all_rows = members.select("group", F.lit(0).alias("guest"), "node", "size", "tokens").unionByName(guests)
 
