@@ -31,7 +31,7 @@ STREAMS = {
     "annual": pipelines.annual_temperatures_stream,
     "dedupe": pipelines.dedupe_stream,
     "hourly": pipelines.hourly_arrivals_stream,
-    "sliding": pipelines.sliding_arrivals_stream,
+    "sliding": pipelines.hourly_arrivals_stream,
     "watermarked": pipelines.watermarked_arrivals_stream,
     "sessions": pipelines.sessions_stream,
     "latest": pipelines.latest_reading_stream,

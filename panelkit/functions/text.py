@@ -86,7 +86,7 @@ def parse_month(col: Column | str) -> Column:
 
 def loose_key(col: Column | str) -> Column:
     """A loose matching key for names: trimmed, lower-case, inner white space collapsed."""
-    return F.lower(F.regexp_replace(F.trim(_col(col)), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(_col(col), r"\s+", " ")))
 
 
 def _col(col: Column | str) -> Column:

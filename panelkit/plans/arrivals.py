@@ -9,7 +9,7 @@ from panelkit.functions import clean_label
 from panelkit.functions.calendar import epoch_wall_clock, wall_clock_micros
 from panelkit.sources.io import read_table
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
-from panelkit.streaming.sources import run
+from panelkit.streaming.sources import MAX_FILE_AGE, run
 
 BLOCK_ROWS = 100_000
 LOOKBACK_ROWS = 50
@@ -63,7 +63,7 @@ def land_new_files(spark: SparkSession, incoming: str, landed: str, max_files_pe
     files and a run that failed midway lands nothing twice. Readers of
     ``landed`` see committed files only.
     """
-    reader = spark.readStream.schema(COUNTRY_TEMPERATURES)
+    reader = spark.readStream.schema(COUNTRY_TEMPERATURES).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(incoming)

@@ -107,9 +107,18 @@ def write_dataset(
     writer.parquet(path)
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a dataset whose write job committed."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _marker(spark: SparkSession, path: str, name: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{name}")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_committed(spark: SparkSession, path: str, marker: str = "_SUCCESS") -> bool:
+    """True when ``path`` holds a dataset whose write job committed, or one with another marker file."""
+    fs, hpath = _marker(spark, path, marker)
     return bool(fs.exists(hpath))
+
+
+def mark(spark: SparkSession, path: str, marker: str) -> None:
+    """Put an empty marker file beside a dataset's part files; readers ignore it and a rewrite removes it."""
+    fs, hpath = _marker(spark, path, marker)
+    fs.create(hpath, True).close()

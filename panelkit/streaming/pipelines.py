@@ -35,7 +35,6 @@ from panelkit.plans.revisions import KEYS as REVISION_KEYS
 from panelkit.plans.revisions import VALUES as REVISION_VALUES
 from panelkit.plans.revisions import APPLY_EMISSION_REVISIONS_SQL, WINNERS_SCHEMA, base_panel, merged_schema
 from panelkit.session import fresh_work_dir
-from panelkit.sources import versioned
 from panelkit.sources.io import read_table
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming.sources import (
@@ -44,13 +43,10 @@ from panelkit.streaming.sources import (
     batch_partitioned_sink,
     latest_by_key,
     read_changes,
-    read_latest,
     run,
     table_stream,
 )
 
-LATENESS = "3 days"
-LATENESS_SECONDS = 3 * 24 * 3600
 SESSION_GAP_SECONDS = 30 * 60
 
 PANEL_LOG_SCHEMA = StructType(
@@ -197,32 +193,36 @@ def stream_dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
 
 # --------------------------------------------------------- arrival windows
 
-def _arrivals(stream: DataFrame, delay: str = LATENESS) -> DataFrame:
+def _arrivals(stream: DataFrame) -> DataFrame:
     return stream.select(
         wall_clock_instant("received_at").alias("_arrived"),
         clean_label("Country").alias("country"),
         parse_reading("AverageTemperature").isNotNull().cast("long").alias("_valid"),
-    ).withWatermark("_arrived", delay)
+    )
+
+
+def _hourly_counts(batch: DataFrame) -> DataFrame:
+    counts = _arrivals(batch).groupBy(F.window("_arrived", "1 hour"), "country").agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("_valid").alias("valid")
+    )
+    return counts.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings", "valid")
 
 
 def hourly_arrivals_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
                            available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Readings per cleaned country and hour of arrival, counting rows up to three days late.
+    """Readings per cleaned country and hour of arrival, however late a row comes.
 
-    The watermark trails the latest arrival by three days, which keeps each
-    hourly window's state exactly as long as late rows can still reach it.
+    Counts add up, so each batch appends its own and keeps no state; the
+    table sums them when it is read.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
-    agg = _arrivals(stream).groupBy(F.window("_arrived", "1 hour"), "country").agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("_valid").alias("valid")
-    )
-    rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings", "valid")
-    writer = rows.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
+    writer = stream.writeStream.foreachBatch(append_changes(table_root, _hourly_counts))
     return run(writer, f"{checkpoint}/hourly", available_now)
 
 
 def hourly_arrivals_table(spark: SparkSession, table_root: str) -> DataFrame:
-    return latest_by_key(read_changes(spark, table_root, HOURLY_SCHEMA), ["window_start", "country"], ["readings", "valid"])
+    return read_changes(spark, table_root, HOURLY_SCHEMA).groupBy("window_start", "country").agg(
+        F.sum("readings").alias("readings"), F.sum("valid").alias("valid"))
 
 
 def stream_arrivals_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -232,40 +232,26 @@ def stream_arrivals_hourly(spark: SparkSession, root: str) -> DataFrame:
     return hourly_arrivals_table(spark, out)
 
 
-def sliding_arrivals_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
-                            available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Six-hour windows sliding by one hour, kept per (window, country).
+def sliding_arrivals_table(spark: SparkSession, table_root: str, hours: int = 6) -> DataFrame:
+    """Arrivals and countries in windows of ``hours`` hours, one starting each hour, from the hourly counts."""
+    starts = F.array(*[F.timestamp_add("HOUR", F.lit(-i), F.col("window_start")) for i in range(hours)])
+    hourly = hourly_arrivals_table(spark, table_root)
+    return hourly.select(F.explode(starts).alias("window_start"), "country", "readings").groupBy("window_start").agg(
+        F.sum("readings").alias("readings"),
+        (F.count_distinct("country") + F.max(F.col("country").isNull().cast("long"))).alias("countries"))
 
-    Distinct counts are not available in streaming aggregation, so the
-    stream keeps counts per window and country; the final table sums them
-    per window and counts the countries exactly.
-    """
-    stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
-    agg = _arrivals(stream).groupBy(F.window("_arrived", "6 hours", "1 hour"), "country").agg(
-        F.count(F.lit(1)).alias("readings")
-    )
-    rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings")
-    writer = rows.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
-    return run(writer, f"{checkpoint}/sliding", available_now)
+
+def stream_arrivals_sliding(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals in six-hour windows sliding hourly, from a stream of hourly counts."""
+    out, ckpt = _paths(spark, "stream-sliding")
+    hourly_arrivals_stream(spark, root, out, ckpt)
+    return sliding_arrivals_table(spark, out)
 
 
 def window_parts_table(spark: SparkSession, table_root: str) -> DataFrame:
     return latest_by_key(read_changes(spark, table_root, SLIDING_PARTS_SCHEMA), ["window_start", "country"], ["readings"])
 
 
-def sliding_window_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("window_start").agg(
-        F.sum("readings").alias("readings"), F.count(F.lit(1)).alias("countries")
-    )
-
-
-def stream_arrivals_sliding(spark: SparkSession, root: str) -> DataFrame:
-    """Arrivals in six-hour windows sliding hourly, from a stream."""
-    out, ckpt = _paths(spark, "stream-sliding")
-    sliding_arrivals_stream(spark, root, out, ckpt)
-    return sliding_window_totals(window_parts_table(spark, out))
-
-
 def watermarked_arrivals_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
                                 delay: str = "2 hours", available_now: bool = True,
                                 max_files_per_trigger: int | None = None):
@@ -276,7 +262,7 @@ def watermarked_arrivals_stream(spark: SparkSession, source_root: str, table_roo
     ``delay``) is ignored, and windows behind the watermark are closed.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
-    agg = _arrivals(stream, delay).groupBy(F.window("_arrived", "1 hour"), "country").agg(
+    agg = _arrivals(stream).withWatermark("_arrived", delay).groupBy(F.window("_arrived", "1 hour"), "country").agg(
         F.count(F.lit(1)).alias("readings")
     )
     rows = agg.select(instant_wall_clock("window.start").alias("window_start"), "country", "readings")
@@ -316,59 +302,40 @@ def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS)
     ).drop("_session")
 
 
-def sessions_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
-                    available_now: bool = True, max_files_per_trigger: int | None = None,
-                    lateness_seconds: int = LATENESS_SECONDS):
-    """Group each country's arrivals into upload sessions as readings stream in.
-
-    Sessions are split in two. *Open* sessions could still grow: they end
-    within ``lateness_seconds`` plus the gap of the latest arrival seen, so
-    a row arriving up to that late may extend or join them. They are kept as
-    a small versioned snapshot under ``<table_root>/open``. Older sessions
-    are *final*: no admissible late row can reach them, so they are appended
-    once to ``<table_root>/final`` and never read again while streaming.
-    Each batch merges its arrivals into the open sessions only, so its cost
-    is bounded by the batch and the lateness horizon, not by history.
+def _busy_slots(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """First and last arrival and their number for each country and slot of ``gap_seconds``.
+
+    Two arrivals in one slot are never a gap apart, so sessions can be built
+    from slots, of which a country has a bounded number a day.
     """
-    stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
-    open_root = f"{table_root.rstrip('/')}/open"
-    final_root = f"{table_root.rstrip('/')}/final"
+    slot = F.floor(wall_clock_micros("session_start") / F.lit(gap_seconds * 1_000_000))
+    return intervals.groupBy("country", slot.alias("_slot")).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), F.sum("readings").alias("readings")
+    ).select(*SESSION_SCHEMA.fieldNames())
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        arrivals = batch.select(
-            clean_label("Country").alias("country"),
-            F.col("received_at").alias("session_start"),
-            F.col("received_at").alias("session_end"),
-            F.lit(1).cast("long").alias("readings"),
-        )
-        earlier = [v for v in versioned.committed_versions(session, open_root) if v <= batch_id]
-        if earlier:
-            stored = session.read.schema(SESSION_SCHEMA).parquet(versioned.version_path(open_root, earlier[-1]))
-            arrivals = stored.unionByName(arrivals)
-        merged = merge_sessions(arrivals).persist()
-        try:
-            latest = merged.agg(F.max("session_end")).first()[0]
-            horizon = F.timestamp_add(
-                "SECOND",
-                F.lit(-(lateness_seconds + SESSION_GAP_SECONDS)),
-                F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz"),
-            ) if latest is not None else None
-            closed = merged.filter(F.col("session_end") < horizon) if horizon is not None else merged.limit(0)
-            still_open = merged.filter(F.col("session_end") >= horizon) if horizon is not None else merged
-            append_changes(final_root)(closed.select(*SESSION_SCHEMA.fieldNames()), batch_id)
-            versioned.write_version(still_open.select(*SESSION_SCHEMA.fieldNames()), open_root, batch_id + 1)
-        finally:
-            merged.unpersist()
 
-    writer = stream.writeStream.foreachBatch(apply)
+def _arrival_slots(batch: DataFrame) -> DataFrame:
+    at = F.col("received_at")
+    return _busy_slots(batch.select(
+        clean_label("Country").alias("country"), at.alias("session_start"), at.alias("session_end"), F.lit(1).cast("long").alias("readings")))
+
+
+def sessions_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
+                    available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Record each country's busy half hours as readings stream in, however late a row comes.
+
+    Each batch appends its own slots and reads nothing back; sessions are
+    merged from all slots when the table is read, so a late row can still join
+    two of them.
+    """
+    stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(append_changes(table_root, _arrival_slots))
     return run(writer, f"{checkpoint}/sessions", available_now)
 
 
 def sessions_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """All sessions: the final ones appended so far and the current open ones."""
-    final = read_changes(spark, f"{table_root.rstrip('/')}/final", SESSION_SCHEMA).drop(BATCH)
-    return final.unionByName(read_latest(spark, f"{table_root.rstrip('/')}/open", SESSION_SCHEMA))
+    """All upload sessions over the slots recorded so far."""
+    return merge_sessions(_busy_slots(read_changes(spark, table_root, SESSION_SCHEMA).drop(BATCH)))
 
 
 def stream_upload_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,10 @@ from panelkit.sources.io import dataset_path
 from panelkit.sources.schemas import SCHEMAS
 
 
+#: A file is read however old its time stamp is; Spark would else skip files a week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -30,7 +34,7 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     ``max_files_per_trigger`` each micro-batch reads at most that many new
     files, which bounds the work and memory of every batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = dataset_path(root, name)

@@ -23,9 +23,10 @@ def test_marker_is_the_eleven_code_points():
 @pytest.mark.parametrize(
     "raw,clean",
     [
-        ("My Awesome Column", "My_Awesome_Column"),
-        ("(Another) Awesome Column", "Another_Awesome_Column"),
-        ("a b,c;d\ne\tf=g-h{i}j(k)l", "a_b_c_d_e_f_g_hijkl"),
+        ("Sea level mm", "Sea_level_mm"),
+        ("(raw) Sea level", "raw_Sea_level"),
+        ("p-q=r;s,t u\tv\nw", "p_q_r_s_t_u_v_w"),
+        ("{x}(y)z", "xyz"),
         ("Annual CO2 growth (abs)", "Annual_CO2_growth_abs"),
         ("Annual_CO2_growth_%", "Annual_CO2_growth_%"),
         ("CO2 per GDP (kg per $PPP)", "CO2_per_GDP_kg_per_$PPP"),
@@ -62,9 +63,9 @@ def _one_column(spark, values, ddl="v string"):
 
 def test_clean_label(spark):
     # Made-up country spellings.
-    values = ["  gErMaNy ", "uNiTeD sTaTeS", "UNITED KINGDOM", "TADU-NÖRD", "\tfrance", "kelamoía", None]
+    values = ["peRU  ", "   sri LANKA", "CABO VERDE", "TADU-NÖRD", "\tchad", "kelamoía", None]
     got = [r[0] for r in _one_column(spark, values).select(clean_label("v")).collect()]
-    assert got == ["Germany", "United States", "United Kingdom", "Tadu-nörd", "\tfrance", "Kelamoía", None]
+    assert got == ["Peru", "Sri Lanka", "Cabo Verde", "Tadu-nörd", "\tchad", "Kelamoía", None]
 
 
 def test_parse_reading(spark):

@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelkit.plans import jobs
 from panelkit.sources.io import dataset_path, read_table, write_csv
@@ -154,3 +155,53 @@ def test_csv_inference_keeps_dirty_columns_as_text(spark):
     assert types["Year"] == "int" and types["Reading"] == "string"
     assert types["Date"] in ("timestamp", "timestamp_ntz")
     assert [r.Country for r in df.orderBy("Year").collect()] == ["  france ", "", None]
+
+
+def test_resume_rebuilds_datasets_of_an_earlier_input(spark):
+    landed, out, clean = _scratch(), _scratch(), _scratch()
+    for name in jobs.INPUTS:
+        spark.read.parquet(dataset_path(data_dir("sf0.001"), name)).write.parquet(dataset_path(landed, name))
+    jobs.build_outputs(spark, landed, out)
+    emissions = spark.read.parquet(dataset_path(data_dir("odd"), "emissions"))
+    emissions.write.mode("overwrite").parquet(dataset_path(landed, "emissions"))
+    jobs.build_outputs(spark, landed, out, only=list(jobs.OUTPUTS)[:1])  # stopped after one dataset
+    assert sorted(jobs.build_outputs(spark, landed, out, resume=True)) == sorted(jobs.build_outputs(spark, landed, clean))
+    for name in jobs.OUTPUTS:
+        resumed, fresh = (spark.read.parquet(f"{root}/{name}") for root in (out, clean))
+        assert resumed.exceptAll(fresh).count() == 0
+
+
+def test_landing_takes_files_with_old_time_stamps(spark):
+    from panelkit.plans.arrivals import land_new_files
+
+    incoming, landed = _scratch() + "/in", _scratch() + "/landed"
+    readings = read_table(spark, data_dir("sf0.001"), "country_temperatures").limit(500)
+    readings.coalesce(1).write.parquet(incoming)
+    land_new_files(spark, incoming, landed)
+    seen = set(glob.glob(f"{incoming}/part-*"))
+    readings.coalesce(1).write.mode("append").parquet(incoming)
+    for path in set(glob.glob(f"{incoming}/part-*")) - seen:
+        os.utime(path, (os.path.getmtime(path) - 30 * 86400,) * 2)
+    land_new_files(spark, incoming, landed)
+    assert spark.read.parquet(landed).count() == 1000
+
+
+@pytest.mark.parametrize("line", ["1999,abc", "1999"])
+def test_a_csv_row_that_breaks_its_schema_stops_the_job(spark, line):
+    path = _scratch() + "/raw.csv"
+    with open(path, "w") as f:
+        f.write(f"Year,Value\n1998,1.5\n{line}\n")  # made-up rows, the second one broken
+    with pytest.raises(Exception, match="MALFORMED|FAILFAST|CAST_INVALID"):
+        jobs.read_raw(spark, path, StructType().add("Year", "integer").add("Value", "double"), "csv").collect()
+
+
+def test_inferred_types_need_every_field(spark):
+    root = _scratch()
+    rows = 'Site no,Level m,Seen at,Note\n1,2.5,2001-02-03 04:05:06.000007," padded\nline"\n2,3,,7\n,,2001-02-04 00:00:00,?\n'
+    with open(root + "/raw.csv", "w") as f:
+        f.write(rows)  # made-up rows
+    found = jobs.land_inferred(spark, root + "/raw.csv", root + "/landed")
+    assert found == [(1, "Site_no", "int"), (2, "Level_m", "double"), (3, "Seen_at", "timestamp"), (4, "Note", "string")]
+    landed = spark.read.parquet(root + "/landed")
+    assert {r.Note for r in landed.collect()} == {" padded\nline", "7", "?"}
+    assert landed.where("Site_no is null").count() == 1

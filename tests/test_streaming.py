@@ -1,13 +1,15 @@
 """Streaming pipelines restarted between arrivals end where the batch queries do.
 
-Readings are split by month of arrival into files that are added to a source
+Readings are split in file order into four files that are added to a source
 folder one at a time; after each arrival the pipeline runs until caught up
-and stops, then restarts from its checkpoint. Some cases feed the months in
-reverse so that copies read later were received earlier.
+and stops, then restarts from its checkpoint. Every second file carries a time
+stamp a month old. Some cases feed the files in reverse so that copies read
+later were received earlier.
 """
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -34,15 +36,20 @@ def _run_in_waves(spark, name, key, reverse, start, read_back, root=None):
     work = tempfile.mkdtemp(prefix="panelkit-stream-test-")
     src, out, ckpt = f"{work}/src", f"{work}/out", f"{work}/ckpt"
     _, waves = _waves(spark, root, name, key, reverse)
-    for wave in waves:
+    for i, wave in enumerate(waves):
+        before = set(glob.glob(f"{dataset_path(src, name)}/part-*"))
         wave().coalesce(1).write.mode("append").parquet(dataset_path(src, name))
+        for path in set(glob.glob(f"{dataset_path(src, name)}/part-*")) - before if i % 2 else ():
+            os.utime(path, (os.path.getmtime(path) - 30 * 86400,) * 2)
         start(src, out, ckpt)
     start(src, out, ckpt)
     return read_back(out)
 
 
-def arrival_month():
-    return F.month("received_at")
+def file_quarter():
+    """Rows in the order of the table's file, cut in four at 4,200 rows each; the rest goes to the last."""
+    return F.least(F.floor(F.col("_metadata.row_index") / 4200), F.lit(3))
+
 
 READING_CASES = [
     ("annual", p.annual_temperatures_stream, p.annual_temperatures_table,
@@ -57,8 +64,7 @@ READING_CASES = [
      p.STREAM_LATEST_READING_PER_COUNTRY_SQL, True),
     ("hourly", p.hourly_arrivals_stream, p.hourly_arrivals_table,
      p.STREAM_ARRIVALS_HOURLY_SQL, False),
-    ("sliding", p.sliding_arrivals_stream,
-     lambda s, o: p.sliding_window_totals(p.window_parts_table(s, o)),
+    ("sliding", p.hourly_arrivals_stream, p.sliding_arrivals_table,
      p.STREAM_ARRIVALS_SLIDING_SQL, False),
 ]
 
@@ -68,7 +74,7 @@ def test_reading_stream_restarts_match_batch(spark, label, pipeline, read_back,
     def start(src, out, ckpt):
         pipeline(spark, src, out, ckpt, max_files_per_trigger=1)
 
-    got = _run_in_waves(spark, "country_temperatures", arrival_month, reverse, start, lambda o: read_back(spark, o))
+    got = _run_in_waves(spark, "country_temperatures", file_quarter, reverse, start, lambda o: read_back(spark, o))
     assert_same_rows(got.toPandas(), duckdb_frame(data_dir("sf0.001"), sql))
 
 
