@@ -1,4 +1,4 @@
-"""Panel operators: slicing, measure selection, roll-ups and key alignment.
+"""Panel operators: leaving out members, narrowing numbers and key alignment.
 
 A panel is a long table keyed by (entity, time). These operators are lazy
 DataFrame transformations; filters stay simple predicates so Catalyst pushes
@@ -7,7 +7,7 @@ them into the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,35 +19,11 @@ def exclude_members(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame
     return df.filter(c.isNotNull() & ~c.isin(list(values)))
 
 
-def keep_members(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Keep rows whose ``col`` is exactly one of ``values``."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def since(df: DataFrame, col: str, bound: int) -> DataFrame:
-    """Keep rows with ``col >= bound`` (inclusive)."""
-    return df.filter(F.col(col) >= F.lit(bound))
-
-
-def select_measures(df: DataFrame, columns: Mapping[str, Column | str]) -> DataFrame:
-    """Select and rename, in order: ``{output name: expression or column}``."""
-    return df.select(*[(F.col(e) if isinstance(e, str) else e).alias(name) for name, e in columns.items()])
-
-
 def narrow(col: Column | str) -> Column:
     """Narrow a number to a 32-bit float."""
     return (F.col(col) if isinstance(col, str) else col).cast("float")
 
 
-def rollup(df: DataFrame, keys: Sequence[Column | str], aggs: Mapping[str, Column]) -> DataFrame:
-    """Group by ``keys`` and compute ``{output name: aggregate}``.
-
-    Spark plans a partial aggregate before the shuffle, so a hot key is
-    combined on the map side and the shuffle carries one row per key and task.
-    """
-    return df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
-
-
 def align(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join on same-named keys; output is keys, left columns, right columns.
 
