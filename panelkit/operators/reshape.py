@@ -21,27 +21,17 @@ def widen(
     each measure in order; spaces are dropped from the value part of the
     name. Every index of the input appears, even one without any listed
     value. When a (index, value) pair repeats, the cells all come from one
-    row: the one with the largest measures (non-NULL first), so the pick is
-    deterministic. The value list is fixed up front, so no extra job runs to
-    discover pivot values, and one partially aggregated shuffle on ``index``
-    does all the work.
+    row: the one with the lowest measures (NULLs last), so the pick is
+    deterministic. Only rows with a listed value enter the pivot; the others
+    just add their index.
     """
-    aggs = []
-    names = []
-    for value in values:
-        is_value = F.col(column) == F.lit(value)
-        order_key = F.struct(*[e for m in measures for e in (F.col(m).isNotNull(), F.col(m))])
-        payload = F.struct(*[F.col(m).alias(m) for m in measures])
-        picked = F.max_by(payload, F.when(is_value, order_key)).alias(f"_pick_{len(aggs)}")
-        aggs.append(picked)
-        names.append(value)
-    grouped = df.groupBy(index).agg(*aggs)
-    out = [F.col(index)]
-    for i, value in enumerate(names):
-        label = value.replace(" ", "")
-        for m in measures:
-            out.append(F.col(f"_pick_{i}")[m].alias(f"{label}_{m}"))
-    return grouped.select(*out)
+    ordered = F.struct(*[e for m in measures for e in (F.col(m).isNull().alias(f"no_{m}"), F.col(m).alias(m))])
+    listed = df.filter(F.col(column).isin(list(values))).groupBy(F.col(index).alias("_index")).agg(
+        *[F.min(F.when(F.col(column) == value, ordered)).alias(f"_pick_{i}") for i, value in enumerate(values)])
+    everyone = df.select(index).distinct()
+    cells = [
+        F.col(f"_pick_{i}")[m].alias(f"{value.replace(' ', '')}_{m}") for i, value in enumerate(values) for m in measures]
+    return everyone.join(listed, F.col(index).eqNullSafe(F.col("_index")), "left").select(index, *cells)
 
 
 def melt_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "measure", value: str = "value") -> DataFrame:

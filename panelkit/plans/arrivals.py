@@ -5,53 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions import clean_label
-from panelkit.functions.calendar import epoch_wall_clock, wall_clock_micros
+from panelkit.functions.calendar import wall_clock_micros
 from panelkit.sources.io import read_table
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming.sources import MAX_FILE_AGE, run
 
-BLOCK_ROWS = 100_000
-LOOKBACK_ROWS = 50
 
+def late_arrivals(arrivals: DataFrame) -> DataFrame:
+    """Rows received before a row of an earlier file, with how far behind they are.
 
-def late_arrivals(readings: DataFrame, lookback: int = LOOKBACK_ROWS, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Rows that arrived out of order, with how far behind the stream they were.
-
-    Arrival order is file order: file path, then row position in the file
-    (from the Parquet scan's metadata). The stream's clock at a row is the
-    median arrival time of the ``lookback`` rows before it, which a stray
-    row from far in the future cannot move; a row is late when it arrived
-    before that clock, and ``behind_seconds`` is the difference.
-
-    Rows are processed in blocks of ``block_rows`` consecutive rows of a
-    file; the last ``lookback`` rows of each block are copied into the next
-    block as context only, so every row sees its full lookback while no
-    task holds more than one block.
+    ``landed_at`` names the file a row came in. The clock of a file is the
+    latest ``received_at`` of all files that landed before it. Only one row per
+    file is put in order; a file with a large share of all rows is reduced
+    before it is shuffled.
     """
-    micros = wall_clock_micros("received_at")
-    rows = readings.select(
-        "Country", "Date", "received_at",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row_index"),
-    ).withColumn("_block", F.floor(F.col("row_index") / F.lit(block_rows))).withColumn("_us", micros)
-    tail = F.pmod(F.col("row_index"), F.lit(block_rows)) >= F.lit(block_rows - lookback)
-    context = rows.filter(tail).withColumn("_block", F.col("_block") + 1).withColumn("_context", F.lit(True))
-    stacked = rows.withColumn("_context", F.lit(False)).unionByName(context)
-    before = Window.partitionBy("file", "_block").orderBy("row_index").rowsBetween(-lookback, -1)
-    clock_us = F.percentile_approx("_us", 0.5, 10 * lookback).over(before)
-    staged = stacked.withColumn("_clock", clock_us).filter(~F.col("_context"))
-    late = staged.filter(F.col("_us") < F.col("_clock"))
-    latest = F.timestamp_add("MICROSECOND", F.col("_clock"), epoch_wall_clock())
-    return late.select(
-        "file", "row_index", clean_label("Country").alias("country"), "Date", "received_at",
-        latest.alias("stream_clock"), ((F.col("_clock") - F.col("_us")) / F.lit(1e6)).alias("behind_seconds"),
-    )
+    files = arrivals.groupBy("landed_at").agg(F.max("received_at").alias("latest"))
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    clocks = files.select("landed_at", F.max("latest").over(earlier).alias("clock"))
+    behind = (wall_clock_micros("clock") - wall_clock_micros("received_at")) / F.lit(1e6)
+    return arrivals.join(clocks, "landed_at").filter(F.col("received_at") < F.col("clock")).select(
+        "landed_at", "received_at", "Country", behind.alias("behind_seconds"))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
     """Readings that arrived out of order and how far behind the stream they were."""
-    return late_arrivals(read_table(spark, root, "country_temperatures"))
+    return late_arrivals(read_table(spark, root, "reading_arrivals"))
+
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH files AS (
+    SELECT landed_at, max(max(received_at)) OVER (ORDER BY landed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM reading_arrivals GROUP BY landed_at
+)
+SELECT a.landed_at, a.received_at, a.Country, (epoch_us(clock) - epoch_us(received_at)) / 1e6 AS behind_seconds
+FROM reading_arrivals a JOIN files f ON f.landed_at = a.landed_at WHERE received_at < clock
+"""
 
 
 def land_new_files(spark: SparkSession, incoming: str, landed: str, max_files_per_trigger: int | None = None) -> None:

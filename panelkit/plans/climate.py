@@ -212,7 +212,7 @@ WITH base AS (
            CAST(Annual_CO2_emissions AS FLOAT) AS T, CAST(Per_capita_CO2_emissions AS FLOAT) AS P
     FROM emissions WHERE {sqlf.COUNTRY_ROWS} AND Year >= 1900
 ), pick AS (
-    SELECT *, row_number() OVER (PARTITION BY Year, Country ORDER BY T DESC NULLS LAST, P DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY Year, Country ORDER BY T NULLS LAST, P NULLS LAST) AS rn
     FROM base WHERE Country IN ('France', 'Germany', 'United Kingdom')
 ), years AS (SELECT DISTINCT Year FROM base)
 SELECT y.Year,
@@ -237,7 +237,7 @@ def leap_year_corrected(
     Every row of the listed countries is kept. A leap year takes the
     country's latest non-NULL value within ``back`` earlier years, else the
     earliest within ``ahead`` later years, else NULL; never its own value.
-    Donors come from one row per (country, year), the largest value standing
+    Donors come from one row per (country, year), the lowest value standing
     for a repeated year, so the result does not depend on row order.
     """
     rows = country_emissions_df.filter(F.col("Country").isin(list(countries))).select(
@@ -246,7 +246,7 @@ def leap_year_corrected(
     panel = (
         rows.filter(F.col("Year").isNotNull())
         .groupBy("Country", "Year")
-        .agg(F.max("TotalEmissions").alias("_v"))
+        .agg(F.min("TotalEmissions").alias("_v"))
     )
     donors = impute_flagged(panel, "_v", is_leap_year("Year"), "Country", "Year", back, ahead, out="_fixed")
     joined = rows.join(donors.select("Country", "Year", "_fixed"), ["Country", "Year"], "left")
@@ -264,7 +264,7 @@ WITH rows AS (
     SELECT Year, Entity AS Country, CAST(Annual_CO2_emissions AS FLOAT) AS v
     FROM emissions WHERE Entity IN ('Australia', 'New Zealand')
 ), panel AS (
-    SELECT Country, Year, max(v) AS v FROM rows WHERE Year IS NOT NULL GROUP BY 1, 2
+    SELECT Country, Year, min(v) AS v FROM rows WHERE Year IS NOT NULL GROUP BY 1, 2
 ), leap AS (
     SELECT Country, Year,
            (Year % 4 = 0 AND (Year % 100 <> 0 OR Year % 400 = 0)) AS is_leap
@@ -285,16 +285,17 @@ FROM rows r LEFT JOIN donors d ON d.Country = r.Country AND d.Year = r.Year
 """
 
 
-def join_country_loosely(country_emissions_df: DataFrame, country_temperatures_df: DataFrame) -> DataFrame:
-    """Country rows matched to annual temperatures on Year and a loose name key.
+def join_country_loosely(country_emissions_df: DataFrame, readings: DataFrame) -> DataFrame:
+    """Country rows matched to the annual mean of raw readings on Year and a loose name key.
 
     Like :func:`join_country`, but names are compared trimmed, lower-cased and
     with white space collapsed, so spellings that title-casing cannot restore
-    ('Kelamo-Vaal' against 'Kelamo-vaal') still meet. Country keeps the
-    emissions spelling.
+    ('Kelamo-Vaal' against 'Kelamo-vaal') still meet. All spellings of
+    a name share one mean. Country keeps the emissions spelling.
     """
     left = country_emissions_df.withColumn("_key", loose_key("Country"))
-    right = country_temperatures_df.select("Year", loose_key("Country").alias("_key"), "AverageTemperature")
+    right = readings.groupBy(F.year(parse_month("Date")).alias("Year"), loose_key("Country").alias("_key")).agg(
+        narrow(F.avg(parse_reading("AverageTemperature"))).alias("AverageTemperature"))
     joined = left.join(right, ["Year", "_key"])
     return joined.select("Year", "Country", "TotalEmissions", "PerCapitaEmissions", "ShareOfGlobalEmissions",
                          "AverageTemperature")
@@ -302,12 +303,16 @@ def join_country_loosely(country_emissions_df: DataFrame, country_temperatures_d
 
 def country_climate_repaired(spark: SparkSession, root: str) -> DataFrame:
     """Country emissions beside annual temperatures with loosely matched names."""
-    return join_country_loosely(country_emissions(spark, root), annual_country_temperatures(spark, root))
+    return join_country_loosely(country_emissions(spark, root), read_table(spark, root, "country_temperatures"))
 
 
 COUNTRY_CLIMATE_REPAIRED_SQL = f"""
-WITH e AS ({COUNTRY_EMISSIONS_SQL}), t AS ({ANNUAL_COUNTRY_TEMPERATURES_SQL})
+WITH e AS ({COUNTRY_EMISSIONS_SQL}), {sqlf.READINGS_CTE},
+t AS (
+    SELECT year(month_date) AS Year, lower(trim(regexp_replace(Country, '\\s+', ' ', 'g'))) AS name,
+           CAST(avg(reading) AS FLOAT) AS AverageTemperature
+    FROM readings GROUP BY 1, 2
+)
 SELECT e.Year, e.Country, e.TotalEmissions, e.PerCapitaEmissions, e.ShareOfGlobalEmissions, t.AverageTemperature
-FROM e JOIN t ON e.Year = t.Year
- AND lower(regexp_replace(trim(e.Country), '\\s+', ' ', 'g')) = lower(regexp_replace(trim(t.Country), '\\s+', ' ', 'g'))
+FROM e JOIN t ON e.Year = t.Year AND lower(trim(regexp_replace(e.Country, '\\s+', ' ', 'g'))) = t.name
 """

@@ -120,12 +120,7 @@ def clean_readings_table(readings: DataFrame) -> DataFrame:
     )
 
 
-def clean_country_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Typed monthly rows (year, month, cleaned country, temperature, uncertainty)."""
-    return clean_readings_table(read_table(spark, root, "country_temperatures"))
-
-
-CLEAN_COUNTRY_READINGS_SQL = f"""
+CLEAN_READINGS_SQL = f"""
 WITH {sqlf.READINGS_CTE}
 SELECT year(month_date) AS year, month(month_date) AS month, clean_country AS country,
        reading AS temperature, unc AS uncertainty, received_at
@@ -441,7 +436,7 @@ COUNTRY_NAME_CROSSWALK_SQL = f"""
 WITH t AS (SELECT {sqlf.CLEAN_COUNTRY} AS temperature_name, count(*) AS readings FROM country_temperatures GROUP BY 1),
 e AS (SELECT Entity AS entity, count(*) AS emission_rows FROM emissions WHERE {sqlf.COUNTRY_ROWS} GROUP BY 1)
 SELECT t.temperature_name, e.entity, t.readings, e.emission_rows
-FROM t JOIN e ON lower(regexp_replace(trim(t.temperature_name), '\\s+', ' ', 'g'))
-               = lower(regexp_replace(trim(e.entity), '\\s+', ' ', 'g'))
+FROM t JOIN e ON lower(trim(regexp_replace(t.temperature_name, '\\s+', ' ', 'g')))
+               = lower(trim(regexp_replace(e.entity, '\\s+', ' ', 'g')))
 WHERE t.temperature_name <> e.entity
 """

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 from panelkit.operators.revisions import latest_revisions, merge_winners, one_per_key, version_history
+from panelkit.session import fresh_work_dir
 from panelkit.sources import versioned
 from panelkit.sources.io import read_table
 
@@ -41,7 +42,7 @@ def distinct_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
-    return latest_revisions(distinct_revisions(revisions), KEYS, VALUES, "revision_id", "published_at", "op")
+    return latest_revisions(revisions, KEYS, VALUES, "revision_id", "published_at", "op")
 
 
 def merged_panel(emissions: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -50,17 +51,20 @@ def merged_panel(emissions: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def apply_emission_revisions(spark: SparkSession, root: str) -> DataFrame:
-    """Emissions panel with providers' upserts and deletes merged in, latest winning."""
-    return merged_panel(read_table(spark, root, "emissions"), read_table(spark, root, "emission_revisions"))
+    """Emissions panel with providers' upserts and deletes merged in, latest winning; written as a table and read back."""
+    table = fresh_work_dir(spark, "revised-panel")
+    apply_revisions_to_table(spark, read_table(spark, root, "emissions"), read_table(spark, root, "emission_revisions"), table)
+    return read_merged_table(spark, table)
 
 
 def apply_revisions_to_table(spark: SparkSession, emissions: DataFrame, revisions: DataFrame, table_root: str) -> int:
-    """Merge a delivery of corrections into a versioned panel table; returns the new version.
+    """Merge a delivery of corrections into a versioned panel table; returns the current version.
 
     The winning correction per key is kept under ``<table_root>/winners``
     (itself versioned): the winner over all deliveries is the winner among
     the stored winners and the new delivery, so deliveries can come in any
-    order or batching, and a delivery applied twice changes nothing. The
+    order or batching. A delivery that changes no winner, such as one applied
+    twice, writes nothing. Otherwise the
     merged panel is then committed as the next version under
     ``<table_root>/panel``; readers always see the latest committed one.
     """
@@ -71,6 +75,9 @@ def apply_revisions_to_table(spark: SparkSession, emissions: DataFrame, revision
     if current is not None:
         stored = versioned.read_current(spark, winners_root, WINNERS_SCHEMA)
         fresh = latest_revisions(stored.unionByName(fresh), KEYS, VALUES, "revision_id", "published_at", "op")
+        settled = versioned.current_version(spark, panel_root) == current
+        if settled and fresh.join(stored, [*KEYS, "revision_id"], "left_anti").isEmpty():
+            return current
     version = (current or 0) + 1
     versioned.write_version(fresh.select(*WINNERS_SCHEMA.fieldNames()), winners_root, version)
     winners = versioned.read_current(spark, winners_root, WINNERS_SCHEMA)

@@ -1,4 +1,4 @@
-"""Declared schemas of the four landed climate inputs.
+"""Declared schemas of the landed climate inputs.
 
 Reading with a declared schema skips inference passes and makes a file with a
 drifted type fail loudly instead of silently changing the result.
@@ -109,7 +109,19 @@ EMISSION_REVISIONS = StructType(
     ]
 )
 
+# Readings with the time at which their file landed.
+READING_ARRIVALS = StructType(
+    [
+        StructField("landed_at", TimestampNTZType()),
+        StructField("received_at", TimestampNTZType()),
+        StructField("Country", StringType()),
+        StructField("Date", StringType()),
+        StructField("AverageTemperature", StringType()),
+    ]
+)
+
 SCHEMAS = {
+    "reading_arrivals": READING_ARRIVALS,
     "emissions": EMISSIONS,
     "country_temperatures": COUNTRY_TEMPERATURES,
     "global_temperatures": GLOBAL_TEMPERATURES,

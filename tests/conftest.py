@@ -16,7 +16,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("emissions", "country_temperatures", "global_temperatures", "emission_revisions")
+TABLES = ("emissions", "country_temperatures", "global_temperatures", "emission_revisions", "reading_arrivals")
 
 
 def data_dir(name: str) -> str:

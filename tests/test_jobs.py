@@ -132,10 +132,9 @@ def test_revision_deliveries_in_any_order_or_batching_give_the_same_panel(spark)
     e, r = read_table(spark, root, "emissions"), read_table(spark, root, "emission_revisions")
     expected = revisions.apply_emission_revisions(spark, root)
     late = F.month("published_at") >= 4
-    for deliveries in ([r], [r.filter(late), r.filter(~late)], [r.filter(~late), r.filter(late), r]):
+    for deliveries, versions in (([r, r], [1, 1]), ([r.filter(late), r.filter(~late)], [1, 2]), ([r.filter(~late), r.filter(late), r], [1, 2, 2])):
         table = _scratch() + "/panel"
-        for i, delivery in enumerate(deliveries, start=1):
-            assert revisions.apply_revisions_to_table(spark, e, delivery, table) == i
+        assert [revisions.apply_revisions_to_table(spark, e, delivery, table) for delivery in deliveries] == versions
         got = revisions.read_merged_table(spark, table)
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 

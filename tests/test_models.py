@@ -15,26 +15,13 @@ from panelkit.sources.io import read_table
 from tests.conftest import data_dir
 
 
-def test_late_arrivals_match_a_brute_force_median_clock(spark):
-    # Made-up arrival times: mostly rising, with late rows and one row from far in the future.
-    base = datetime.datetime(2013, 10, 1)
-    minutes = [0, 5, 10, 2000, 15, 20, 3, 25, 30, 35, 1, 40, 45, 50, 55, 12, 60, 65, 70, 75, 4, 80]
-    rows = [("01-01-1900", "1", "0.1", "France", base + datetime.timedelta(minutes=m)) for m in minutes]
-    path = tempfile.mkdtemp(prefix="panelkit-late-test-") + "/country_temperatures.parquet"
-    spark.createDataFrame(rows, "Date string, AverageTemperature string, AverageTemperatureUncertainty string, "
-                          "Country string, received_at timestamp_ntz").coalesce(1).write.parquet(path)
-    readings = spark.read.parquet(path)
-    got = {r.row_index: r.behind_seconds for r in arrivals.late_arrivals(readings, lookback=3, block_rows=5).collect()}
-    expected = {}
-    for i, m in enumerate(minutes):
-        before = sorted(minutes[max(0, i - 3):i])
-        if before:
-            clock = before[math.ceil(0.5 * len(before)) - 1]
-            if m < clock:
-                expected[i] = (clock - m) * 60.0
-    assert got.keys() == expected.keys()
-    for k in got:
-        assert math.isclose(got[k], expected[k])
+def test_late_arrivals_are_behind_any_earlier_file(spark):
+    # Made-up minutes of landing and receipt. The clocks before the second, third and fourth file are 9, 9 and 30.
+    rows = [(10, 2), (10, 9), (20, 9), (20, 8), (20, 8), (30, 30), (30, 1), (40, 30), (40, 29)]
+    at = lambda minute: datetime.datetime(2013, 10, 1) + datetime.timedelta(minutes=minute)
+    arrivals_df = spark.createDataFrame([(at(a), at(b), " france") for a, b in rows], "landed_at timestamp_ntz, received_at timestamp_ntz, Country string")
+    got = arrivals.late_arrivals(arrivals_df.repartition(4)).collect()
+    assert sorted((r.landed_at, r.behind_seconds) for r in got) == [(at(20), 60.0), (at(20), 60.0), (at(30), 480.0), (at(40), 60.0)]
 
 
 def test_changepoints_find_a_made_up_step(spark):
