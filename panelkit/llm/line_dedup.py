@@ -47,7 +47,8 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         repeated = F.broadcast(repeated)
     found = saved(pairs.join(repeated, "rolled"), "line-pair-places")
     same = ["rolled", "first", "second"]  # the lines themselves, byte for byte
-    origin = found.groupBy(*same).agg(F.min(F.struct("document", "at")).alias("origin"))
+    # Written first, so that the join reads both sides afresh and Spark can split a passage that very many documents hold.
+    origin = saved(found.groupBy(*same).agg(F.min(F.struct("document", "at")).alias("origin")), "first-line-pairs")
     words = lambda line: F.size(F.split(F.trim(line), r"\s+"))
     later = found.join(origin, same).where(F.struct("document", "at") != F.col("origin")).select(
         "document", "at", words(F.col("first")).alias("words"), words(F.col("second")).alias("last_words")).distinct()
