@@ -46,29 +46,22 @@ def merge_winners(
     keys: Sequence[str],
     values: Sequence[str],
     op_col: str = "op",
-    keep_deleted: bool = False,
 ) -> DataFrame:
     """Apply winning corrections to a keyed base table.
 
     A winning delete removes the key; a winning upsert replaces all values
     (NULLs included) or adds a new key; unrevised keys keep their values.
-    Adds ``source``: 'revision' or 'base'. Keys are matched exactly. With
-    ``keep_deleted`` the deleted keys stay as rows flagged ``deleted`` (for
-    change logs that must record a removal).
+    Adds ``source``: 'revision' or 'base'. Keys are matched exactly.
     """
     b = base.select(*keys, *[F.col(v).alias(f"_b_{v}") for v in values], F.lit(True).alias("_in_base"))
     w = winners.select(*keys, F.col(op_col).alias("_op"), *[F.col(v).alias(f"_r_{v}") for v in values])
     joined = b.join(w, list(keys), "full_outer")
-    deleted = F.coalesce(F.col("_op") == DELETE, F.lit(False))
-    if not keep_deleted:
-        joined = joined.filter(~deleted)
+    joined = joined.filter(~F.coalesce(F.col("_op") == DELETE, F.lit(False)))
     revised = F.col("_op") == UPSERT
     out = [F.col(k) for k in keys]
     for v in values:
         out.append(F.when(revised, F.col(f"_r_{v}")).otherwise(F.col(f"_b_{v}")).alias(v))
     out.append(F.when(revised, F.lit("revision")).otherwise(F.lit("base")).alias("source"))
-    if keep_deleted:
-        out.append(deleted.alias("deleted"))
     return joined.select(*out)
 
 

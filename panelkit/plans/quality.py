@@ -245,14 +245,14 @@ FROM country_temperatures GROUP BY ALL
 def reading_conflicts(readings: DataFrame) -> DataFrame:
     """Country-months reported with two or more different temperatures.
 
-    Rows are first counted per (country, month, value); the second
-    aggregation counts values and sums rows per country-month. Both steps
-    combine partially before their shuffles, and no distinct-count expansion
-    of the rows is needed.
+    Rows are dealt out by country and month once. Both aggregates then find
+    theirs in place: the first counts each value, the second counts the values
+    and sums the rows.
     """
-    typed = typed_readings(readings)
+    typed = typed_readings(readings).select(
+        F.col("clean_country").alias("country"), "year", "month", "valid_temperature").repartition("country", "year", "month")
     per_value = typed.groupBy(
-        F.col("clean_country").alias("country"), "year", "month", F.col("valid_temperature").alias("temperature")
+        "country", "year", "month", F.col("valid_temperature").alias("temperature")
     ).agg(F.count("valid_temperature").alias("_n")).filter(F.col("_n") > 0)
     grouped = per_value.groupBy("country", "year", "month").agg(
         F.count(F.lit(1)).alias("values"),

@@ -36,7 +36,7 @@ def global_monthly(global_series: DataFrame) -> DataFrame:
     """Global land mean per calendar month (year, month) of the dated rows.
 
     At most one row per calendar month, so the result is bounded by the
-    calendar and is safe to broadcast to any join.
+    calendar.
     """
     dated = global_series.filter(F.col("Date").isNotNull())
     return dated.groupBy(F.year("Date").alias("year"), F.month("Date").alias("month")).agg(
@@ -211,15 +211,14 @@ FROM annual
 def country_vs_global(readings: DataFrame, global_series: DataFrame) -> DataFrame:
     """Country monthly means beside the global land mean of the same month.
 
-    The global side has one row per calendar month, a bound set by the
-    calendar, so it is broadcast and the country side is never shuffled for
-    the join.
+    The global side has one row per calendar month, so Spark can send it to
+    every task instead of shuffling the country side.
     """
     typed = typed_readings(readings)
     monthly = typed.groupBy(F.col("clean_country").alias("country"), "year", "month").agg(
         F.avg("valid_temperature").alias("country_mean")
     ).filter(F.col("country_mean").isNotNull())
-    joined = monthly.join(F.broadcast(global_monthly(global_series)), ["year", "month"])
+    joined = monthly.join(global_monthly(global_series), ["year", "month"])
     return joined.select(
         "country", "year", "month", "country_mean", "global_mean",
         (F.col("country_mean") - F.col("global_mean")).alias("difference"),
@@ -389,7 +388,7 @@ def mean_gap(readings: DataFrame, global_series: DataFrame) -> DataFrame:
         F.avg("mean").alias("countries_mean"), F.count(F.lit(1)).alias("countries")
     )
     glob = global_annual_land(global_series).filter(F.col("global_mean").isNotNull())
-    joined = per_year.join(F.broadcast(glob), "year")
+    joined = per_year.join(glob, "year")
     return joined.select(
         "year", "countries_mean", "countries", "global_mean",
         (F.col("countries_mean") - F.col("global_mean")).alias("gap"),

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions import clean_label, parse_month, parse_reading
-from panelkit.operators.panel import narrow
-from panelkit.operators.revisions import latest_revisions
 from panelkit.plans import climate
 from panelkit.plans.republish import CORRECTED_CTE, corrected_rows, over_corrected
-from panelkit.plans.revisions import KEYS, VALUES, WINNERS_SCHEMA
+from panelkit.plans.revisions import WINNERS_SCHEMA, winning_revisions
 from panelkit.session import fresh_work_dir
 from panelkit.sources.io import read_table, write_dataset
-from panelkit.streaming.sources import run, table_stream
-
-SUMS = "at_year int, country string, total double, readings long"
+from panelkit.streaming.pipelines import SUMS, added_up, means_of, reading_sums
+from panelkit.streaming.sources import folded_state, run, table_stream
 
 
 def country_climate_stream(spark: SparkSession, source_root: str, emissions: DataFrame, table_root: str, checkpoint: str,
@@ -30,33 +26,15 @@ def country_climate_stream(spark: SparkSession, source_root: str, emissions: Dat
     other, so a repeated batch starts from the same state, and nothing piles up.
     Neither order nor lateness matters. ``emissions`` is the panel at the start.
     """
-    month = parse_month("Date")
-    readings = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger).select(
-        F.lit("reading").alias("kind"), F.year(month).alias("at_year"), clean_label("Country").alias("country"),
-        parse_reading("AverageTemperature").cast("double").alias("reading"))
+    readings = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
+    readings = reading_sums(readings).withColumn("kind", F.lit("reading"))
     revisions = table_stream(spark, source_root, "emission_revisions", max_files_per_trigger).withColumn("kind", F.lit("revision"))
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        before, now = (f"{table_root.rstrip('/')}/state-{(batch_id + i) % 2}" for i in (1, 2))
-
-        def stored(name: str, schema) -> DataFrame:
-            return session.read.schema(schema).parquet(f"{before}/{name}") if batch_id else session.createDataFrame([], schema)
-
-        sums = batch.filter("kind = 'reading'").groupBy("at_year", "country").agg(
-            F.sum("reading").alias("total"), F.count("reading").alias("readings"))
-        sums = stored("sums", SUMS).unionByName(sums).groupBy("at_year", "country").agg(
-            F.sum("total").alias("total"), F.sum("readings").alias("readings"))
-        winners = stored("winners", WINNERS_SCHEMA).unionByName(
-            batch.filter("kind = 'revision'").select(*WINNERS_SCHEMA.fieldNames()))
-        winners = latest_revisions(winners, KEYS, VALUES, "revision_id", "published_at", "op")
-        write_dataset(sums, f"{now}/sums")
-        write_dataset(winners.select(*WINNERS_SCHEMA.fieldNames()), f"{now}/winners")
-
-        sums, winners = session.read.schema(SUMS).parquet(f"{now}/sums"), session.read.schema(WINNERS_SCHEMA).parquet(f"{now}/winners")
-        means = sums.select(
-            F.col("at_year").alias("Year"), F.col("country").alias("Country"),
-            F.when(F.col("readings") > 0, F.col("total") / F.col("readings")).cast("float").alias("AverageTemperature"))
+        sums = folded_state(table_root, batch_id, "sums", SUMS, batch.filter("kind = 'reading'"), added_up)
+        corrections = batch.filter("kind = 'revision'")
+        winners = folded_state(table_root, batch_id, "winners", WINNERS_SCHEMA, corrections, winning_revisions)
+        means = means_of(sums)
         panel = climate.select_country_emissions(corrected_rows(emissions, winners))
         write_dataset(climate.join_country(panel, means), f"{table_root.rstrip('/')}/published")
 

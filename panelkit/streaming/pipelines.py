@@ -4,7 +4,7 @@ Each pipeline reads a landed table as a stream of new files, keeps its
 progress in a checkpoint (so a restart neither loses nor repeats input) and
 writes only the rows of each micro-batch, to a folder named after the batch,
 so a replayed batch replaces its own earlier attempt. Tables updated by key
-are read back by taking each key's row from the latest batch that wrote it. Each ``*_stream`` function runs the
+fold each batch into a small state and are published anew. Each ``*_stream`` function runs the
 pipeline; the ``(spark, root)`` functions run it once to completion in a
 fresh folder and return the final table.
 """
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
     FloatType,
     IntegerType,
     LongType,
@@ -27,20 +25,21 @@ from pyspark.sql.types import (
 
 from panelkit.functions import clean_label, parse_month, parse_reading
 from panelkit.functions.calendar import instant_wall_clock, wall_clock_instant, wall_clock_micros
-from panelkit.operators.revisions import latest_revisions, merge_winners
+from panelkit.operators.revisions import merge_winners
 from panelkit.plans import sql_fragments as sqlf
 from panelkit.plans.climate import ANNUAL_COUNTRY_TEMPERATURES_SQL
 from panelkit.plans.quality import DEDUPE_COUNTRY_READINGS_SQL, RAW_READING_COLUMNS, classify_readings, split_classified
 from panelkit.plans.revisions import KEYS as REVISION_KEYS
 from panelkit.plans.revisions import VALUES as REVISION_VALUES
-from panelkit.plans.revisions import APPLY_EMISSION_REVISIONS_SQL, WINNERS_SCHEMA, base_panel, merged_schema
+from panelkit.plans.revisions import APPLY_EMISSION_REVISIONS_SQL, WINNERS_SCHEMA, base_panel, winning_revisions
 from panelkit.session import fresh_work_dir
-from panelkit.sources.io import read_table
+from panelkit.sources.io import read_table, write_dataset
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming.sources import (
     BATCH,
     append_changes,
     batch_partitioned_sink,
+    folded_state,
     latest_by_key,
     read_changes,
     run,
@@ -49,9 +48,6 @@ from panelkit.streaming.sources import (
 
 SESSION_GAP_SECONDS = 30 * 60
 
-PANEL_LOG_SCHEMA = StructType(
-    merged_schema().fields + [StructField("deleted", BooleanType())]
-)
 CLEAN_SCHEMA = StructType(
     [
         StructField("year", IntegerType()),
@@ -62,9 +58,8 @@ CLEAN_SCHEMA = StructType(
         StructField("received_at", TimestampNTZType()),
     ]
 )
-ANNUAL_SCHEMA = StructType(
-    [StructField("Year", IntegerType()), StructField("Country", StringType()), StructField("AverageTemperature", FloatType())]
-)
+#: Sum and number of the valid readings per year and country.
+SUMS = "at_year int, country string, total double, readings long"
 HOURLY_SCHEMA = StructType(
     [
         StructField("window_start", TimestampNTZType()),
@@ -130,37 +125,50 @@ def stream_clean_readings(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------- stateful aggregates
 
+def reading_sums(readings: DataFrame) -> DataFrame:
+    """One row per raw reading in the columns of SUMS; a reading that is no number counts as none."""
+    reading = parse_reading("AverageTemperature").cast("double")
+    return readings.select(
+        F.year(parse_month("Date")).alias("at_year"), clean_label("Country").alias("country"),
+        reading.alias("total"), reading.isNotNull().cast("long").alias("readings"))
+
+
+def added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("at_year", "country").agg(F.sum("total").alias("total"), F.sum("readings").alias("readings"))
+
+
+def means_of(sums: DataFrame) -> DataFrame:
+    """Year, Country and AverageTemperature (NULL without a valid reading)."""
+    mean = F.when(F.col("readings") > 0, F.col("total") / F.col("readings")).cast("float")
+    return sums.select(F.col("at_year").alias("Year"), F.col("country").alias("Country"), mean.alias("AverageTemperature"))
+
+
 def annual_temperatures_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
                                available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep per-(year, country) mean temperatures current as readings arrive.
+    """Keep ``<table_root>/published`` current: one row per year and country with its mean temperature.
 
-    The running aggregate lives in the stream's state store; each batch
-    emits the keys it changed with their current mean, appended to the
-    change log. Keys are bounded by countries times years, so the state
-    stays small.
+    Each batch folds its readings into sums per year and country, which are
+    bounded by countries times years, and publishes the means.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
-    month_date = parse_month("Date")
-    typed = stream.select(
-        F.year(month_date).alias("Year"),
-        clean_label("Country").alias("Country"),
-        parse_reading("AverageTemperature").alias("_t"),
-    )
-    agg = typed.groupBy("Year", "Country").agg(F.avg("_t").cast("float").alias("AverageTemperature"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(append_changes(table_root))
-    return run(writer, f"{checkpoint}/annual", available_now)
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        sums = folded_state(table_root, batch_id, "sums", SUMS, added_up(reading_sums(batch)), added_up)
+        write_dataset(means_of(sums), f"{table_root.rstrip('/')}/published")
 
-def annual_temperatures_table(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current per-(year, country) means kept by :func:`annual_temperatures_stream`."""
-    return latest_by_key(read_changes(spark, table_root, ANNUAL_SCHEMA), ["Year", "Country"], ["AverageTemperature"])
+    return run(stream.writeStream.foreachBatch(publish), f"{checkpoint}/annual", available_now)
+
+
+def published_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The table that a stream keeps current."""
+    return spark.read.parquet(f"{table_root.rstrip('/')}/published")
 
 
 def stream_annual_country_temperatures(spark: SparkSession, root: str) -> DataFrame:
     """Per-country annual means maintained by a stream; returns the final table."""
     out, ckpt = _paths(spark, "stream-annual")
     annual_temperatures_stream(spark, root, out, ckpt)
-    return annual_temperatures_table(spark, out)
+    return published_table(spark, out)
 
 
 def dedupe_stream(spark: SparkSession, source_root: str, table_root: str, checkpoint: str,
@@ -259,7 +267,8 @@ def watermarked_arrivals_stream(spark: SparkSession, source_root: str, table_roo
 
     Unlike :func:`hourly_arrivals_stream`, this trades completeness for
     small state: a row older than the watermark (latest arrival seen minus
-    ``delay``) is ignored, and windows behind the watermark are closed.
+    ``delay``) is ignored, and windows behind the watermark are closed. Spark
+    drops a batch's rows by the watermark that the batch before it ran with.
     """
     stream = table_stream(spark, source_root, "country_temperatures", max_files_per_trigger)
     agg = _arrivals(stream).withWatermark("_arrived", delay).groupBy(F.window("_arrived", "1 hour"), "country").agg(
@@ -270,13 +279,6 @@ def watermarked_arrivals_stream(spark: SparkSession, source_root: str, table_roo
     return run(writer, f"{checkpoint}/watermarked", available_now)
 
 
-def stream_arrivals_with_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly arrivals per country with late rows beyond a two-hour watermark dropped."""
-    out, ckpt = _paths(spark, "stream-watermark")
-    watermarked_arrivals_stream(spark, root, out, ckpt)
-    return window_parts_table(spark, out)
-
-
 # ----------------------------------------------------------- sessions
 
 def merge_sessions(intervals: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -394,57 +396,28 @@ def stream_latest_reading_per_country(spark: SparkSession, root: str) -> DataFra
 
 # ---------------------------------------------------------- corrections
 
-def _winners(rows: DataFrame) -> DataFrame:
-    return latest_revisions(rows, REVISION_KEYS, REVISION_VALUES, "revision_id", "published_at", "op")
-
-
 def revisions_stream(spark: SparkSession, source_root: str, emissions: DataFrame, table_root: str, checkpoint: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Merge corrections into the emissions panel as they are published.
-
-    Each batch appends its own winning correction per key to a change log
-    under ``<table_root>/winners``; the winner over all batches (latest
-    publication, then largest id) is the winner of those, so a correction
-    read after a later one of the same key cannot win and a re-delivered
-    copy changes nothing. For the keys the batch touches, the merged rows
-    (deletions as flagged rows) are appended to ``<table_root>/panel``, so a
-    batch writes only its keys, never the whole panel; see
-    :func:`revised_panel_table` for the current panel.
+    """Keep ``<table_root>/published``, the emissions panel with all corrections so far merged in.
+
+    The winning correction per key (latest publication, then largest id) is
+    the winner among the stored winners and the batch's corrections, so neither
+    the order of files nor a copy delivered again matters.
     """
     stream = table_stream(spark, source_root, "emission_revisions", max_files_per_trigger)
-    base = base_panel(emissions)
-    winners_root = f"{table_root.rstrip('/')}/winners"
-    panel_root = f"{table_root.rstrip('/')}/panel"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        append_changes(winners_root, _winners)(batch, batch_id)
-        logged = read_changes(batch.sparkSession, winners_root, WINNERS_SCHEMA).filter(F.col(BATCH) <= batch_id)
-        touched = logged.filter(F.col(BATCH) == batch_id).select(*REVISION_KEYS).distinct()
-        winners = _winners(logged.drop(BATCH).join(touched, REVISION_KEYS, "left_semi"))
-        rows = merge_winners(
-            base.join(touched, REVISION_KEYS, "left_semi"), winners, REVISION_KEYS, REVISION_VALUES, keep_deleted=True
-        )
-        append_changes(panel_root)(rows.select(*PANEL_LOG_SCHEMA.fieldNames()), batch_id)
-
-    writer = stream.writeStream.foreachBatch(apply)
-    return run(writer, f"{checkpoint}/revisions", available_now)
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        winners = folded_state(table_root, batch_id, "winners", WINNERS_SCHEMA, batch, winning_revisions)
+        write_dataset(merge_winners(base_panel(emissions), winners, REVISION_KEYS, REVISION_VALUES), f"{table_root.rstrip('/')}/published")
 
-def revised_panel_table(spark: SparkSession, emissions: DataFrame, table_root: str) -> DataFrame:
-    """The current merged panel: base rows never revised, plus each revised key's latest row."""
-    log = read_changes(spark, f"{table_root.rstrip('/')}/panel", PANEL_LOG_SCHEMA)
-    latest = latest_by_key(log, REVISION_KEYS, REVISION_VALUES + ["source", "deleted"])
-    revised = latest.filter(~F.col("deleted")).drop("deleted")
-    untouched = base_panel(emissions).join(latest.select(*REVISION_KEYS), REVISION_KEYS, "left_anti")
-    return untouched.withColumn("source", F.lit("base")).unionByName(revised)
+    return run(stream.writeStream.foreachBatch(publish), f"{checkpoint}/revisions", available_now)
 
 
 def stream_apply_revisions(spark: SparkSession, root: str) -> DataFrame:
     """The emissions panel with corrections merged by a stream; returns the final panel."""
     out, ckpt = _paths(spark, "stream-revisions")
-    emissions = read_table(spark, root, "emissions")
-    revisions_stream(spark, root, emissions, out, ckpt)
-    return revised_panel_table(spark, emissions, out)
+    revisions_stream(spark, root, read_table(spark, root, "emissions"), out, ckpt)
+    return published_table(spark, out)
 
 
 # Reference SQL for the final tables, once every row has been read.

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from panelkit.sources import versioned
-from panelkit.sources.io import dataset_path
+from panelkit.sources.io import dataset_path, write_dataset
 from panelkit.sources.schemas import SCHEMAS
 
 
@@ -106,8 +105,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
-def read_latest(spark: SparkSession, table_root: str, schema: StructType) -> DataFrame:
-    return versioned.read_current(spark, table_root, schema)
+def folded_state(table_root: str, batch_id: int, name: str, schema: StructType | str, rows: DataFrame,
+                 fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Fold a batch's rows into a small stored table and return its new content.
+
+    ``fold`` reduces stored and new rows, which share ``schema``, to the new
+    table. A batch reads what the batch before it left in one folder and writes
+    to the other, so a repeated batch starts from the same state and nothing
+    piles up.
+    """
+    spark = rows.sparkSession
+    before, now = (f"{table_root.rstrip('/')}/state-{(batch_id + i) % 2}/{name}" for i in (1, 2))
+    stored = spark.read.schema(schema).parquet(before) if batch_id else spark.createDataFrame([], schema)
+    write_dataset(fold(stored.unionByName(rows.select(*stored.columns))).select(*stored.columns), now)
+    return spark.read.schema(schema).parquet(now)
 
 
 def batch_partitioned_sink(

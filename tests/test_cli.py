@@ -24,6 +24,6 @@ def test_stream_command_runs_until_caught_up(spark):
     report = cli.run(spark, ["stream", "annual", "--source", data_dir("sf0.001"), "--out", f"{out}/annual",
                              "--checkpoint", f"{out}/ckpt"])
     assert report["status"] == "caught up"
-    from panelkit.streaming.pipelines import annual_temperatures_table
+    from panelkit.streaming.pipelines import published_table
 
-    assert annual_temperatures_table(spark, f"{out}/annual").count() > 0
+    assert published_table(spark, f"{out}/annual").count() > 0

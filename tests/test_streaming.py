@@ -52,7 +52,7 @@ def file_quarter():
 
 
 READING_CASES = [
-    ("annual", p.annual_temperatures_stream, p.annual_temperatures_table,
+    ("annual", p.annual_temperatures_stream, p.published_table,
      p.STREAM_ANNUAL_COUNTRY_TEMPERATURES_SQL, True),
     ("dedupe", p.dedupe_stream, p.deduped_table,
      p.STREAM_DEDUPE_READINGS_SQL, True),
@@ -87,7 +87,7 @@ def test_revision_stream_later_published_wins_whatever_the_reading_order(spark):
 
     got = _run_in_waves(
         spark, "emission_revisions", lambda: F.month("published_at"), True, start,
-        lambda o: p.revised_panel_table(spark, emissions, o), root=root,
+        lambda o: p.published_table(spark, o), root=root,
     )
     assert_same_rows(got.toPandas(), duckdb_frame(root, revision_plans.APPLY_EMISSION_REVISIONS_SQL))
 
@@ -97,14 +97,42 @@ def test_replayed_batch_replaces_its_own_rows(spark):
 
     table = tempfile.mkdtemp(prefix="panelkit-changes-test-") + "/t"
     apply = append_changes(table)
-    # Made-up annual means.
-    first = spark.createDataFrame([(2000, "A", 1.0), (None, "B", 2.0)], p.ANNUAL_SCHEMA)
-    second = spark.createDataFrame([(2000, "A", 3.0), (None, "B", 4.0), (2001, "C", 5.0)], p.ANNUAL_SCHEMA)
+    schema = "at int, country string, readings long"
+    first = spark.createDataFrame([(2000, "A", 1), (None, "B", 2)], schema)
+    second = spark.createDataFrame([(2000, "A", 3), (None, "B", 4), (2001, "C", 5)], schema)
     apply(first, 0)
     apply(second, 1)
     apply(second, 1)
-    changes = read_changes(spark, table, p.ANNUAL_SCHEMA)
+    changes = read_changes(spark, table, first.schema)
     assert changes.count() == 5
-    rows = sorted(latest_by_key(changes, ["Year", "Country"], ["AverageTemperature"]).collect(), key=lambda r: r.Country)
-    assert [(r.Year, r.Country, r.AverageTemperature) for r in rows] == [(2000, "A", 3.0), (None, "B", 4.0), (2001, "C", 5.0)]
+    rows = sorted(latest_by_key(changes, ["at", "country"], ["readings"]).collect(), key=lambda r: r.country)
+    assert [tuple(r) for r in rows] == [(2000, "A", 3), (None, "B", 4), (2001, "C", 5)]
     assert sorted(os.listdir(table)) == ["batch=0", "batch=1"]
+
+
+def test_repeated_batch_folds_into_the_same_state(spark):
+    from panelkit.streaming.sources import folded_state
+
+    table = tempfile.mkdtemp(prefix="panelkit-state-test-")
+
+    def add(batch_id, total):
+        rows = spark.createDataFrame([(2000, "A", total, 1)], p.SUMS)
+        return [tuple(r) for r in folded_state(table, batch_id, "sums", p.SUMS, rows, p.added_up).collect()]
+
+    assert add(0, 1.0) == [(2000, "A", 1.0, 1)]
+    assert add(1, 2.0) == add(1, 2.0) == [(2000, "A", 3.0, 2)]
+    assert add(2, 4.0) == [(2000, "A", 7.0, 3)]
+
+
+def test_watermark_drops_rows_of_closed_hours_only(spark):
+    work = tempfile.mkdtemp(prefix="panelkit-watermark-test-")
+    # Made-up arrivals: noon closes the hours before ten o'clock, from the second batch after it on.
+    files = [["2013-10-05 00:10", "2013-10-05 12:00"], ["2013-10-05 09:58"], ["2013-10-05 09:59", "2013-10-05 10:00", "2013-10-05 12:30"]]
+    for times in files:
+        rows = spark.createDataFrame([("01-01-1900", "1.5", None, "Utopia", at) for at in times],
+                                     "Date string, AverageTemperature string, AverageTemperatureUncertainty string, Country string, at string")
+        rows.select("*", F.to_timestamp_ntz("at").alias("received_at")).drop("at").coalesce(1).write.mode("append").parquet(
+            dataset_path(f"{work}/src", "country_temperatures"))
+    p.watermarked_arrivals_stream(spark, f"{work}/src", f"{work}/out", f"{work}/ckpt", max_files_per_trigger=1)
+    counted = {r.window_start.hour: r.readings for r in p.window_parts_table(spark, f"{work}/out").collect()}
+    assert counted == {0: 1, 9: 1, 10: 1, 12: 2}
