@@ -86,18 +86,24 @@ def packed(key: str, parts: int, keys: np.ndarray, columns: dict[str, np.ndarray
 
 
 def unpacked(batches: Iterator[pa.RecordBatch], key: str, types: dict[str, type]) -> Iterator[tuple[int, dict[int, dict[str, np.ndarray]]]]:
-    """For each key of rows sorted by it: its arrays, by the rows' kind."""
+    """For each key of rows sorted by it: its arrays, by the rows' kind. Callers take arrays out, so that each is freed after its use."""
     current, held = None, {}
 
     def joined() -> dict[int, dict[str, np.ndarray]]:
-        return {kind: {n: np.frombuffer(b"".join(v), types[n]) for n, v in columns.items()} for kind, columns in held.items()}
+        pa.default_memory_pool().release_unused()
+        arrays: dict[int, dict[str, np.ndarray]] = {}
+        while held:
+            kind, columns = held.popitem()
+            arrays[kind] = {n: np.frombuffer(b"".join(columns.pop(n)), types[n]) for n in types}
+        return arrays
 
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(batch.num_rows):
+            row = {n: batch.column(n)[at].as_py() for n in (key, "kind", *types)}
             if row[key] != current:
                 if held:
                     yield current, joined()
-                current, held = row[key], {}
+                current = row[key]
             columns = held.setdefault(row["kind"], {n: [] for n in types})
             for name in types:
                 columns[name].append(row[name])
@@ -145,16 +151,17 @@ def nodes_with_partners(docs: DataFrame) -> DataFrame:
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, held in unpacked(batches, "part", {"nodes": np.int64, "tokens": U64}):
             if SIZE in held:
-                nodes, sizes = held[SIZE]["nodes"], held[SIZE]["tokens"]
+                nodes, sizes = (held[SIZE].pop(n) for n in ("nodes", "tokens"))
                 yield from packed("part", parts, nodes, {"nodes": nodes, "tokens": sizes, "rarity": np.zeros(len(nodes), np.uint8)}, kind=SIZE)
             if TOKEN not in held:
                 continue
-            nodes, tokens = held[TOKEN]["nodes"], held[TOKEN]["tokens"]
+            nodes, tokens = (held[TOKEN].pop(n) for n in ("nodes", "tokens"))
             order = np.argsort(tokens)
             nodes, tokens = nodes[order], tokens[order]
             again = tokens[1:] == tokens[:-1]
             again = np.concatenate([again, [False]]) | np.concatenate([[False], again])
             nodes, tokens = nodes[again], tokens[again]
+            del order, again
             order = np.lexsort((nodes, tokens))
             nodes, tokens = nodes[order], tokens[order]
             fresh = np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1])])[: len(tokens)]
@@ -171,9 +178,10 @@ def nodes_with_partners(docs: DataFrame) -> DataFrame:
                 continue
             known, first = np.unique(held[SIZE]["nodes"], return_index=True)
             sizes = held[SIZE]["tokens"][first].astype(np.int64)
-            nodes, tokens, rarity = held[TOKEN].values()
+            nodes, tokens, rarity = (held[TOKEN].pop(n) for n in ("nodes", "tokens", "rarity"))
             order = np.lexsort((tokens, rarity, nodes))
             nodes, tokens = nodes[order], tokens[order]
+            del order, rarity
             starts = np.flatnonzero(np.concatenate([[True], nodes[1:] != nodes[:-1]]))
             ends = np.append(starts[1:], len(nodes))
             sizes = sizes[np.searchsorted(known, nodes[starts])]
