@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.documents import read_documents, saved
 
-#: After a line break, or after a sentence end and its space (but not after doubled marks, which shouted words carry).
-#: Nothing is lost: the pieces joined are the text. Looking at the last character first halves the time.
-LINE_ENDS = r"(?<=[\n\x20])(?<=\n|[^\s.!?][.!?]\x20)"
+#: After a line break, or after sentence marks and their space. Nothing is lost: the pieces joined are the text.
+#: Looking at the last character first halves the time.
+LINE_ENDS = r"(?<=[\n\x20])(?<=\n|[.!?]\x20)"
 #: Repeated chunks of fewer words stay: license notes, headings, greetings.
 LEAST_WORDS = 25
 #: Up to this many repeated hashes (16 bytes each) are sent to every executor; more are joined by a shuffle.

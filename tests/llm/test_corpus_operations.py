@@ -178,6 +178,13 @@ def test_repeated_chunks_go_and_the_first_stays(spark, docs, none):
     assert line_dedup.without_repeated_chunks(none).count() == 0
 
 
+def test_texts_with_doubled_marks_are_compared(spark):
+    rng = random.Random(12)
+    shouted = " ".join(words(rng, 3).upper() + mark for mark in ["!!", "?!", "..."] * 8)
+    rows = spark.createDataFrame([(0, shouted), (1, shouted)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(rows).collect()} == {0: shouted, 1: ""}
+
+
 def test_questions_are_found_with_other_numbers(spark, docs, none):
     question = "A farmer sells 12 apples for 3 euros and later buys 12 pears, how much is left after the market closes today?"
     texts = [f"Intro words here. {question} Then more.", question.replace("12", "40").replace("3 euros", "5 euros"),
