@@ -4,37 +4,79 @@ A hash rolls over the hashes of neighbouring lines. Where it repeats anywhere
 in the corpus, both places hold the same lines, whatever stands before them; a
 repeated chunk begins and ends where the rolling hash stops repeating, so its
 boundaries follow the content and not the offset. Bytes are compared before
-anything goes. The first occurrence, by document id and place, stays. Long
-lines are cut at sentence ends. Everything runs in built-in functions.
+anything goes, but not the white space after a line. The first occurrence, by
+document id and place, stays. Lines are cut at sentence ends, and long sentences
+further at words that their neighbours choose, so that a passage is found
+wherever it begins. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.documents import read_documents, saved
 
-#: After a line break, or after sentence marks and their space. Nothing is lost: the pieces joined are the text.
-#: Looking at the last character first halves the time.
-LINE_ENDS = r"(?<=[\n\x20])(?<=\n|[.!?]\x20)"
+#: Up to a line break or tab, or to sentence marks and white space. Possessive, so long texts take linear time and no stack.
+#: Nothing is lost: the pieces joined are the text.
+LINE = r"(?s)(?=.)(?:[^\t\n\x0B\f\r.!?]++|[.!?]++(?=\S))*+[.!?]*+\s*+"
+#: Lines of more words are cut further: of every so many neighbouring words, the one with the smallest hash begins a piece.
+#: Of 50 repeated words, at least LEAST_WORDS are then in pieces that don't depend on the text around them.
+MOST_WORDS, NEIGHBOURS = 12, 7
+WHITE_SPACE = " \t\n\x0b\f\r"
 #: Repeated chunks of fewer words stay: license notes, headings, greetings.
 LEAST_WORDS = 25
 #: Up to this many repeated hashes (16 bytes each) are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 4_000_000
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def pairwise_least(step: int) -> Callable[[Column], Column]:
+    """The smaller of each number and the one ``step`` places on."""
+    return lambda h: F.zip_with(F.slice(h, 1, F.size(h) - step), F.slice(h, step + 1, F.size(h)), lambda a, b: F.least(a, b))
+
+
+def pieces_of(words: Column, after: Column) -> Column:
+    """A long line, cut before the words with the smallest hash among their neighbours. ``after`` is the white space at its end."""
+    # The place in the low bits tells which word the smallest hash belongs to.
+    hashes = F.transform(words, lambda word, i: F.shiftleft(F.xxhash64(word), 31) + i)
+    smallest, span = hashes, 1
+    while span < NEIGHBOURS:  # the smallest of so many neighbours, from the smallest of fewer
+        step = min(span, NEIGHBOURS - span)
+        smallest = with_value(smallest, pairwise_least(step))
+        span += step
+    chosen = F.transform(F.array_distinct(smallest), lambda h: h.bitwiseAND(F.lit(2**31 - 1)).cast("int"))
+    begins = F.array_union(F.array(F.lit(0)), chosen)
+    piece = lambda begin, end: F.concat(
+        F.array_join(F.slice(words, begin + 1, F.coalesce(end, F.size(words)) - begin), " "), F.when(end.isNull(), after).otherwise(" "))
+    return with_value(begins, lambda b: F.zip_with(b, F.slice(b, 2, F.size(b)), piece))
+
+
 def lines_of(text: Column) -> Column:
-    return F.split(text, LINE_ENDS, -1)
+    """The lines and sentences of a text, long ones in pieces."""
+    def cut(line: Column) -> Column:
+        bare = F.rtrim(line, F.lit(WHITE_SPACE))
+        after = F.substring(line, F.length(bare) + 1, F.length(line))
+        return with_value(F.split(bare, " ", -1), lambda words: F.when(F.size(words) > MOST_WORDS, pieces_of(words, after)).otherwise(F.array(line)))
+
+    # A line of so few bytes cannot hold more words.
+    short = lambda line: F.octet_length(line) <= 2 * MOST_WORDS
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), lambda line: F.when(short(line), F.array(line)).otherwise(cut(line))))
 
 
 def line_pairs(docs: DataFrame) -> DataFrame:
-    """A row for each pair of neighbouring lines: document, at (from 0), first, second, rolled (hash over both line hashes)."""
-    lines = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"), lines_of(F.col("text")).alias("lines"))
+    """A row for each pair of neighbouring lines: document, at (from 0), first, second (without the white space after them), rolled (hash over both line hashes)."""
+    lines = saved(docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"), lines_of(F.col("text")).alias("lines")), "lines")
     pair = lambda a, b: F.struct(a.alias("first"), b.alias("second"))
-    pairs = F.zip_with(F.slice("lines", 1, F.size("lines") - 1), F.slice("lines", 2, F.size("lines")), pair)
+    pairs = F.zip_with(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))), F.slice("lines", 2, F.size("lines")), pair)
     rows = lines.select("document", F.posexplode(pairs).alias("at", "pair"))  # a filter on the lines would cut them twice
-    first, second = F.col("pair.first"), F.col("pair.second")
+    first, second = (F.rtrim(F.col(f"pair.{c}"), F.lit(WHITE_SPACE)) for c in ("first", "second"))
     return rows.select("document", "at", first.alias("first"), second.alias("second"),
                        F.xxhash64(F.xxhash64(first), F.xxhash64(second)).alias("rolled"))
 
@@ -61,7 +103,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Cut repeated chunks from ``text`` and add ``removed_lines``. Every row stays.
+    """Cut repeated chunks from ``text`` and add ``removed_lines`` (sentences and pieces count as lines). Every row stays.
 
     A null text stays null, a text that consists of repeated chunks becomes
     empty. Rows equal in doc_id and text count as one document.

@@ -185,6 +185,21 @@ def test_texts_with_doubled_marks_are_compared(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(rows).collect()} == {0: shouted, 1: ""}
 
 
+def test_fifty_repeated_words_are_found_wherever_they_stand(spark):
+    rng, texts = random.Random(13), []
+    for i in range(60):  # one long sentence, or several that other line ends follow; always in the middle of a sentence
+        passage = words(rng, 50).split()
+        if i % 2:
+            passage[15] += "."
+            passage[30] += "!"
+        again = [w + ("\n" if w[-1] in ".!" else " ") for w in passage]
+        texts += [f"{words(rng, 1 + i % 20)} {' '.join(passage)} {words(rng, 9)}", f"{words(rng, 30 - i % 25)} {''.join(again)}{words(rng, 1 + i % 7)}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for row in line_dedup.without_repeated_chunks(rows).collect():
+        removed = len(texts[row.doc_id].split()) - len(row.text.split())
+        assert 25 <= removed <= 50 if row.doc_id % 2 else removed == 0
+
+
 def test_questions_are_found_with_other_numbers(spark, docs, none):
     question = "A farmer sells 12 apples for 3 euros and later buys 12 pears, how much is left after the market closes today?"
     texts = [f"Intro words here. {question} Then more.", question.replace("12", "40").replace("3 euros", "5 euros"),
