@@ -2,14 +2,14 @@
 
 Texts become templates: numbers, names and units are replaced by a placeholder
 of their type. Windows of eight template words are matched by hash. A document
-then holds a question if enough of the question's windows are there and its
-slots are filled consistently: one value of the question always stands where
+then holds a question if one occurrence has enough of the question's windows and
+its slots are filled consistently: one value of the question always stands where
 one value of the document does. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.llm.documents import read_documents, saved
@@ -70,21 +70,37 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     templates = docs.where(F.col("text").isNotNull()).select(document, template(F.col("text")).alias("words"))
     places = templates.select("document", F.posexplode(windows(F.col("words"))).alias("at", "window"))
     sizes = items.select("item_id", F.size(windows(F.col("words"))).alias("windows"))
+    matched = places.join(wanted, "window").groupBy("document", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("held"))
     found = (
-        places.join(wanted, "window").groupBy("document", "item_id")
-        .agg(F.count_distinct("item_at").alias("held"), F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
+        occurrences(matched).groupBy("document", "item_id", "occurrence")
+        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("held")))).alias("held"), F.collect_set("shift").alias("shifts"))
         .join(sizes, "item_id").withColumn("share", F.col("held") / F.col("windows")).where(F.col("share") >= LEAST_SHARE))
     found = saved(found, "benchmark-matches")
     return consistent(found, docs, items)
 
 
+def occurrences(matched: DataFrame) -> DataFrame:
+    """Add ``occurrence``: where a question may stand in a document.
+
+    Windows of an exact copy all have one shift between question and document.
+    Added or missing words make it several near ones, longer insertions any.
+    A row is therefore repeated for its shift, its run of near shifts and the
+    whole document, and each of these is looked at by itself.
+    """
+    in_order = Window.partitionBy("document", "item_id").orderBy("shift")
+    apart = F.coalesce(F.col("shift") - F.lag("shift").over(in_order) > WINDOW, F.lit(False)).cast("int")
+    runs = matched.withColumn("apart", apart).withColumn("run", F.sum("apart").over(in_order).cast("int"))
+    places = [F.struct(F.lit(kind).alias("kind"), place.cast("int").alias("place")) for kind, place in enumerate((F.col("shift"), F.col("run"), F.lit(0)))]
+    return runs.select("document", "item_id", "shift", "held", F.explode(F.array(*places)).alias("occurrence"))
+
+
 def consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Keep matches whose slots are filled one to one.
+    """The questions with an occurrence whose slots are filled one to one; the fullest and least changed one counts.
 
     A question's slot faces the document's slot at the same distance from the
     matched windows. Only texts with a match and a placeholder are looked at.
     """
-    key = ["item_id", "document"]
+    key = ["item_id", "document", "occurrence"]
     asked = items.select("item_id", F.explode(slots(F.col("text"), F.col("words"))).alias("asked"))
     open_slots = found.select(*key, F.explode("shifts").alias("shift")).join(asked, "item_id")
     texts = docs.where(F.col("text").rlike(r"[0-9]|\p{Lu}(?<=[\p{Ll},;]\x20.)")).select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"), "text")
@@ -97,7 +113,8 @@ def consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame
         F.count_distinct(F.when(F.col("a") != F.col("b"), F.col("at"))).alias("changed_slots"))
     return (
         found.join(checked, key, "left").where("pairs is null or (pairs = from and pairs = to)")
-        .select("document.doc_id", "item_id", "share", F.coalesce("changed_slots", F.lit(0)).alias("changed_slots")))
+        .groupBy("document", "item_id").agg(F.max(F.struct("share", (-F.coalesce("changed_slots", F.lit(0))).alias("kept"))).alias("best"))
+        .select("document.doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("changed_slots")))
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -212,6 +212,13 @@ def test_questions_are_found_with_other_numbers(spark, docs, none):
     assert decontamination.contaminated(none, items).count() == 0
 
 
+def test_an_exact_question_counts_beside_its_variant(spark):
+    question = "A farmer sells 12 apples for 3 euros and later buys 12 pears, how much is left after the market closes today?"
+    rows = spark.createDataFrame([(0, f"{question} {question.replace('12', '40', 1)}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.contaminated(rows, items).collect()] == [(0, 1, 1.0, 0)]
+
+
 def plain_spans(pattern: str, text: str, kind: str, keep=lambda m: True) -> list[str]:
     return [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if keep(m)]
 
