@@ -21,13 +21,13 @@ LEAST_SHARE = 0.2
 #: Up to this many question windows are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
 
-# Placeholders are letters that texts don't use. A digit stands for any number.
-NUMBER, UNIT, NAME = "0", "ꟻ", "ꟷ"
+# Placeholders are letters that texts don't use. What they replace is never part of a longer word, so each is a word by itself.
+NUMBER, UNIT, NAME = "ꟼ", "ꟻ", "ꟷ"
 UNITS = "%|€|\\$|°C|km|cm|mm|kg|mg|ml|m|g|l|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|euros?|dollars?"
 # Each pattern tries its first character before it looks behind, which keeps the scan of ordinary text fast.
 A_NUMBER = r"[0-9](?<![\p{L}\p{N}].)[0-9]*+(?:[.,][0-9]++)*+(?![\p{L}\p{N}])"
-A_UNIT = rf"(?<=0)(?<![\p{{L}}\p{{N}}]0)\x20?(?:{UNITS})(?![\p{{L}}\p{{N}}])"
-A_NAME = r"\p{Lu}(?<=[\p{Ll},;]\x20.)\p{L}++"
+A_UNIT = rf"(?<={NUMBER})\x20?(?:{UNITS})(?![\p{{L}}\p{{N}}])"
+A_NAME = r"\p{Lu}(?<=[\p{Ll},;]\x20.)\p{L}++(?!\p{N})"
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 

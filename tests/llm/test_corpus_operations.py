@@ -219,6 +219,13 @@ def test_an_exact_question_counts_beside_its_variant(spark):
     assert [tuple(r) for r in decontamination.contaminated(rows, items).collect()] == [(0, 1, 1.0, 0)]
 
 
+def test_words_with_digits_move_no_slot(spark):
+    question = "In the morning Anna bakes bread for the village and in the evening Anna sells what is left to Bert for 5 euros"
+    rows = spark.createDataFrame([(0, f"We read that Covid19 spread and 0kg or 0.5mg was left. {question}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.contaminated(rows, items).collect()] == [(0, 1, 1.0, 0)]
+
+
 def plain_spans(pattern: str, text: str, kind: str, keep=lambda m: True) -> list[str]:
     return [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if keep(m)]
 
