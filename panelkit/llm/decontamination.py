@@ -1,7 +1,8 @@
 """Find benchmark questions in a corpus, also with other numbers, names or units in them.
 
 Texts become templates: numbers, names and units are replaced by a placeholder
-of their type. Windows of eight template words are matched by hash. A document
+of their type. Windows of eight template words, or of a whole
+shorter question, are matched by hash. A document
 then holds a question if one occurrence has enough of the question's windows and
 its slots are filled consistently: one value of the question always stands where
 one value of the document does. Everything runs in built-in functions.
@@ -48,10 +49,11 @@ def slots(text: Column, words: Column) -> Column:
     return F.concat(*(F.zip_with(place(mark), F.regexp_extract_all(source, F.lit(pattern), F.lit(0)), pair) for mark, source, pattern in found))
 
 
-def windows(words: Column) -> Column:
-    """A hash of every WINDOW words in a row; a shorter text is one window, an empty one has none."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(1)))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW))))
+def windows(words: Column, length: Column) -> Column:
+    """Every ``length`` words in a row: array of (at, window), at from 0, window a hash. A shorter or empty text has none."""
+    window = lambda i: F.struct((i - 1).alias("at"), F.xxhash64(F.slice(words, i, length)).alias("window"))
+    found = F.when((length > 0) & (F.size(words) >= length), F.transform(F.sequence(F.lit(1), F.size(words) - length + 1), window))
+    return F.coalesce(found, F.array().cast("array<struct<at:int,window:bigint>>"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -64,12 +66,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = saved(
         benchmark.where(F.col("text").isNotNull()).select("item_id", "text", template(F.col("text")).alias("words")), "benchmark-templates")
-    wanted = items.select("item_id", F.posexplode(windows(F.col("words"))).alias("item_at", "window"))
+    length = F.least(F.size("words"), F.lit(WINDOW))  # a shorter question is one window
+    wanted = items.select("item_id", F.inline(windows(F.col("words"), length)).alias("item_at", "window"))
+    lengths = sorted({WINDOW} | {r.length for r in items.select(length.alias("length")).distinct().collect() if r.length})
     wanted = F.broadcast(wanted) if wanted.count() <= MOST_BROADCAST else wanted
     document = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document")
     templates = docs.where(F.col("text").isNotNull()).select(document, template(F.col("text")).alias("words"))
-    places = templates.select("document", F.posexplode(windows(F.col("words"))).alias("at", "window"))
-    sizes = items.select("item_id", F.size(windows(F.col("words"))).alias("windows"))
+    places = templates.select("document", F.inline(F.concat(*(windows(F.col("words"), F.lit(n)) for n in lengths))).alias("at", "window"))
+    sizes = items.select("item_id", (F.size("words") - length + 1).alias("windows"))
     matched = places.join(wanted, "window").groupBy("document", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("held"))
     found = (
         occurrences(matched).groupBy("document", "item_id", "occurrence")

@@ -226,6 +226,13 @@ def test_words_with_digits_move_no_slot(spark):
     assert [tuple(r) for r in decontamination.contaminated(rows, items).collect()] == [(0, 1, 1.0, 0)]
 
 
+def test_short_questions_are_found_inside_documents(spark):
+    rows = [(0, "Some words come first. What is 12 times 7? More words follow here."), (1, "What is 9 times 7?"), (2, "What is this, times of 7?")]
+    items = spark.createDataFrame([(1, "What is 12 times 7?")], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, 0), (1, 1, 1.0, 1)]
+
+
 def plain_spans(pattern: str, text: str, kind: str, keep=lambda m: True) -> list[str]:
     return [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if keep(m)]
 
