@@ -1,10 +1,11 @@
-"""Find personal data, and the words beside it that would give it away.
+"""Find personal data, and the words that would give it away.
 
 Addresses and numbers are found by their form. Removing them is not enough
 where other words stand for them: if a word hardly ever occurs in the corpus
 without a certain address, reading the word reveals the address. The share of
 an address's information that a word carries is measured from co-occurrence
-over all documents, and words above a threshold are reported for removal.
+over all whole documents, and words above a threshold are reported for removal
+wherever they stand.
 Everything runs in built-in functions.
 """
 
@@ -25,10 +26,10 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 WORD = r"[\p{L}\p{N}][\p{L}\p{N}'-]*+"
 
-#: Words looked at on each side of a protected value, within so many characters.
-WORDS_BESIDE, CHARACTERS_BESIDE = 5, 120
 #: A word must accompany a value in this many documents, and carry this share of the value's information.
 LEAST_DOCUMENTS, LEAST_DISCLOSURE = 3, 0.9
+#: Up to this many disclosing words are sent to every executor; more are joined by a shuffle.
+MOST_BROADCAST = 1_000_000
 
 
 def digits(value: Column) -> Column:
@@ -54,55 +55,54 @@ def personal_spans(text: Column) -> Column:
     )
 
 
-def words_beside(text: Column, span: Column) -> Column:
-    """Spans of the words nearest to a span, whole words only."""
-    low = F.greatest(span["start"] - CHARACTERS_BESIDE, F.lit(0))
-    before = find(F.substring(text, low + 1, span["start"] - low), WORD, 4, low)
-    after = find(F.substring(text, span["end"] + 1, F.lit(CHARACTERS_BESIDE)), WORD, 4, span["end"])
-    whole = lambda side: F.filter(side, lambda w: ((w["start"] > low) | (low == 0)) & (w["end"] < span["end"] + CHARACTERS_BESIDE))
-    near = lambda side, at: F.slice(side, at, WORDS_BESIDE)
-    kept = whole(before)
-    return F.concat(near(kept, F.greatest(F.size(kept) - WORDS_BESIDE + 1, F.lit(1))), near(whole(after), F.lit(1)))
+def words_of(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
-def disclosing_words(docs: DataFrame, beside: DataFrame) -> DataFrame:
-    """Pairs of value and word where the word carries at least LEAST_DISCLOSURE of the value's information.
+def disclosing_words(docs: DataFrame, carriers: DataFrame) -> DataFrame:
+    """The words that carry at least LEAST_DISCLOSURE of some protected value's information.
 
-    ``beside`` has a row for each document, protected value and neighbouring
-    word. The information that word w gives about value v is log(P(v|w)/P(v)),
-    all of it is -log P(v); documents are what is counted.
+    ``carriers`` has a row for each document with protected values: values and
+    words, without repetition. The information that word w gives about value v
+    is log(P(v|w)/P(v)), all of it is -log P(v); documents are what is counted.
     """
-    together = beside.groupBy("value", "word").agg(F.count_distinct("document").alias("both")).where(F.col("both") >= LEAST_DOCUMENTS)
-    values = beside.groupBy("value").agg(F.count_distinct("document").alias("with_value"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    counts = words.groupBy("word").agg(F.count("*").alias("with_word"))
+    values = carriers.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
+    values = values.where(F.col("with_value") >= LEAST_DOCUMENTS)  # rarer values cannot have enough documents with any word
+    together = (
+        carriers.select("words", F.explode("values").alias("value")).join(values, "value")
+        .select("value", "with_value", F.explode("words").alias("word"))
+        .groupBy("value", "with_value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_DOCUMENTS))
+    counts = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
     total = docs.count()
     everything = -F.log(F.col("with_value") / total)
     given = F.log(F.col("both") / F.col("with_word")) + everything
-    return together.join(values, "value").join(counts, "word").where((everything > 0) & (given >= LEAST_DISCLOSURE * everything)).select("value", "word")
+    return together.join(counts, "word").where((everything > 0) & (given >= LEAST_DISCLOSURE * everything)).select("word").distinct()
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``personal`` and ``disclosing``, arrays of spans of doc_id's text. A null or empty text has none.
 
-    ``disclosing`` holds words beside personal data that would reveal it; other
-    documents keep their words.
+    ``disclosing`` holds every mention, in any document, of words that would
+    reveal personal data of the corpus.
     """
-    text = F.coalesce("text", F.lit(""))
-    document = F.struct("doc_id", F.xxhash64("text").alias("text"))
-    found = docs.withColumn("personal", personal_spans(text))
-    beside = saved(
-        found.where(F.size("personal") > 0).select("doc_id", "text", F.explode("personal").alias("s"))
-        .select(document.alias("document"), F.col("s.value").alias("value"), F.explode(words_beside(F.col("text"), F.col("s"))).alias("span"))
-        .withColumn("word", F.lower("span.value")), "words-beside-personal-data")
-    terms = beside.join(disclosing_words(docs, beside), ["value", "word"]).groupBy("document").agg(F.collect_set("span").alias("disclosing"))
-    terms = terms.select(F.col("document.doc_id").alias("_id"), F.col("document.text").alias("_text"), "disclosing")
+    document = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document")
+    found = docs.withColumn("personal", personal_spans(F.coalesce("text", F.lit(""))))
+    carriers = saved(
+        found.where(F.size("personal") > 0)
+        .select(document, F.array_distinct("personal.value").alias("values"), words_of(F.col("text")).alias("words"))
+        .dropDuplicates(["document"]), "documents-with-personal-data")
+    disclosing = saved(disclosing_words(docs, carriers), "disclosing-words")
+    disclosing = F.broadcast(disclosing) if disclosing.count() <= MOST_BROADCAST else disclosing
+    terms = docs.select(document, F.explode(words_of(F.col("text"))).alias("word")).join(disclosing, "word")
+    terms = terms.groupBy("document").agg(F.collect_set("word").alias("_words")).select(
+        F.col("document.doc_id").alias("_id"), F.col("document.text").alias("_text"), "_words")
+    mentions = find(F.col("text"), WORD, 4, keep=lambda word: F.array_contains("_words", F.lower(word)))
     outside = lambda s: ~F.exists("personal", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"]))
-    found = found.withColumn("_hash", F.xxhash64("text")).drop("text")
     return (
-        found.join(terms, found["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_text")), "left")
-        .withColumn("disclosing", F.filter(F.coalesce("disclosing", no_spans()), outside))
-        .drop("_id", "_text", "_hash")
+        found.join(terms, found["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(found["text"]) == F.col("_text")), "left")
+        .withColumn("disclosing", F.when(F.col("_words").isNotNull(), F.filter(mentions, outside)).otherwise(no_spans()))
+        .drop("_id", "_text", "_words", "text")
     )
 
 

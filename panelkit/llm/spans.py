@@ -6,7 +6,7 @@ A span has ``start``, ``rank`` (its kind's place in a list of kinds), ``end``
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,8 +18,11 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
-def find(text: Column, pattern: str, rank: int, offset: Column | int = 0) -> Column:
-    """All matches of a Java regular expression, leftmost first and not overlapping. It must not match nothing."""
+def find(text: Column, pattern: str, rank: int, offset: Column | int = 0, keep: Callable[[Column], Column] | None = None) -> Column:
+    """All matches of a Java regular expression, leftmost first and not overlapping. It must not match nothing.
+
+    With ``keep``, only the matches whose value it accepts.
+    """
     offset = F.lit(offset) if isinstance(offset, int) else offset
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
@@ -28,7 +31,8 @@ def find(text: Column, pattern: str, rank: int, offset: Column | int = 0) -> Col
         start = done["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        spans = F.concat(done["spans"], F.array(span))
+        return F.struct(end.alias("at"), (F.when(keep(pair["value"]), spans).otherwise(done["spans"]) if keep else spans).alias("spans"))
 
     return F.aggregate(
         F.zip_with(between, found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))),

@@ -281,3 +281,12 @@ def test_words_that_always_accompany_an_address_are_reported(spark):
     rows = [(i, f"Write to zorbulon at zb@mail.example.com today, note {i}") for i in range(4)] + [(i, "Write to them at noon today") for i in range(4, 40)]
     found = {r.doc_id: r.disclosing for r in private_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert "zorbulon" in {s.value for s in found[0]} and "today" not in {s.value for s in found[0]} and not found[9]
+
+
+def test_disclosing_words_are_reported_far_from_the_address_and_in_other_documents(spark):
+    # A made-up address and nickname.
+    far = "zorbulon said that we can all write to them at any time of the day, the address is zb@mail.example.com and Zorbulon answers"
+    rows = [(i, far) for i in range(8)] + [(8, "we met zorbulon at the day")] + [(i, far.replace("zb@mail.example.com", "here").replace("orbulon", "oe")) for i in range(9, 200)]
+    found = {r.doc_id: r.disclosing for r in private_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [(s.start, s.value) for s in found[0]] == [(0, "zorbulon"), (far.index("Zorbulon"), "Zorbulon")]
+    assert [(s.start, s.value) for s in found[8]] == [(7, "zorbulon")] and not found[9]
