@@ -106,6 +106,26 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     )
 
 
+def without_spans(text: Column, spans: Column, generalise: bool = True) -> Column:
+    """``text`` with each span replaced by its kind, as in [email], or removed. Overlapping spans count as one, of the first one's kind."""
+    label = lambda s: F.concat(F.lit("["), F.get(F.array(*map(F.lit, KINDS)), s["rank"]), F.lit("]")) if generalise else F.lit("")
+
+    def step(done: Column, s: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, s["start"] - done["at"])
+        cleaned = F.when(s["start"] < done["at"], done["text"]).otherwise(F.concat(done["text"], before, label(s)))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), cleaned.alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(F.array_sort(spans), start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))
+
+
+def without_personal_data(docs: DataFrame, generalise: bool = True) -> DataFrame:
+    """``docs`` with personal data and disclosing words generalised to their kind, or removed. A null text stays null."""
+    found = with_personal_data(docs.withColumn("_given", F.col("text")))
+    cleaned = without_spans(F.col("_given"), F.concat("personal", "disclosing"), generalise)
+    return found.select(*(cleaned.alias(c) if c == "text" else F.col(c) for c in docs.columns))
+
+
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """The personal data of every document.
 

@@ -290,3 +290,11 @@ def test_disclosing_words_are_reported_far_from_the_address_and_in_other_documen
     found = {r.doc_id: r.disclosing for r in private_data.with_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [(s.start, s.value) for s in found[0]] == [(0, "zorbulon"), (far.index("Zorbulon"), "Zorbulon")]
     assert [(s.start, s.value) for s in found[8]] == [(7, "zorbulon")] and not found[9]
+
+
+def test_personal_data_is_generalised_or_removed(spark):
+    # Made-up addresses; the second one also holds the form of an IP address.
+    rows = spark.createDataFrame([(0, "é write to zb@mail.example.com, or x@10.0.0.1 now"), (1, None), (2, "")], "doc_id long, text string")
+    cleaned = lambda generalise: {r.doc_id: r.text for r in private_data.without_personal_data(rows, generalise).collect()}
+    assert cleaned(True) == {0: "é write to [email], or [email] now", 1: None, 2: ""}
+    assert cleaned(False) == {0: "é write to , or  now", 1: None, 2: ""}
