@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from panelkit.sources.schemas import SCHEMAS
 
 
+#: Quoted fields as most programs write them: a quote inside is doubled, and commas and line breaks may stand there.
+#: Spark reads a file whose fields may hold line breaks in one task, so large exports should come in several files.
+CSV_QUOTING = {"escape": '"', "multiLine": "true"}
+
+
 def dataset_path(root: str, name: str) -> str:
     """Location of dataset ``name`` under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -43,7 +48,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     is NULL and a quoted empty field ("") an empty string.
     """
     reader = (
-        spark.read.option("header", True)
+        spark.read.options(**CSV_QUOTING)
+        .option("header", True)
         .option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -62,6 +68,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("escape", CSV_QUOTING["escape"])
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
