@@ -11,7 +11,7 @@ stopped is done again from its start. Files of other years stay as they are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -43,13 +43,16 @@ def build_number(time: str) -> Column:
     return 12 * F.year(time) + F.month(time) - 1
 
 
-def published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A dataset as the latest complete build left it."""
+def published(spark: SparkSession, root: str, name: str, years: Collection[int] | None = None) -> DataFrame:
+    """A dataset, or some of its years, as the latest complete build left it. No other folder is listed or read."""
     log = versioned.read_current(spark, f"{root}/log", LOG).where(F.col("dataset") == name)
-    current = log.groupBy("Year").agg(F.max("build").alias("build")).withColumnRenamed("Year", "_year").withColumnRenamed("build", "_build")
-    rows = spark.read.parquet(f"{root}/{name}")
-    columns = ["Year", *[c for c in rows.columns if c not in ("Year", "build")]]
-    return rows.join(current, rows["Year"].eqNullSafe(F.col("_year")) & (rows["build"] == F.col("_build"))).select(columns)
+    latest = log.groupBy("Year").agg(F.max_by(F.struct("build", "rows"), "build").alias("last")).select("Year", "last.*").where("rows > 0")
+    folder = lambda year: "__HIVE_DEFAULT_PARTITION__" if year is None else year
+    paths = [f"{root}/{name}/build={row.build}/Year={folder(row.Year)}" for row in latest.collect() if years is None or row.Year in years]
+    columns = spark.read.parquet(f"{root}/{name}-columns").schema
+    if not paths:
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).option("basePath", f"{root}/{name}").parquet(*paths).select(columns.fieldNames())
 
 
 def write_years(rows: DataFrame, root: str, name: str, build: int) -> None:
@@ -62,13 +65,17 @@ def start(spark: SparkSession, landed_root: str, root: str) -> None:
     write_dataset(climate.yearly_country_temperatures(read_table(spark, landed_root, "country_temperatures")), by_country)
     write_dataset(climate.yearly_global_temperatures(read_table(spark, landed_root, "global_temperatures")), by_year)
     countries = climate.select_country_emissions(read_table(spark, landed_root, "emissions"))
-    log = []
-    for name, (_, build) in DATASETS.items():
-        rows = build(countries, spark.read.parquet(by_country), spark.read.parquet(by_year))
+
+    def publish(name: str) -> DataFrame:
+        rows = DATASETS[name][1](countries, spark.read.parquet(by_country), spark.read.parquet(by_year))
+        write_dataset(rows.limit(0), f"{root}/{name}-columns")
         write_years(rows, root, name, FIRST_BUILD)
         written = spark.read.parquet(f"{root}/{name}/build={FIRST_BUILD}")
-        log.append(written.groupBy("Year").agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), "Year", F.lit(FIRST_BUILD).alias("build"), "rows"))
-    versioned.write_version(reduce(DataFrame.unionByName, log), f"{root}/log", FIRST_BUILD)
+        return written.groupBy("Year").agg(F.count("*").alias("rows")).select(F.lit(name).alias("dataset"), "Year", F.lit(FIRST_BUILD).alias("build"), "rows")
+
+    with ThreadPoolExecutor(len(DATASETS)) as pool:
+        log = reduce(DataFrame.unionByName, pool.map(publish, DATASETS))
+    versioned.write_version(log.coalesce(1), f"{root}/log", FIRST_BUILD)
 
 
 def apply_month(spark: SparkSession, landed_root: str, revisions: DataFrame, root: str, month: int) -> None:
@@ -87,8 +94,9 @@ def apply_month(spark: SparkSession, landed_root: str, revisions: DataFrame, roo
         staged = f"{fresh_work_dir(spark, 'touched-years')}/{name}"
         write_dataset(build(panel, by_country, by_year).where(F.col("Year").isin(years)), staged)
         new = spark.read.parquet(staged)
-        changed = [r[0] for r in changed_rows(published(spark, root, name).where(F.col("Year").isin(years)), new).select("Year").collect()]
-        write_years(new.where(F.col("Year").isin(changed)), root, name, month)
+        changed = [r[0] for r in changed_rows(published(spark, root, name, years), new).select("Year").collect()]
+        if changed:
+            write_years(new.where(F.col("Year").isin(changed)), root, name, month)
         counts = new.groupBy("Year").agg(F.count("*").alias("rows"))
         differing = spark.createDataFrame([(name, year, month) for year in changed], "dataset string, Year int, build int")
         return differing.join(counts, "Year", "left").select("dataset", "Year", "build", F.coalesce("rows", F.lit(0)).alias("rows"))
