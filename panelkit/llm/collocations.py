@@ -122,14 +122,16 @@ def like(column: pa.BinaryArray, values: np.ndarray) -> pa.BinaryArray:
 
 
 def longer_phrases(places: DataFrame, length: int) -> DataFrame:
-    """Count the phrases of ``length`` words whose two parts of one word less are frequent: parent (the first part), word, n."""
+    """Count the phrases of ``length`` words whose two parts of one word less are frequent: parent (the first part), word, n.
+
+    Both ids travel as one number, which halves what most rows of the shuffle hold.
+    """
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [np.empty(0, np.int64)], 0
 
         def counts() -> pa.RecordBatch:
             cells, n = np.unique(np.concatenate(held), return_counts=True)
-            columns = (cells >> 32).astype(np.int32), (cells & 0xFFFFFFFF).astype(np.int32), n
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["parent", "word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
         for batch in batches:
             numbers, states = map(flat, batch.columns)
@@ -141,12 +143,16 @@ def longer_phrases(places: DataFrame, length: int) -> DataFrame:
                 held, size = held[:1], 0
         yield counts()
 
-    found = places.mapInArrow(reach, "parent int, word int, n long")
-    return found.groupBy("parent", "word").agg(F.sum("n").alias("n"))
+    found = places.mapInArrow(reach, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return found.select(F.shiftright("cell", 32).cast("int").alias("parent"), F.col("cell").bitwiseAND(F.lit(2**32 - 1)).cast("int").alias("word"), "n")
 
 
 def advanced(places: DataFrame, phrases: DataFrame, total: int, length: int) -> DataFrame:
-    """Advance every place's state by one word, to the frequent phrase of ``length`` words that begins there."""
+    """Advance every place's state by one word, to the frequent phrase of ``length`` words that begins there.
+
+    Places outside all such phrases are dropped, as no longer phrase can hold
+    them; a 0 stays between the rest.
+    """
     places = places.withColumn("reached", F.lit(b""))
     for block in in_blocks(phrases, total, "parent", "word"):
         trie = DoubleArrayTrie(*(block.column(c).to_numpy() for c in ("parent", "word", "id")))
@@ -160,8 +166,20 @@ def advanced(places: DataFrame, phrases: DataFrame, total: int, length: int) ->
                     following = np.maximum(following, reached)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:2], like(batch.column(0), following)], names=batch.schema.names)
 
-        places = saved(places.mapInArrow(step, places.schema), "phrase-states")
-    return places.select("numbers", F.col("reached").alias("states"))
+        places = places.mapInArrow(step, places.schema)
+        if block.num_rows == MOST_PHRASES:  # more phrases may follow
+            places = saved(places, "phrase-states")
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers, reached = map(flat, batch.columns)
+            inside = reached > 0
+            for i in range(1, length):
+                inside[i:] |= reached[: len(reached) - i] > 0
+            kept = inside | np.concatenate([[False], inside[:-1]])
+            yield pa.RecordBatch.from_arrays([pa.array([a[kept].tobytes()], pa.binary()) for a in (np.where(inside, numbers, 0), reached)], names=["numbers", "states"])
+
+    return saved(places.select("numbers", "reached").mapInArrow(drop, "numbers binary, states binary"), "phrase-places")
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, most_words: int = 4) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 
@@ -19,11 +21,12 @@ class DoubleArrayTrie:
         self.base = np.zeros(int(states.max(initial=0)) + 1, np.int64)
         self.owner = np.zeros(self.size, np.int32)
         self.target = np.zeros(self.size, np.int32)
+        places = random.Random(len(states))
         parents, first, children = np.unique(states, return_index=True, return_counts=True)
         widest = np.argsort(-children, kind="stable")
         widest = widest[children[widest] > 1]
         for parent, start, n in zip(parents[widest].tolist(), first[widest].tolist(), children[widest].tolist(), strict=True):
-            self.base[parent] = self.room(symbols[start : start + n])
+            self.base[parent] = self.room(symbols[start : start + n], places.random())
             self.owner[self.base[parent] + symbols[start : start + n]] = parent
         # A single child fits any free slot, so all of them are placed at once.
         single = first[children == 1]
@@ -32,12 +35,12 @@ class DoubleArrayTrie:
         self.owner[free] = states[single]
         self.target[self.base[states] + symbols] = targets
 
-    def room(self, symbols: np.ndarray, window: int = 64) -> int:
-        """A base at which the slots of all ``symbols`` are free."""
+    def room(self, symbols: np.ndarray, place: float, window: int = 64) -> int:
+        """A base at which the slots of all ``symbols`` are free, looked for from ``place`` (0 to 1) on, so that slots fill evenly."""
         low, high = -int(symbols[0]), self.size - int(symbols[-1])
-        start, tries = low + int(symbols[-1]) * len(symbols) % max(1, high - low), 0
+        start, tries = int(place * (high - low)), 0
         while tries * window < high - low:
-            bases = low + (start - low + tries * window + np.arange(window)) % (high - low)
+            bases = low + (start + tries * window + np.arange(window)) % (high - low)
             fits = ~self.owner[bases[:, None] + symbols].any(axis=1)
             if fits.any():
                 return int(bases[fits.argmax()])
