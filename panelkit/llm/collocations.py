@@ -27,7 +27,7 @@ from panelkit.llm.double_array import DoubleArrayTrie
 
 MOST_PHRASES = 2_000_000
 #: Characters of text, and places in it, that a task handles at a time.
-CHARACTERS, PLACES = 4_000_000, 4_000_000
+CHARACTERS, PLACES = 2_000_000, 2_000_000
 #: Letters A-Z become small, a tab a space, and marks that end a piece line breaks.
 PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * b"\n")
@@ -39,11 +39,17 @@ def words_of(texts: Iterable[str]) -> list[bytes]:
     return "\n".join(texts).encode().translate(PLAIN).replace(b"\n", b" \n ").split(b" ")
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at once, because their texts take several times their size while they are cut into words."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+
+
 def by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[str]]]:
     """Texts of one language at a time, about ``CHARACTERS`` together."""
     held: dict[str, list[str]] = defaultdict(list)
     size: Counter[str] = Counter()
-    for batch in batches:
+    for batch in in_slices(batches):
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             held[lang].append(text)
             size[lang] += len(text)
@@ -88,25 +94,25 @@ def word_numbers(texts: DataFrame, words: DataFrame, total: int) -> DataFrame:
     texts = texts.withColumn("numbers", F.lit(b""))
     for block in in_blocks(words, total, "lang", "phrase"):
         shared = texts.sparkSession.sparkContext.broadcast(block)
+        more = block.num_rows == MOST_PHRASES  # words may follow, and need the texts
+        schema = texts.schema if more else texts.select("numbers").schema
 
-        def encode(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def encode(batches: Iterator[pa.RecordBatch], shared=shared, more=more) -> Iterator[pa.RecordBatch]:
             ids: dict[str, dict[bytes, int]] = defaultdict(lambda: {b"": -1})
             for lang, word, i in zip(*(shared.value.column(c).to_pylist() for c in ("lang", "phrase", "id")), strict=True):
                 ids[lang][word.encode()] = i
-            for batch in batches:
+            for batch in in_slices(batches):
                 out = []
                 for lang, text, earlier in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                     known, found = ids[lang], words_of([text, ""])
                     numbers = np.fromiter((known.get(word, 0) for word in found), np.int32, len(found))
                     numbers = numbers[numbers >= 0]
                     out.append((np.maximum(numbers, np.frombuffer(earlier, np.int32)) if earlier else numbers).tobytes())
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(out, pa.binary())], names=["lang", "text", "numbers"])
+                numbers = pa.array(out, pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], numbers] if more else [numbers], names=["lang", "text", "numbers"] if more else ["numbers"])
 
-        if shared.value.num_rows == MOST_PHRASES:  # more words may follow, and need the texts
-            texts = saved(texts.mapInArrow(encode, texts.schema), "numbered-texts")
-        else:
-            texts = texts.mapInArrow(encode, texts.schema)
-    return saved(texts.select("numbers"), "word-numbers").select("numbers", F.col("numbers").alias("states"))
+        texts = saved(texts.mapInArrow(encode, schema), "word-numbers")
+    return texts.select("numbers", F.col("numbers").alias("states"))
 
 
 def flat(column: pa.BinaryArray) -> np.ndarray:
