@@ -60,24 +60,44 @@ def words_of(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))
 
 
+def by_documents(carriers: DataFrame, column: str) -> DataFrame:
+    """Each value of an array column with the set of documents that hold it, as a struct of their number and two hashes over them: value, documents.
+
+    Only sets of LEAST_DOCUMENTS or more.
+    """
+    held = carriers.select(F.xxhash64("document").alias("a"), F.xxhash64("document", F.lit(1)).alias("b"), F.explode(column).alias("value"))
+    sets = held.groupBy("value").agg(F.count("*").alias("n"), F.bit_xor("a").alias("a"), F.bit_xor("b").alias("b"))
+    return sets.where(F.col("n") >= LEAST_DOCUMENTS).select("value", F.struct("n", "a", "b").alias("documents"))
+
+
 def disclosing_words(docs: DataFrame, carriers: DataFrame) -> DataFrame:
     """The words that carry at least LEAST_DISCLOSURE of some protected value's information.
 
     ``carriers`` has a row for each document with protected values: values and
     words, without repetition. The information that word w gives about value v
     is log(P(v|w)/P(v)), all of it is -log P(v); documents are what is counted.
+    Values that stand in exactly the same documents behave alike, and so do
+    words. One of each such class is therefore compared, so that copies of a
+    long list of addresses cost no more than copies of a short one.
     """
-    values = carriers.select(F.explode("values").alias("value")).groupBy("value").agg(F.count("*").alias("with_value"))
-    values = values.where(F.col("with_value") >= LEAST_DOCUMENTS)  # rarer values cannot have enough documents with any word
+    values, words = (saved(by_documents(carriers, column), f"{column}-by-documents") for column in ("values", "words"))
+
+    def classes(column: str, sets: DataFrame, name: str) -> DataFrame:
+        held = carriers.select("document", F.explode(column).alias("value"))
+        return held.join(sets, "value").select("document", F.col("documents").alias(name)).distinct()
+
     together = (
-        carriers.select("words", F.explode("values").alias("value")).join(values, "value")
-        .select("value", "with_value", F.explode("words").alias("word"))
-        .groupBy("value", "with_value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_DOCUMENTS))
-    counts = docs.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("with_word"))
+        classes("values", values, "of_value").join(classes("words", words, "of_word"), "document")
+        .groupBy("of_value", "of_word").agg(F.count("*").alias("both")).where(F.col("both") >= LEAST_DOCUMENTS))
+    counts = docs.select(F.explode(words_of(F.col("text"))).alias("value")).groupBy("value").agg(F.count("*").alias("with_word"))
     total = docs.count()
-    everything = -F.log(F.col("with_value") / total)
-    given = F.log(F.col("both") / F.col("with_word")) + everything
-    return together.join(counts, "word").where((everything > 0) & (given >= LEAST_DISCLOSURE * everything)).select("word").distinct()
+    everything = -F.log(F.col("of_value.n") / total)
+    # A word in more documents than this tells too little about any value of its class; the rest is decided for each word.
+    best = together.where(everything > 0).groupBy("of_word").agg(
+        F.max(F.log("both") + (1 - LEAST_DISCLOSURE) * everything).alias("most"))
+    return (
+        words.join(best, F.col("documents") == F.col("of_word")).join(counts, "value")
+        .where(F.log("with_word") <= F.col("most")).select(F.col("value").alias("word")))
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:

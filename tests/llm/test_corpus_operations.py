@@ -200,6 +200,16 @@ def test_fifty_repeated_words_are_found_wherever_they_stand(spark):
         assert 25 <= removed <= 50 if row.doc_id % 2 else removed == 0
 
 
+def test_the_first_of_two_neighbouring_lines_stays(spark):
+    rng = random.Random(21)
+    x, y, a, b, c, d = (words(rng, 12).capitalize() + ".\n" for _ in range(6))
+    texts = [x + a + b, c + d + y, x + a + b + c + d + y, a + b + c + d, a + b + c + d]
+    rows = spark.createDataFrame([(i, t, "own", 7) for i, t in enumerate(texts)], "doc_id long, text string, chunks string, removed_lines int")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(rows).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: b + c, 3: "", 4: ""}
+    assert line_dedup.without_repeated_chunks(rows).columns == rows.columns
+
+
 def test_questions_are_found_with_other_numbers(spark, docs, none):
     question = "A farmer sells 12 apples for 3 euros and later buys 12 pears, how much is left after the market closes today?"
     texts = [f"Intro words here. {question} Then more.", question.replace("12", "40").replace("3 euros", "5 euros"),
@@ -233,6 +243,13 @@ def test_short_questions_are_found_inside_documents(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, 0), (1, 1, 1.0, 1)]
 
 
+def test_different_numbers_may_become_equal(spark):
+    rows = [(0, "What is 9 times 9?"), (1, "What is 9 times 8?")]
+    items = spark.createDataFrame([(1, "What is 12 times 7?"), (2, "What is 5 times 5?")], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (0, 2), (1, 1)]
+
+
 def plain_spans(pattern: str, text: str, kind: str, keep=lambda m: True) -> list[str]:
     return [f"{kind}:{m.start()}:{m.end()}" for m in re.finditer(pattern, text) if keep(m)]
 
@@ -254,6 +271,17 @@ def test_known_secrets_equal_plain_matching(spark, docs, none):
     assert secret_scan.with_secrets(none).count() == 0
 
 
+def test_random_strings_are_told_from_identifiers(spark):
+    # Keys and identifiers made up for the test; no text holds a secret of a known form.
+    rng = random.Random(8)
+    key = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(32))
+    name = lambda: "_".join(words(rng, 4).split())
+    texts = [(i, f"{words(rng, 20)} {name()} {words(rng, 9)}") for i in range(1000)] + [(i, f"{words(rng, 5)} {key()} now") for i in range(1000, 1500)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    found = {r.doc_id for r in secret_scan.with_secrets(rows).where(F.size("random") > 0).collect()}
+    assert len([i for i in found if i >= 1000]) >= 450 and len([i for i in found if i < 1000]) <= 10
+
+
 def luhn(number: str) -> bool:
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(number))]
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
@@ -292,6 +320,24 @@ def test_disclosing_words_are_reported_far_from_the_address_and_in_other_documen
     assert [(s.start, s.value) for s in found[8]] == [(7, "zorbulon")] and not found[9]
 
 
+def test_disclosing_words_equal_a_plain_count(spark):
+    # Made-up addresses.
+    rng, names = random.Random(6), ["ka", "lo", "mi", "nu", "pe", "ri", "so", "tu"]
+    texts = [" ".join([*rng.choices(names, k=3), *(f"{n}@mail.example.com" for n in rng.sample(names[:3], rng.randint(0, 2)))]) for _ in range(60)]
+    texts += ["zo ka@mail.example.com lo@mail.example.com"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [(set(re.findall(r"\S+@\S+", t)), set(re.findall(r"[a-z]+", t))) for t in texts]
+    carriers = spark.createDataFrame([((i,), sorted(v), sorted(w)) for i, (v, w) in enumerate(held) if v], "document struct<id:long>, values array<string>, words array<string>")
+    expected = set()
+    for value in set().union(*(v for v, _ in held)):
+        everything = -np.log(sum(value in v for v, _ in held) / len(held))
+        for word in set().union(*(w for _, w in held)):
+            both, alone = sum(value in v and word in w for v, w in held), sum(word in w for _, w in held)
+            if both >= private_data.LEAST_DOCUMENTS and np.log(both / alone) + everything >= private_data.LEAST_DISCLOSURE * everything:
+                expected.add(word)
+    assert {r.word for r in private_data.disclosing_words(docs, carriers).collect()} == expected and "zo" in expected
+
+
 def test_personal_data_is_generalised_or_removed(spark):
     # Made-up addresses; the second one also holds the form of an IP address.
     rows = spark.createDataFrame([(0, "é write to zb@mail.example.com, or x@10.0.0.1 now"), (1, None), (2, "")], "doc_id long, text string")
