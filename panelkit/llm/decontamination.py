@@ -4,8 +4,8 @@ Texts become templates: numbers, names and units are replaced by a placeholder
 of their type. Windows of eight template words, or of a whole
 shorter question, are matched by hash. A document
 then holds a question if one occurrence has enough of the question's windows and
-its slots are filled consistently: one value of the question always stands where
-one value of the document does. Everything runs in built-in functions.
+its slots are filled consistently: a value that the question repeats is one value
+in the document too. Different values may become equal there. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ def occurrences(matched: DataFrame) -> DataFrame:
 
 
 def consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The questions with an occurrence whose slots are filled one to one; the fullest and least changed one counts.
+    """The questions with an occurrence where each value has one counterpart; the fullest and least changed one counts.
 
     A question's slot faces the document's slot at the same distance from the
     matched windows. Only texts with a match and a placeholder are looked at.
@@ -113,10 +113,10 @@ def consistent(found: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame
     facing = open_slots.join(given, "document").where(F.col("given.at") == F.col("asked.at") + F.col("shift"))
     filled = facing.select(*key, F.col("asked.value").alias("a"), F.col("given.value").alias("b"), F.col("asked.at").alias("at")).distinct()
     checked = filled.groupBy(*key).agg(
-        F.count_distinct("a", "b").alias("pairs"), F.count_distinct("a").alias("from"), F.count_distinct("b").alias("to"),
+        F.count_distinct("a", "b").alias("pairs"), F.count_distinct("a").alias("from"),
         F.count_distinct(F.when(F.col("a") != F.col("b"), F.col("at"))).alias("changed_slots"))
     return (
-        found.join(checked, key, "left").where("pairs is null or (pairs = from and pairs = to)")
+        found.join(checked, key, "left").where("pairs is null or pairs = from")
         .groupBy("document", "item_id").agg(F.max(F.struct("share", (-F.coalesce("changed_slots", F.lit(0))).alias("kept"))).alias("best"))
         .select("document.doc_id", "item_id", "best.share", (-F.col("best.kept")).alias("changed_slots")))
 
