@@ -4,8 +4,8 @@ A hash rolls over the hashes of neighbouring lines. Where it repeats anywhere
 in the corpus, both places hold the same lines, whatever stands before them; a
 repeated chunk begins and ends where the rolling hash stops repeating, so its
 boundaries follow the content and not the offset. Bytes are compared before
-anything goes, but not the white space after a line. The first occurrence, by
-document id and place, stays. Lines are cut at sentence ends, and long sentences
+anything goes, but not the white space after a line. Of every two neighbouring
+lines the first occurrence, by document id and place, stays. Lines are cut at sentence ends, and long sentences
 further at words that their neighbours choose, so that a passage is found
 wherever it begins. Everything runs in built-in functions.
 """
@@ -30,6 +30,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 LEAST_WORDS = 25
 #: Up to this many repeated hashes (16 bytes each) are sent to every executor; more are joined by a shuffle.
 MOST_BROADCAST = 4_000_000
+#: The same for the places of repeated passages, some 50 bytes each.
+MOST_PLACES = 1_000_000
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,52 +72,89 @@ def lines_of(text: Column) -> Column:
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(LINE), F.lit(0)), lambda line: F.when(short(line), F.array(line)).otherwise(cut(line))))
 
 
-def line_pairs(docs: DataFrame) -> DataFrame:
-    """A row for each pair of neighbouring lines: document, at (from 0), first, second (without the white space after them), rolled (hash over both line hashes)."""
-    lines = saved(docs.select(F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document"), lines_of(F.col("text")).alias("lines")), "lines")
-    pair = lambda a, b: F.struct(a.alias("first"), b.alias("second"))
-    pairs = F.zip_with(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(0))), F.slice("lines", 2, F.size("lines")), pair)
-    rows = lines.select("document", F.posexplode(pairs).alias("at", "pair"))  # a filter on the lines would cut them twice
-    first, second = (F.rtrim(F.col(f"pair.{c}"), F.lit(WHITE_SPACE)) for c in ("first", "second"))
-    return rows.select("document", "at", first.alias("first"), second.alias("second"),
-                       F.xxhash64(F.xxhash64(first), F.xxhash64(second)).alias("rolled"))
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """The documents in lines, written once: document, row (the other columns), lines, and for each line its hash and number of words."""
+    def measured(line: Column) -> Column:
+        spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
+        words = F.when(line.contains("  ") | line.startswith(" "), F.size(F.split(F.trim(line), " +"))).otherwise(spaces + 1)
+        return F.struct(F.xxhash64(line).alias("hash"), words.alias("words"))
 
+    document = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    cut = docs.select(document, row, lines_of(F.col("text")).alias("lines"))
+    measures = F.transform("lines", lambda line: with_value(F.rtrim(line, F.lit(WHITE_SPACE)), measured))
+    return saved(cut.select("*", measures.alias("measures")), "lines")
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """For each document with removable chunks: document, chunks (first and last line of each, from 0)."""
-    pairs = line_pairs(docs)
+
+def line_pairs(cut: DataFrame) -> DataFrame:
+    """A row for each pair of neighbouring lines: document, at (from 0), words, last_words (of both lines), rolled (hash over both hashes)."""
+    pair = lambda a, b: F.struct(F.xxhash64(a["hash"], b["hash"]).alias("rolled"), a["words"].alias("words"), b["words"].alias("last_words"))
+    pairs = F.zip_with(F.slice("measures", 1, F.greatest(F.size("measures") - 1, F.lit(0))), F.slice("measures", 2, F.size("measures")), pair)
+    return cut.select("document", F.posexplode(pairs).alias("at", "pair")).select("document", "at", "pair.*")
+
+
+def repeated_parts(cut: DataFrame) -> DataFrame:
+    """The passages whose hashes an earlier place has: document, first, last (lines, from 0), source, shift (to the lines of that place), keep_first, keep_last.
+
+    A chunk is a run of pairs that all occurred before. It falls into parts
+    that each have one source. A line at its end that also belongs to a pair
+    first seen here is kept.
+    """
+    pairs = line_pairs(cut)
     repeated = saved(pairs.groupBy("rolled").count().where("count > 1").select("rolled"), "repeated-line-pairs")
-    if repeated.count() <= MOST_BROADCAST:
-        repeated = F.broadcast(repeated)
-    found = saved(pairs.join(repeated, "rolled"), "line-pair-places")
-    same = ["rolled", "first", "second"]  # the lines themselves, byte for byte
+    found = pairs.join(F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated, "rolled")
     # Written first, so that the join reads both sides afresh and Spark can split a passage that very many documents hold.
-    origin = saved(found.groupBy(*same).agg(F.min(F.struct("document", "at")).alias("origin")), "first-line-pairs")
-    words = lambda line: F.size(F.split(F.trim(line), r"\s+"))
-    later = found.join(origin, same).where(F.struct("document", "at") != F.col("origin")).select(
-        "document", "at", words(F.col("first")).alias("words"), words(F.col("second")).alias("last_words")).distinct()
+    origin = saved(found.groupBy("rolled").agg(F.min(F.struct("document", "at")).alias("origin")), "first-line-pairs")
+    placed = found.join(origin, "rolled").select(
+        "document", "at", "words", "last_words", F.col("origin.document").alias("source"), (F.col("origin.at") - F.col("at")).alias("shift"))
+    later = (F.col("document") != F.col("source")) | (F.col("shift") != 0)
     in_order = Window.partitionBy("document").orderBy("at")
-    chunks = later.withColumn("chunk", F.col("at") - F.row_number().over(in_order)).groupBy("document", "chunk").agg(
-        F.min("at").alias("first"), (F.max("at") + 1).alias("last"),
-        (F.sum("words") + F.max_by("last_words", "at")).alias("words"))
-    return chunks.where(F.col("words") >= LEAST_WORDS).groupBy("document").agg(
-        F.collect_list(F.struct("first", "last")).alias("chunks"))
-
-
-def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Cut repeated chunks from ``text`` and add ``removed_lines`` (sentences and pieces count as lines). Every row stays.
+    beside = lambda side, step: F.coalesce((side("at").over(in_order) == F.col("at") + step) & ~side("later").over(in_order), F.lit(False))
+    chunked = (
+        placed.repartition("document").distinct().withColumn("later", later)
+        .select("*", (F.col("at") - F.sum(F.col("later").cast("int")).over(in_order)).alias("chunk"),
+                beside(F.lag, -1).alias("keep_first"), beside(F.lead, 1).alias("keep_last")).where("later"))
+    by_source = Window.partitionBy("document", "chunk", "source", "shift").orderBy("at")
+    parts = chunked.withColumn("part", F.col("at") - F.row_number().over(by_source)).groupBy("document", "chunk", "source", "shift", "part").agg(
+        F.min("at").alias("first"), (F.max("at") + 1).alias("last"), F.sum("words").alias("words"), F.max_by("last_words", "at").alias("last_words"),
+        F.max("keep_first").alias("keep_first"), F.max("keep_last").alias("keep_last"))
+    whole = Window.partitionBy("document", "chunk")
+    words = F.sum("words").over(whole) + F.max_by("last_words", "last").over(whole)
+    return saved(parts.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).drop("chunk", "part", "words", "last_words"), "repeated-parts")
+
+
+def differing_parts(cut: DataFrame, parts: DataFrame, small: bool) -> DataFrame:
+    """The sources whose bytes differ from those of a part in spite of equal hashes: passage. Each text is read once for all its parts."""
+    at = lambda document, shift: parts.select(
+        F.col(document).alias("document"), F.struct((F.col("first") + shift).alias("first"), (F.col("last") + shift).alias("last"), "passage").alias("place"))
+    places = at("document", F.lit(0)).unionByName(at("source", F.col("shift")).distinct()).groupBy("document").agg(F.collect_list("place").alias("places"))
+    bare = lambda place: F.transform(F.slice("lines", place["first"] + 1, place["last"] - place["first"] + 1), lambda line: F.rtrim(line, F.lit(WHITE_SPACE)))
+    texts = F.transform("places", lambda place: F.struct(place["passage"].alias("passage"), F.array_join(bare(place), "\n").alias("bytes")))
+    read = cut.select("document", "lines").join(F.broadcast(places) if small else places, "document").select(F.inline(texts))
+    return read.groupBy("passage").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a <> b").select("passage")
+
+
+def without_repeated_chunks(docs: DataFrame, removed_lines: str = "removed_lines") -> DataFrame:
+    """Cut repeated chunks from ``text`` and add how many lines went (sentences and pieces count as lines). Every row stays.
 
     A null text stays null, a text that consists of repeated chunks becomes
-    empty. Rows equal in doc_id and text count as one document.
+    empty. Rows equal in doc_id and text count as one document. An existing
+    column named ``removed_lines`` is replaced.
     """
-    chunks = repeated_chunks(docs.select("doc_id", "text")).select(
-        F.col("document.doc_id").alias("_id"), F.col("document.text").alias("_hash"), "chunks")
-    joined = docs.join(chunks, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    kept = F.filter(lines_of(docs["text"]), lambda line, i: ~F.exists("chunks", lambda c: i.between(c["first"], c["last"])))
-    removed = F.aggregate("chunks", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
+    docs = docs.drop(removed_lines)
+    cut = cut_documents(docs)
+    parts = repeated_parts(cut).withColumn("passage", F.xxhash64("source", F.col("first") + F.col("shift"), F.col("last") + F.col("shift")))
+    small = parts.count() <= MOST_PLACES
+    parts = parts.join(saved(differing_parts(cut, parts, small), "differing-parts"), "passage", "left_anti")
+    first, last = F.col("first") + F.col("keep_first").cast("int"), F.col("last") - F.col("keep_last").cast("int")
+    chunks = parts.select("document", F.struct(first.alias("first"), last.alias("last")).alias("chunk")).groupBy("document").agg(
+        F.collect_list("chunk").alias("chunks"))
+    kept = F.filter("lines", lambda line, i: ~F.exists("chunks", lambda c: i.between(c["first"], c["last"])))
+    joined = cut.join(F.broadcast(chunks) if small else chunks, "document", "left").select(
+        "row", F.size("lines").alias("before"), F.when(F.col("chunks").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
     return joined.select(
-        *(F.when(F.col("chunks").isNull(), docs["text"]).otherwise(F.array_join(kept, "")).alias(c) if c == "text" else docs[c] for c in docs.columns),
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+        *(F.array_join("kept", "").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns),
+        (F.col("before") - F.size("kept")).alias(removed_lines))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
