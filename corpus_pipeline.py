@@ -12,39 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import bpe, decontamination, line_dedup, ngram_join, toxicity
-from panelkit.llm.documents import read_documents, saved
+from panelkit.llm.documents import read_documents, saved, unused_name
 from panelkit.sources.io import dataset_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the classifier, learnt from ``labels``, calls toxic."""
-    model = toxicity.fit(docs, spark.read.parquet(dataset_path(root, "labels")))
-    return model.score(docs).where("score < 0.5").drop("score")
+    score = unused_name(docs, "score")
+    return toxicity.fit(docs, spark.read.parquet(dataset_path(root, "labels"))).score(docs, score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document holds. Every document stays, if need be with an empty text."""
-    cut = line_dedup.without_repeated_chunks(docs)
-    return cut.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).drop("removed_lines")
+    removed = unused_name(docs, "removed_lines")
+    cut = line_dedup.without_repeated_chunks(docs, removed)
+    return cut.withColumn("n_chars", F.when(F.col(removed) > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)).drop(removed)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each class of near duplicates, the one with the smallest id."""
-    others = ngram_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(saved(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each class of near duplicates, the one with the smallest id.
+
+    A row without an id counts as the last of its class, and of a row that
+    arrived more than once one stays. Texts without words are no duplicates.
+    """
+    number = unused_name(docs, "number")
+    numbered = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    classes = ngram_join.similar_documents(numbered.select(F.col(number).alias("doc_id"), "text")).select(F.col("doc_id").alias(number), "component_id")
+    members = saved(classes.join(numbered.select(number, "doc_id"), number), "class-members")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", number))[number].alias("first"), F.count("*").alias("members"))
+    others = members.join(first.where("members > 1"), "component_id").where(F.col(number) != F.col("first")).select(number)
+    return numbered.join(saved(others, "near-duplicates"), number, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold questions of ``benchmark``."""
-    leaks = decontamination.contaminated(docs, spark.read.parquet(dataset_path(root, "benchmark"))).select("doc_id").distinct()
-    return docs.join(saved(leaks, "benchmark-leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold questions of ``benchmark``, also those without an id."""
+    row = F.xxhash64("doc_id", "text")
+    leaks = decontamination.contaminated(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(dataset_path(root, "benchmark")))
+    leaks = saved(leaks.select(F.col("doc_id").alias("leak")).distinct(), "benchmark-leaks")
+    return docs.join(leaks, row == F.col("leak"), "left_anti")
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Add token_ids (little-endian 32-bit integers), n_tokens, and whether they decode to the text."""
-    return bpe.with_tokens(docs).select(
-        *docs.columns, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("decodes"))
+    return bpe.with_tokens(docs, decoded="decodes", compare=True).select(
+        *docs.columns, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "decodes")
 
 
 STAGES = [

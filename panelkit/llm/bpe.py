@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 from panelkit.llm.documents import read_documents
 from panelkit.llm.pieces import PieceCache, grouped
@@ -31,6 +31,8 @@ WORDS = regex.compile(
 )
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+#: So many symbols are looked up at once when a call begins, to keep the memory for it small.
+BLOCK = 500_000
 
 
 def vocabulary_path() -> str:
@@ -56,7 +58,7 @@ class PairIndexBPE:
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         symbols = byte_symbols()
-        self.of_byte = np.array([ids[s] for s in symbols], np.int64)
+        self.of_byte = np.array([ids[s] for s in symbols], np.int32)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.size = max([*ids.values(), *self.special.values()]) + 1
         pairs = [m if isinstance(m, list) else m.split(" ") for m in spec["model"]["merges"]]
@@ -81,15 +83,15 @@ class PairIndexBPE:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or ``none`` where it never merges. Symbols below 0 separate words."""
-        keys = np.where((left < 0) | (right < 0), -1, left * self.size + right)
+        keys = np.where((left < 0) | (right < 0), -1, left.astype(np.int64) * self.size + right)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.order[at], self.none)
 
     def merge(self, symbols: np.ndarray) -> np.ndarray:
         """Apply all merges in place; merged-away positions become -2. Words are separated by -1."""
         n = len(symbols)
-        after = np.arange(1, n + 1)
-        before = np.arange(-1, n - 1)
+        after = np.arange(1, n + 1, dtype=np.int32)
+        before = np.arange(-1, n - 1, dtype=np.int32)
         positions: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -108,7 +110,9 @@ class PairIndexBPE:
                     heapq.heappush(active, rank)
                 positions[rank].append(where[start:end])
 
-        index(np.arange(n - 1), self.ranks(symbols[:-1], symbols[1:]))
+        for start in range(0, n - 1, BLOCK):
+            end = min(start + BLOCK, n - 1)
+            index(np.arange(start, end, dtype=np.int32), self.ranks(symbols[start:end], symbols[start + 1 : end + 1]))
         while active:
             rank = heapq.heappop(active)
             lists = positions.pop(rank)
@@ -141,7 +145,7 @@ class PairIndexBPE:
         fixed: list[tuple[int, int]] = []
         ends = []
         for piece in pieces:
-            for part in self.cut.split(piece) if self.cut and "<" in piece else (piece,):
+            for part in self.cut.split(piece) if self.cut and any(token in piece for token in self.special) else (piece,):
                 if part in self.special:
                     fixed.append((len(data), self.special[part]))
                     data += b"?\n"
@@ -170,29 +174,32 @@ class PairIndexBPE:
 
 
 def with_tokens(docs: DataFrame, text: str = "text", ids: str = "token_ids", decoded: str = "decoded_text",
-                vocabulary: str | None = None) -> DataFrame:
+                vocabulary: str | None = None, compare: bool = False) -> DataFrame:
     """Add each text's token ids and the text decoded from them.
 
     ``ids`` holds little-endian unsigned 32-bit integers, the layout of binary
     token files. A null text counts as empty: no ids, and an empty decoded
     text. Other columns pass through; existing columns of the two names are
-    replaced. ``vocabulary`` is a path on the submitting machine.
+    replaced. ``vocabulary`` is a path on the submitting machine. With
+    ``compare``, ``decoded`` only says whether decoding gives the text back.
     """
     with open(vocabulary or vocabulary_path(), encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.drop(ids, decoded)
-    schema = StructType([*docs.schema.fields, StructField(ids, BinaryType()), StructField(decoded, StringType())])
+    schema = StructType([*docs.schema.fields, StructField(ids, BinaryType()), StructField(decoded, BooleanType() if compare else StringType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = PairIndexBPE(shared.value)
         cache = PieceCache(bpe.encode_pieces, bpe.special)
         for batch in batches:
             start = 0
-            for texts in grouped(batch.column(text).to_pylist()):
+            for texts in grouped(value.as_py() for value in batch.column(text)):
                 found = cache.encode(texts)
                 rows = batch.slice(start, len(texts))
                 start += len(texts)
-                columns = [*rows.columns, pa.array(found, pa.binary()), pa.array(map(bpe.decode, found), pa.string())]
+                back = map(bpe.decode, found)
+                last = pa.array(map(str.__eq__, back, texts), pa.bool_()) if compare else pa.array(back, pa.string())
+                columns = [*rows.columns, pa.array(found, pa.binary()), last]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return docs.mapInArrow(encode, schema)

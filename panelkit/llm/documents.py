@@ -31,6 +31,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it as long as ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def scan_partitions(df: DataFrame) -> int:
     """How many tasks read ``df``; it grows with the input and needs no job."""
     return max(1, df.rdd.getNumPartitions())

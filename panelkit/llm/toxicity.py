@@ -54,13 +54,16 @@ class ToxicityModel:
     weights: np.ndarray
     intercept: float
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the probability that a text is toxic. Null and empty texts get that of a text without evidence."""
+    def score(self, docs: DataFrame, column: str = "score") -> DataFrame:
+        """Add the probability that a text is toxic; an existing column of that name is replaced.
+
+        Null and empty texts get that of a text without evidence.
+        """
         table = np.zeros(BUCKETS, np.float32)
         table[self.buckets] = self.weights
         shared, intercept = docs.sparkSession.sparkContext.broadcast(table), self.intercept
-        docs = docs.drop("score")
-        schema = StructType([*docs.schema.fields]).add("score", "double")
+        docs = docs.drop(column)
+        schema = StructType([*docs.schema.fields]).add(column, "double")
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weight = shared.value
