@@ -94,7 +94,7 @@ def line_pairs(cut: DataFrame) -> DataFrame:
 
 
 def repeated_parts(cut: DataFrame) -> DataFrame:
-    """The passages whose hashes an earlier place has: document, first, last (lines, from 0), source, shift (to the lines of that place), keep_first, keep_last.
+    """The passages whose hashes an earlier place has: document, chunk, first, last (lines, from 0), source, shift (to the lines of that place), keep_first, keep_last.
 
     A chunk is a run of pairs that all occurred before. It falls into parts
     that each have one source. A line at its end that also belongs to a pair
@@ -120,7 +120,7 @@ def repeated_parts(cut: DataFrame) -> DataFrame:
         F.max("keep_first").alias("keep_first"), F.max("keep_last").alias("keep_last"))
     whole = Window.partitionBy("document", "chunk")
     words = F.sum("words").over(whole) + F.max_by("last_words", "last").over(whole)
-    return saved(parts.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).drop("chunk", "part", "words", "last_words"), "repeated-parts")
+    return saved(parts.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).drop("part", "words", "last_words"), "repeated-parts")
 
 
 def differing_parts(cut: DataFrame, parts: DataFrame, small: bool) -> DataFrame:
@@ -145,16 +145,17 @@ def without_repeated_chunks(docs: DataFrame, removed_lines: str = "removed_lines
     cut = cut_documents(docs)
     parts = repeated_parts(cut).withColumn("passage", F.xxhash64("source", F.col("first") + F.col("shift"), F.col("last") + F.col("shift")))
     small = parts.count() <= MOST_PLACES
-    parts = parts.join(saved(differing_parts(cut, parts, small), "differing-parts"), "passage", "left_anti")
+    differing = saved(differing_parts(cut, parts, small), "differing-parts").withColumn("differs", F.lit(True))
     first, last = F.col("first") + F.col("keep_first").cast("int"), F.col("last") - F.col("keep_last").cast("int")
-    chunks = parts.select("document", F.struct(first.alias("first"), last.alias("last")).alias("chunk")).groupBy("document").agg(
-        F.collect_list("chunk").alias("chunks"))
+    chunks = (
+        parts.join(differing, "passage", "left").groupBy("document", "chunk")
+        .agg(F.min(first).alias("first"), F.max(last).alias("last"), F.count("differs").alias("differing"))
+        .where("differing = 0 and first <= last").groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("chunks")))
     kept = F.filter("lines", lambda line, i: ~F.exists("chunks", lambda c: i.between(c["first"], c["last"])))
-    joined = cut.join(F.broadcast(chunks) if small else chunks, "document", "left").select(
-        "row", F.size("lines").alias("before"), F.when(F.col("chunks").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
-    return joined.select(
-        *(F.array_join("kept", "").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns),
-        (F.col("before") - F.size("kept")).alias(removed_lines))
+    text = F.array_join(F.when(F.col("chunks").isNull(), F.col("lines")).otherwise(kept), "")
+    removed = F.aggregate("chunks", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
+    return cut.join(F.broadcast(chunks) if small else chunks, "document", "left").select(
+        *(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), F.coalesce(removed, F.lit(0)).alias(removed_lines))
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
