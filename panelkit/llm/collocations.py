@@ -27,7 +27,7 @@ from panelkit.llm.double_array import DoubleArrayTrie
 
 MOST_PHRASES = 2_000_000
 #: Characters of text, and places in it, that a task handles at a time.
-CHARACTERS, PLACES = 2_000_000, 2_000_000
+CHARACTERS, PLACES = 1_000_000, 1_000_000
 #: Letters A-Z become small, a tab a space, and marks that end a piece line breaks.
 PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 9 * b"\n")
@@ -40,7 +40,7 @@ def words_of(texts: Iterable[str]) -> list[bytes]:
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """The same rows, few at once, because their texts take several times their size while they are cut into words."""
+    """The same rows, few at once, because working on them takes several times their size."""
     for batch in batches:
         yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
@@ -139,7 +139,7 @@ def longer_phrases(places: DataFrame, length: int) -> DataFrame:
             cells, n = np.unique(np.concatenate(held), return_counts=True)
             return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
-        for batch in batches:
+        for batch in in_slices(batches):
             numbers, states = map(flat, batch.columns)
             safe = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
             held.append(states[safe].astype(np.int64) << 32 | numbers[safe + length - 1])
@@ -165,7 +165,7 @@ def advanced(places: DataFrame, phrases: DataFrame, total: int, length: int) ->
         shared = places.sparkSession.sparkContext.broadcast(trie)
 
         def step(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in in_slices(batches):
                 numbers, states, reached = map(flat, batch.columns)
                 following = shared.value.advance(states, np.concatenate([numbers[length - 1 :], np.zeros(length - 1, np.int32)])[: len(states)])
                 if len(reached):  # by an earlier block of phrases
