@@ -133,7 +133,7 @@ def nodes_with_partners(docs: DataFrame) -> DataFrame:
     ``tokens`` holds the shared ones, rarest first (by powers of two of the
     number of nodes that have them, then by hash).
     """
-    parts = 2 * scan_partitions(docs)
+    parts = 4 * scan_partitions(docs)  # a task holds all shingles of one part
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
