@@ -33,6 +33,8 @@ WORDS = regex.compile(
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: So many symbols are looked up at once when a call begins, to keep the memory for it small.
 BLOCK = 500_000
+#: Characters of text that a task encodes at a time.
+CHARACTERS = 2_000_000
 
 
 def vocabulary_path() -> str:
@@ -193,7 +195,7 @@ def with_tokens(docs: DataFrame, text: str = "text", ids: str = "token_ids", dec
         cache = PieceCache(bpe.encode_pieces, bpe.special)
         for batch in batches:
             start = 0
-            for texts in grouped(value.as_py() for value in batch.column(text)):
+            for texts in grouped((value.as_py() for value in batch.column(text)), CHARACTERS):
                 found = cache.encode(texts)
                 rows = batch.slice(start, len(texts))
                 start += len(texts)
