@@ -2,60 +2,56 @@
 
 from __future__ import annotations
 
-import random
-
 import numpy as np
 
 
 class DoubleArrayTrie:
     """Transitions (state, symbol) -> target, all positive integers; 0 is no state.
 
-    A state's children stand at its base plus their symbol, and the slot names
-    the state it belongs to, so a transition is one look-up without a search.
+    One array names the transition that a slot holds, the other its target. A
+    transition stands in the first slot that was free from its own place on.
+    At least half of the slots stay free, so few are looked at, and all
+    transitions are placed together: building takes time in proportion to their
+    number, however many symbols a state has.
     """
 
     def __init__(self, states: np.ndarray, symbols: np.ndarray, targets: np.ndarray):
-        order = np.lexsort((symbols, states))
-        states, symbols, targets = (np.asarray(a, np.int64)[order] for a in (states, symbols, targets))
-        self.size = 2 * len(states) + int(symbols.max(initial=0)) + 64
-        self.base = np.zeros(int(states.max(initial=0)) + 1, np.int64)
-        self.owner = np.zeros(self.size, np.int32)
-        self.target = np.zeros(self.size, np.int32)
-        places = random.Random(len(states))
-        parents, first, children = np.unique(states, return_index=True, return_counts=True)
-        widest = np.argsort(-children, kind="stable")
-        widest = widest[children[widest] > 1]
-        for parent, start, n in zip(parents[widest].tolist(), first[widest].tolist(), children[widest].tolist(), strict=True):
-            self.base[parent] = self.room(symbols[start : start + n], places.random())
-            self.owner[self.base[parent] + symbols[start : start + n]] = parent
-        # A single child fits any free slot, so all of them are placed at once.
-        single = first[children == 1]
-        free = np.flatnonzero(self.owner == 0)[: len(single)]
-        self.base[states[single]] = free - symbols[single]
-        self.owner[free] = states[single]
-        self.target[self.base[states] + symbols] = targets
-
-    def room(self, symbols: np.ndarray, place: float, window: int = 64) -> int:
-        """A base at which the slots of all ``symbols`` are free, looked for from ``place`` (0 to 1) on, so that slots fill evenly."""
-        low, high = -int(symbols[0]), self.size - int(symbols[-1])
-        start, tries = int(place * (high - low)), 0
-        while tries * window < high - low:
-            bases = low + (start + tries * window + np.arange(window)) % (high - low)
-            fits = ~self.owner[bases[:, None] + symbols].any(axis=1)
-            if fits.any():
-                return int(bases[fits.argmax()])
-            tries += 1
-        base = self.size - int(symbols[0])
-        grown = self.size + int(symbols[-1] - symbols[0]) + 1
-        self.owner, self.target = (np.concatenate([a, np.zeros(grown - self.size, a.dtype)]) for a in (self.owner, self.target))
-        self.size = grown
-        return base
+        cells, targets = self.cells(states, symbols), np.asarray(targets, np.int32)
+        self.bits = max(6, (2 * len(cells)).bit_length())
+        self.owner = np.zeros(1 << self.bits, np.int64)
+        self.target = np.zeros(1 << self.bits, np.int32)
+        slots = self.places(cells)
+        while len(cells):
+            free = self.owner[slots] == 0
+            self.owner[slots[free]] = cells[free]  # one of those that want the same slot gets it
+            placed = self.owner[slots] == cells
+            self.target[slots[placed]] = targets[placed]
+            cells, targets, slots = cells[~placed], targets[~placed], self.next(slots[~placed])
+
+    @staticmethod
+    def cells(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """State and symbol as one number."""
+        return np.asarray(states, np.int64) << 32 | np.asarray(symbols, np.int64)
+
+    def places(self, cells: np.ndarray) -> np.ndarray:
+        """The slot from which each transition is looked for; neighbouring numbers get distant ones."""
+        mixed = cells.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def next(self, slots: np.ndarray) -> np.ndarray:
+        return slots + 1 & (1 << self.bits) - 1
 
     def advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The state after each symbol, 0 where there is none."""
-        known = (states > 0) & (states < len(self.base)) & (symbols > 0)
-        states = np.where(known, states, 0)
-        slots = self.base[states] + symbols
-        known &= (slots >= 0) & (slots < self.size)
-        slots = np.where(known, slots, 0)
-        return np.where(known & (self.owner[slots] == states), self.target[slots], 0).astype(np.int32)
+        reached = np.zeros(len(states), np.int32)
+        asked = np.flatnonzero((states > 0) & (symbols > 0))
+        cells = self.cells(states[asked], symbols[asked])
+        slots = self.places(cells)
+        while len(asked):
+            owner = self.owner[slots]
+            found = owner == cells
+            reached[asked[found]] = self.target[slots[found]]
+            more = ~found & (owner != 0)
+            asked, cells, slots = asked[more], cells[more], self.next(slots[more])
+        return reached

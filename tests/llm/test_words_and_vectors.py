@@ -27,6 +27,15 @@ def test_trie_takes_exactly_its_transitions():
     assert (trie.advance(cells[:, 0], cells[:, 1]) == np.arange(1, len(cells) + 1)).all()
 
 
+def test_trie_stays_small_when_many_states_have_many_symbols():
+    rng = np.random.default_rng(3)
+    symbols = np.concatenate([rng.choice(5000, 500, replace=False) + 1 for _ in range(100)])
+    states = np.repeat(np.arange(1, 101), 500)
+    trie = DoubleArrayTrie(states, symbols, np.arange(1, len(states) + 1))
+    assert len(trie.target) <= 4 * len(states)
+    assert (trie.advance(states, symbols) == np.arange(1, len(states) + 1)).all()
+
+
 def plain_collocations(rows, least, top):
     counts, out = {}, set()
     for text, lang in rows:
