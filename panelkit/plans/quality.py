@@ -245,12 +245,14 @@ FROM country_temperatures GROUP BY ALL
 def reading_conflicts(readings: DataFrame) -> DataFrame:
     """Country-months reported with two or more different temperatures.
 
-    Rows are dealt out by country and month once. Both aggregates then find
-    theirs in place: the first counts each value, the second counts the values
-    and sums the rows.
+    Rows are dealt out by country and month once, to more tasks the more files
+    there are to read, so that a task's groups fit its memory. Both aggregates
+    then find theirs in place: the first counts each value, the second counts
+    the values and sums the rows.
     """
+    tasks = 8 * readings.rdd.getNumPartitions()
     typed = typed_readings(readings).select(
-        F.col("clean_country").alias("country"), "year", "month", "valid_temperature").repartition("country", "year", "month")
+        F.col("clean_country").alias("country"), "year", "month", "valid_temperature").repartition(tasks, "country", "year", "month")
     per_value = typed.groupBy(
         "country", "year", "month", F.col("valid_temperature").alias("temperature")
     ).agg(F.count("valid_temperature").alias("_n")).filter(F.col("_n") > 0)

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from panelkit.plans import rollups
+import datetime
+
+import pytest
+
+from panelkit.plans import quality, rollups
+from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming import pipelines
 
 
+@pytest.fixture
+def readings(spark):
+    at = datetime.datetime(2013, 10, 1)
+    rows = [("01-01-1990" if i % 9 else "unknown", str(i % 4), "0.1", f"Land {i % 5}", at + datetime.timedelta(minutes=17 * i)) for i in range(400)]
+    return spark.createDataFrame(rows, COUNTRY_TEMPERATURES)
+
+
 def test_more_tasks_fit_more_entities(spark, monkeypatch):
     monkeypatch.setattr(rollups, "TASK_ENTITIES", 1)
     count = 4 * spark.sparkContext.defaultParallelism + 3
@@ -14,3 +26,9 @@ def test_more_tasks_fit_more_entities(spark, monkeypatch):
     found = rollups.hidden_rollups(spark.createDataFrame(panel, "Entity string, Year int, Annual_CO2_emissions double"))
     assert found.rdd.getNumPartitions() == count
     assert {("sum", "e000"), ("sum", "e001")} <= {tuple(r) for r in found.collect()}
+
+
+def test_more_tasks_compare_readings_of_more_files(readings):
+    found = quality.reading_conflicts(readings.repartition(5))
+    assert found.rdd.getNumPartitions() == 40
+    assert found.count() == 5
