@@ -241,12 +241,18 @@ def stream_arrivals_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sliding_arrivals_table(spark: SparkSession, table_root: str, hours: int = 6) -> DataFrame:
-    """Arrivals and countries in windows of ``hours`` hours, one starting each hour, from the hourly counts."""
+    """Arrivals and countries in windows of ``hours`` hours, one starting each hour, from the hourly counts.
+
+    A country counts in a window at its first busy hour there, which is the one
+    whose busy hour before lies ahead of the window. So windows add up numbers
+    and hold no lists of countries.
+    """
     starts = F.array(*[F.timestamp_add("HOUR", F.lit(-i), F.col("window_start")) for i in range(hours)])
-    hourly = hourly_arrivals_table(spark, table_root)
-    return hourly.select(F.explode(starts).alias("window_start"), "country", "readings").groupBy("window_start").agg(
+    before = F.lag("window_start").over(Window.partitionBy("country").orderBy("window_start"))
+    hourly = hourly_arrivals_table(spark, table_root).withColumn("_before", before)
+    return hourly.select(F.explode(starts).alias("window_start"), "_before", "readings").groupBy("window_start").agg(
         F.sum("readings").alias("readings"),
-        (F.count_distinct("country") + F.max(F.col("country").isNull().cast("long"))).alias("countries"))
+        F.count_if(F.col("_before").isNull() | (F.col("_before") < F.col("window_start"))).alias("countries"))
 
 
 def stream_arrivals_sliding(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from panelkit.plans import quality, rollups
+from panelkit.sources import io
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming import pipelines
 
@@ -32,3 +33,11 @@ def test_more_tasks_compare_readings_of_more_files(readings):
     found = quality.reading_conflicts(readings.repartition(5))
     assert found.rdd.getNumPartitions() == 40
     assert found.count() == 5
+
+
+def test_sliding_windows_hold_no_lists_of_countries(spark, readings, tmp_path):
+    readings.write.parquet(io.dataset_path(str(tmp_path), "country_temperatures"))
+    pipelines.hourly_arrivals_stream(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoints")
+    table = pipelines.sliding_arrivals_table(spark, f"{tmp_path}/out")
+    assert "distinct" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert table.agg({"readings": "sum"}).first()[0] == 6 * 400
