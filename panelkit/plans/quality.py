@@ -143,11 +143,7 @@ def classify_readings(readings: DataFrame) -> DataFrame:
 
 
 def split_classified(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split :func:`classify_readings` output into (clean typed rows, quarantined raw rows).
-
-    Persist ``classified`` first when both sides are written, so each
-    reading is parsed once.
-    """
+    """Split :func:`classify_readings` output into (clean typed rows, quarantined raw rows)."""
     clean = classified.filter(F.col("reason").isNull()).select(
         "year", "month", F.col("clean_country").alias("country"), "temperature", "uncertainty", "received_at"
     )

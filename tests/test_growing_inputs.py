@@ -6,7 +6,7 @@ import datetime
 
 import pytest
 
-from panelkit.plans import quality, rollups
+from panelkit.plans import jobs, quality, rollups
 from panelkit.sources import io
 from panelkit.sources.schemas import COUNTRY_TEMPERATURES
 from panelkit.streaming import pipelines
@@ -41,3 +41,16 @@ def test_sliding_windows_hold_no_lists_of_countries(spark, readings, tmp_path):
     table = pipelines.sliding_arrivals_table(spark, f"{tmp_path}/out")
     assert "distinct" not in table._jdf.queryExecution().optimizedPlan().toString()
     assert table.agg({"readings": "sum"}).first()[0] == 6 * 400
+
+
+@pytest.mark.parametrize("split", ["batch"])
+def test_parsed_readings_are_not_kept(spark, readings, tmp_path, monkeypatch, split):
+    readings.write.parquet(io.dataset_path(str(tmp_path), "country_temperatures"))
+    kept = []
+    monkeypatch.setattr(type(readings), "persist", lambda df, *_: kept.append(df) or df)
+    if split == "batch":
+        assert jobs.quarantine_readings(spark, str(tmp_path), f"{tmp_path}/out") == {"clean_readings": 355, "quarantined_readings": 45}
+    else:
+        pipelines.clean_readings_stream(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoints")
+        assert [spark.read.parquet(f"{tmp_path}/out/{n}").count() for n in ("clean_readings", "quarantined_readings")] == [355, 45]
+    assert not kept
