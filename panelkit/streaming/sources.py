@@ -128,19 +128,16 @@ def batch_partitioned_sink(
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each output under ``<root>/<name>/batch=<id>``.
 
-    ``prepare`` (for example parsing) runs once per batch and its result is
-    persisted while every output is written from it. Each batch overwrites
-    only its own folders, so a replayed batch replaces its earlier attempt
-    instead of appending a second copy. Reading ``<root>/<name>`` gives every
-    batch's rows (drop the ``batch`` column).
+    Every output is written from the batch's files, through ``prepare`` (for
+    example parsing): prepared rows take many times the space of their files,
+    so none are kept in between. Each batch overwrites only its own folders, so
+    a replayed batch replaces its earlier attempt instead of appending a second
+    copy. Reading ``<root>/<name>`` gives every batch's rows (drop the
+    ``batch`` column).
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = (prepare(batch) if prepare is not None else batch).persist()
-        try:
-            for name, df in outputs(staged).items():
-                df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/{BATCH}={batch_id}")
-        finally:
-            staged.unpersist()
+        for name, df in outputs(prepare(batch) if prepare is not None else batch).items():
+            df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}/{BATCH}={batch_id}")
 
     return apply

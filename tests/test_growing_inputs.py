@@ -43,7 +43,7 @@ def test_sliding_windows_hold_no_lists_of_countries(spark, readings, tmp_path):
     assert table.agg({"readings": "sum"}).first()[0] == 6 * 400
 
 
-@pytest.mark.parametrize("split", ["batch"])
+@pytest.mark.parametrize("split", ["batch", "stream"])
 def test_parsed_readings_are_not_kept(spark, readings, tmp_path, monkeypatch, split):
     readings.write.parquet(io.dataset_path(str(tmp_path), "country_temperatures"))
     kept = []
