@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import glob
 
 import pytest
 
@@ -54,3 +55,10 @@ def test_parsed_readings_are_not_kept(spark, readings, tmp_path, monkeypatch, sp
         pipelines.clean_readings_stream(spark, str(tmp_path), f"{tmp_path}/out", f"{tmp_path}/checkpoints")
         assert [spark.read.parquet(f"{tmp_path}/out/{n}").count() for n in ("clean_readings", "quarantined_readings")] == [355, 45]
     assert not kept
+
+
+def test_csv_exports_come_in_several_files(spark, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(io, "CSV_FILE_ROWS", 150)
+    io.write_csv(readings.coalesce(1), f"{tmp_path}/export")
+    assert len(glob.glob(f"{tmp_path}/export/*.csv")) == 3
+    assert io.read_csv(spark, f"{tmp_path}/export", COUNTRY_TEMPERATURES).exceptAll(readings).count() == 0
