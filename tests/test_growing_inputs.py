@@ -62,3 +62,11 @@ def test_csv_exports_come_in_several_files(spark, readings, tmp_path, monkeypatc
     io.write_csv(readings.coalesce(1), f"{tmp_path}/export")
     assert len(glob.glob(f"{tmp_path}/export/*.csv")) == 3
     assert io.read_csv(spark, f"{tmp_path}/export", COUNTRY_TEMPERATURES).exceptAll(readings).count() == 0
+
+
+def test_exports_in_several_files_keep_their_types(spark, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(io, "CSV_FILE_ROWS", 150)
+    io.write_csv(readings.coalesce(1), f"{tmp_path}/export")
+    columns = jobs.land_inferred(spark, f"{tmp_path}/export", f"{tmp_path}/landed")
+    assert [t for _, _, t in columns] == ["string", "int", "double", "string", "timestamp"]
+    assert spark.read.parquet(f"{tmp_path}/landed").count() == 400
