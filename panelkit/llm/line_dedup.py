@@ -28,10 +28,12 @@ MOST_WORDS, NEIGHBOURS = 12, 7
 WHITE_SPACE = " \t\n\x0b\f\r"
 #: Repeated chunks of fewer words stay: license notes, headings, greetings.
 LEAST_WORDS = 25
-#: Up to this many repeated hashes (16 bytes each) are sent to every executor; more are joined by a shuffle.
-MOST_BROADCAST = 4_000_000
-#: The same for the places of repeated passages, some 50 bytes each.
-MOST_PLACES = 1_000_000
+#: Every executor gets a bit set that tells which hashes may be repeated: at least so many bits for each, but at most 64 MB.
+BITS_EACH, MOST_BITS = 16, 2**29
+#: Bits in one row of the bit set: 2**10 words of 2**6 bits.
+ROW_BITS = 2**16
+#: Up to this many repeated chunks (some 50 bytes each) are sent to every executor; more are joined by a shuffle.
+MOST_CHUNKS = 1_000_000
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,9 +65,9 @@ def pieces_of(words: Column, after: Column) -> Column:
 def lines_of(text: Column) -> Column:
     """The lines and sentences of a text, long ones in pieces."""
     def cut(line: Column) -> Column:
-        bare = F.rtrim(line, F.lit(WHITE_SPACE))
-        after = F.substring(line, F.length(bare) + 1, F.length(line))
-        return with_value(F.split(bare, " ", -1), lambda words: F.when(F.size(words) > MOST_WORDS, pieces_of(words, after)).otherwise(F.array(line)))
+        visible = bare(line)
+        after = F.substring(line, F.length(visible) + 1, F.length(line))
+        return with_value(F.split(visible, " ", -1), lambda words: F.when(F.size(words) > MOST_WORDS, pieces_of(words, after)).otherwise(F.array(line)))
 
     # A line of so few bytes cannot hold more words.
     short = lambda line: F.octet_length(line) <= 2 * MOST_WORDS
@@ -73,65 +75,84 @@ def lines_of(text: Column) -> Column:
 
 
 def cut_documents(docs: DataFrame) -> DataFrame:
-    """The documents in lines, written once: document, row (the other columns), lines, and for each line its hash and number of words."""
-    def measured(line: Column) -> Column:
+    """The documents in lines, written once: document, row (the other columns), lines, and the number of words of each line."""
+    def count_words(line: Column) -> Column:
         spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-        words = F.when(line.contains("  ") | line.startswith(" "), F.size(F.split(F.trim(line), " +"))).otherwise(spaces + 1)
-        return F.struct(F.xxhash64(line).alias("hash"), words.alias("words"))
+        return F.when(line.contains("  ") | line.startswith(" "), F.size(F.split(F.trim(line), " +"))).otherwise(spaces + 1)
 
     document = F.struct("doc_id", F.xxhash64("text").alias("text")).alias("document")
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
     cut = docs.select(document, row, lines_of(F.col("text")).alias("lines"))
-    measures = F.transform("lines", lambda line: with_value(F.rtrim(line, F.lit(WHITE_SPACE)), measured))
-    return saved(cut.select("*", measures.alias("measures")), "lines")
+    return saved(cut.select("*", F.transform("lines", lambda line: with_value(bare(line), count_words)).alias("words")), "lines")
 
 
-def line_pairs(cut: DataFrame) -> DataFrame:
-    """A row for each pair of neighbouring lines: document, at (from 0), words, last_words (of both lines), rolled (hash over both hashes)."""
-    pair = lambda a, b: F.struct(F.xxhash64(a["hash"], b["hash"]).alias("rolled"), a["words"].alias("words"), b["words"].alias("last_words"))
-    pairs = F.zip_with(F.slice("measures", 1, F.greatest(F.size("measures") - 1, F.lit(0))), F.slice("measures", 2, F.size("measures")), pair)
+def bare(line: Column) -> Column:
+    """A line without the white space after it."""
+    return F.rtrim(line, F.lit(WHITE_SPACE))
+
+
+def line_pairs(cut: DataFrame, texts: bool = False) -> DataFrame:
+    """A row for each pair of neighbouring lines: document, at (from 0), words, last_words (of both lines), rolled (hash over both hashes), on demand line, next_line."""
+    measures = F.zip_with("lines", "words", lambda line, words: F.struct(
+        F.xxhash64(bare(line)).alias("hash"), words.alias("words"), *([line.alias("line")] if texts else [])))
+    pair = lambda a, b: F.struct(
+        F.xxhash64(a["hash"], b["hash"]).alias("rolled"), a["words"].alias("words"), b["words"].alias("last_words"),
+        *([a["line"].alias("line"), b["line"].alias("next_line")] if texts else []))
+    pairs = with_value(measures, lambda m: F.zip_with(F.slice(m, 1, F.greatest(F.size(m) - 1, F.lit(0))), F.slice(m, 2, F.size(m)), pair))
     return cut.select("document", F.posexplode(pairs).alias("at", "pair")).select("document", "at", "pair.*")
 
 
-def repeated_parts(cut: DataFrame) -> DataFrame:
-    """The passages whose hashes an earlier place has: document, chunk, first, last (lines, from 0), source, shift (to the lines of that place), keep_first, keep_last.
+def bit_set(hashes: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """A table of bits in which each hash has set one, and their number. It takes a fraction of the hashes' memory, on the driver as well."""
+    bits = ROW_BITS
+    while bits < min(MOST_BITS, BITS_EACH * hashes.count()):
+        bits *= 2
+    place = F.col(column).bitwiseAND(F.lit(bits - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    # A row for every word of 64 bits, so that none is missing in the arrays.
+    blank = hashes.sparkSession.range(bits // 64).select(F.col("id").alias("word"), F.lit(0).cast("long").alias("ones"))
+    words = hashes.select(F.shiftright(place, 6).alias("word"), one.alias("ones")).unionByName(blank).groupBy("word").agg(F.bit_or("ones").alias("ones"))
+    rows = words.groupBy(F.shiftright("word", 10).alias("bits_row")).agg(F.sort_array(F.collect_list(F.struct("word", "ones")))["ones"].alias("bits"))
+    return saved(rows, "repeated-bits"), bits
+
+
+def maybe_among(rows: DataFrame, column: str, table: DataFrame, bits: int) -> DataFrame:
+    """The rows whose hash is in the set, and a few others that share a bit with one."""
+    place = F.col(column).bitwiseAND(F.lit(bits - 1))
+    found = rows.withColumn("bits_row", F.shiftright(place, 16)).join(F.broadcast(table), "bits_row")
+    word = F.get("bits", F.shiftright(place, 6).bitwiseAND(F.lit(2**10 - 1)).cast("int"))
+    return found.where(F.getbit(word, place.bitwiseAND(F.lit(63)).cast("int")) == 1).drop("bits_row", "bits")
 
-    A chunk is a run of pairs that all occurred before. It falls into parts
-    that each have one source. A line at its end that also belongs to a pair
-    first seen here is kept.
+
+def repeated_chunks(cut: DataFrame) -> DataFrame:
+    """The lines that an earlier place has: document, first, last (from 0).
+
+    A chunk is a run of pairs that all occurred before. A line at its end that
+    also belongs to a pair first seen here is kept. Pairs of equal hash but
+    different bytes don't count as repeated.
     """
-    pairs = line_pairs(cut)
-    repeated = saved(pairs.groupBy("rolled").count().where("count > 1").select("rolled"), "repeated-line-pairs")
-    found = pairs.join(F.broadcast(repeated) if repeated.count() <= MOST_BROADCAST else repeated, "rolled")
-    # Written first, so that the join reads both sides afresh and Spark can split a passage that very many documents hold.
-    origin = saved(found.groupBy("rolled").agg(F.min(F.struct("document", "at")).alias("origin")), "first-line-pairs")
-    placed = found.join(origin, "rolled").select(
-        "document", "at", "words", "last_words", F.col("origin.document").alias("source"), (F.col("origin.at") - F.col("at")).alias("shift"))
-    later = (F.col("document") != F.col("source")) | (F.col("shift") != 0)
+    repeated = saved(line_pairs(cut).groupBy("rolled").count().where("count > 1").select("rolled"), "repeated-line-pairs")
+    table, bits = bit_set(repeated, "rolled")
+    both = F.concat_ws("\n", bare(F.col("line")), bare(F.col("next_line")))
+    first = maybe_among(line_pairs(cut, texts=True), "rolled", table, bits).withColumn("bytes", both).groupBy("rolled").agg(
+        F.min(F.struct("document", "at")).alias("origin"), F.count("*").alias("places"), (F.min("bytes") != F.max("bytes")).alias("differs"))
+    # 1: the first of several places, 2: the only one, which merely shares a bit with others.
+    first = saved(first.select("origin.*", F.when(F.col("places") > 1, 1).otherwise(2).alias("seen"), F.when(F.col("differs"), F.col("rolled")).alias("rolled")), "first-line-pairs")
+    differing = first.where("rolled is not null").select("rolled")
+    found = maybe_among(line_pairs(cut), "rolled", table, bits).join(F.broadcast(differing), "rolled", "left_anti")
+    marks = first.where("rolled is null").select("document", "at", F.lit(0).alias("words"), F.lit(0).alias("last_words"), "seen")
+    placed = (
+        found.select("document", "at", "words", "last_words", F.lit(0).alias("seen")).unionByName(marks).repartition("document")
+        .groupBy("document", "at").agg(*(F.max(c).alias(c) for c in ("words", "last_words", "seen"))).where("seen < 2").withColumn("later", F.col("seen") == 0))
     in_order = Window.partitionBy("document").orderBy("at")
     beside = lambda side, step: F.coalesce((side("at").over(in_order) == F.col("at") + step) & ~side("later").over(in_order), F.lit(False))
-    chunked = (
-        placed.repartition("document").distinct().withColumn("later", later)
-        .select("*", (F.col("at") - F.sum(F.col("later").cast("int")).over(in_order)).alias("chunk"),
-                beside(F.lag, -1).alias("keep_first"), beside(F.lead, 1).alias("keep_last")).where("later"))
-    by_source = Window.partitionBy("document", "chunk", "source", "shift").orderBy("at")
-    parts = chunked.withColumn("part", F.col("at") - F.row_number().over(by_source)).groupBy("document", "chunk", "source", "shift", "part").agg(
-        F.min("at").alias("first"), (F.max("at") + 1).alias("last"), F.sum("words").alias("words"), F.max_by("last_words", "at").alias("last_words"),
-        F.max("keep_first").alias("keep_first"), F.max("keep_last").alias("keep_last"))
-    whole = Window.partitionBy("document", "chunk")
-    words = F.sum("words").over(whole) + F.max_by("last_words", "last").over(whole)
-    return saved(parts.withColumn("words", words).where(F.col("words") >= LEAST_WORDS).drop("part", "words", "last_words"), "repeated-parts")
-
-
-def differing_parts(cut: DataFrame, parts: DataFrame, small: bool) -> DataFrame:
-    """The sources whose bytes differ from those of a part in spite of equal hashes: passage. Each text is read once for all its parts."""
-    at = lambda document, shift: parts.select(
-        F.col(document).alias("document"), F.struct((F.col("first") + shift).alias("first"), (F.col("last") + shift).alias("last"), "passage").alias("place"))
-    places = at("document", F.lit(0)).unionByName(at("source", F.col("shift")).distinct()).groupBy("document").agg(F.collect_list("place").alias("places"))
-    bare = lambda place: F.transform(F.slice("lines", place["first"] + 1, place["last"] - place["first"] + 1), lambda line: F.rtrim(line, F.lit(WHITE_SPACE)))
-    texts = F.transform("places", lambda place: F.struct(place["passage"].alias("passage"), F.array_join(bare(place), "\n").alias("bytes")))
-    read = cut.select("document", "lines").join(F.broadcast(places) if small else places, "document").select(F.inline(texts))
-    return read.groupBy("passage").agg(F.min("bytes").alias("a"), F.max("bytes").alias("b")).where("a <> b").select("passage")
+    chunks = (
+        placed.select("*", (F.col("at") - F.sum(F.col("later").cast("int")).over(in_order)).alias("chunk"),
+                      beside(F.lag, -1).cast("int").alias("keep_first"), beside(F.lead, 1).cast("int").alias("keep_last")).where("later")
+        .groupBy("document", "chunk").agg(
+            (F.min("at") + F.max("keep_first")).alias("first"), (F.max("at") + 1 - F.max("keep_last")).alias("last"),
+            (F.sum("words") + F.max(F.struct("at", "last_words"))["last_words"]).alias("words")))
+    return saved(chunks.where((F.col("words") >= LEAST_WORDS) & (F.col("first") <= F.col("last"))).select("document", "first", "last"), "repeated-chunks")
 
 
 def without_repeated_chunks(docs: DataFrame, removed_lines: str = "removed_lines") -> DataFrame:
@@ -143,18 +164,13 @@ def without_repeated_chunks(docs: DataFrame, removed_lines: str = "removed_lines
     """
     docs = docs.drop(removed_lines)
     cut = cut_documents(docs)
-    parts = repeated_parts(cut).withColumn("passage", F.xxhash64("source", F.col("first") + F.col("shift"), F.col("last") + F.col("shift")))
-    small = parts.count() <= MOST_PLACES
-    differing = saved(differing_parts(cut, parts, small), "differing-parts").withColumn("differs", F.lit(True))
-    first, last = F.col("first") + F.col("keep_first").cast("int"), F.col("last") - F.col("keep_last").cast("int")
-    chunks = (
-        parts.join(differing, "passage", "left").groupBy("document", "chunk")
-        .agg(F.min(first).alias("first"), F.max(last).alias("last"), F.count("differs").alias("differing"))
-        .where("differing = 0 and first <= last").groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("chunks")))
+    chunks = repeated_chunks(cut)
+    few = chunks.count() <= MOST_CHUNKS
+    chunks = chunks.groupBy("document").agg(F.collect_list(F.struct("first", "last")).alias("chunks"))
     kept = F.filter("lines", lambda line, i: ~F.exists("chunks", lambda c: i.between(c["first"], c["last"])))
     text = F.array_join(F.when(F.col("chunks").isNull(), F.col("lines")).otherwise(kept), "")
     removed = F.aggregate("chunks", F.lit(0), lambda n, c: n + c["last"] - c["first"] + 1)
-    return cut.join(F.broadcast(chunks) if small else chunks, "document", "left").select(
+    return cut.join(F.broadcast(chunks) if few else chunks, "document", "left").select(
         *(text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns), F.coalesce(removed, F.lit(0)).alias(removed_lines))
 
 

@@ -210,6 +210,24 @@ def test_the_first_of_two_neighbouring_lines_stays(spark):
     assert line_dedup.without_repeated_chunks(rows).columns == rows.columns
 
 
+def test_lines_are_compared_by_a_few_bits_and_then_exactly(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "MOST_BITS", line_dedup.ROW_BITS)
+    rng = random.Random(34)
+    texts = ["".join(words(rng, 9).capitalize() + ".\n" for _ in range(60)) for _ in range(400)]
+    rows = spark.createDataFrame(list(enumerate(texts + texts[:200])), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_chunks(rows).collect()}
+    assert got == dict(enumerate(texts + [""] * 200))
+
+
+def test_repeated_hashes_are_sent_in_less_than_their_own_size(spark):
+    hashes = spark.range(200_000).select(F.xxhash64("id").alias("hash"))
+    table, bits = line_dedup.bit_set(hashes, "hash")
+    assert table.agg(F.sum(F.size("bits"))).first()[0] * 64 == bits <= 32 * 200_000
+    assert line_dedup.maybe_among(hashes, "hash", table, bits).count() == 200_000
+    others = spark.range(200_000, 400_000).select(F.xxhash64("id").alias("hash"))
+    assert line_dedup.maybe_among(others, "hash", table, bits).count() < 20_000
+
+
 def test_questions_are_found_with_other_numbers(spark, docs, none):
     question = "A farmer sells 12 apples for 3 euros and later buys 12 pears, how much is left after the market closes today?"
     texts = [f"Intro words here. {question} Then more.", question.replace("12", "40").replace("3 euros", "5 euros"),
