@@ -90,7 +90,7 @@ def in_blocks(phrases: DataFrame, total: int, *columns: str) -> Iterator[pa.Tabl
 
 
 def word_numbers(texts: DataFrame, words: DataFrame, total: int) -> DataFrame:
-    """Each text as an array of word ids (little-endian 32-bit integers): numbers, and states, which are the same. Rare words and the ends of pieces and of the text are 0."""
+    """Each text as an array of word ids (little-endian 32-bit integers): numbers. Rare words and the ends of pieces and of the text are 0."""
     texts = texts.withColumn("numbers", F.lit(b""))
     for block in in_blocks(words, total, "lang", "phrase"):
         shared = texts.sparkSession.sparkContext.broadcast(block)
@@ -112,7 +112,7 @@ def word_numbers(texts: DataFrame, words: DataFrame, total: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*batch.columns[:2], numbers] if more else [numbers], names=["lang", "text", "numbers"] if more else ["numbers"])
 
         texts = saved(texts.mapInArrow(encode, schema), "word-numbers")
-    return texts.select("numbers", F.col("numbers").alias("states"))
+    return texts.select("numbers")
 
 
 def flat(column: pa.BinaryArray) -> np.ndarray:
@@ -121,15 +121,20 @@ def flat(column: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]].view(np.int32)
 
 
-def like(column: pa.BinaryArray, values: np.ndarray) -> pa.BinaryArray:
-    """``values`` dealt over rows as those of ``column`` are."""
+def like(column: pa.BinaryArray, values: np.ndarray, kept: np.ndarray | None = None) -> pa.BinaryArray:
+    """``values`` dealt over rows as those of ``column`` are. With ``kept``, only the values it marks, and no rows without any."""
     ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer((ends - ends[0]).tobytes()), pa.py_buffer(values.tobytes())])
+    ends = ends - ends[0]
+    if kept is not None:
+        values = values[kept]
+        ends = np.unique(4 * np.append(0, np.cumsum(kept))[ends // 4]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(values.tobytes())])
 
 
 def longer_phrases(places: DataFrame, length: int) -> DataFrame:
     """Count the phrases of ``length`` words whose two parts of one word less are frequent: parent (the first part), word, n.
 
+    ``places`` has numbers and states; while phrases are single words, these are the same and numbers stand alone.
     Both ids travel as one number, which halves what most rows of the shuffle hold.
     """
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +145,7 @@ def longer_phrases(places: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
         for batch in in_slices(batches):
-            numbers, states = map(flat, batch.columns)
+            numbers, states = flat(batch.column(0)), flat(batch.column(batch.num_columns - 1))
             safe = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0))
             held.append(states[safe].astype(np.int64) << 32 | numbers[safe + length - 1])
             size += len(safe)
@@ -157,35 +162,33 @@ def advanced(places: DataFrame, phrases: DataFrame, total: int, length: int) ->
     """Advance every place's state by one word, to the frequent phrase of ``length`` words that begins there.
 
     Places outside all such phrases are dropped, as no longer phrase can hold
-    them; a 0 stays between the rest.
+    them; a 0 stays between the rest. Each text keeps a row of its own, so that
+    a task never holds more places at once than there are in a few texts.
     """
     places = places.withColumn("reached", F.lit(b""))
-    for block in in_blocks(phrases, total, "parent", "word"):
+    for number, block in enumerate(in_blocks(phrases, total, "parent", "word"), 1):
         trie = DoubleArrayTrie(*(block.column(c).to_numpy() for c in ("parent", "word", "id")))
         shared = places.sparkSession.sparkContext.broadcast(trie)
+        more = number * MOST_PHRASES < total  # phrases follow, and need all places
 
-        def step(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def step(batches: Iterator[pa.RecordBatch], shared=shared, more=more) -> Iterator[pa.RecordBatch]:
             for batch in in_slices(batches):
-                numbers, states, reached = map(flat, batch.columns)
+                *_, states, reached = columns = [flat(column) for column in batch.columns]
+                numbers, rows = columns[0], batch.column(0)
                 following = shared.value.advance(states, np.concatenate([numbers[length - 1 :], np.zeros(length - 1, np.int32)])[: len(states)])
                 if len(reached):  # by an earlier block of phrases
                     following = np.maximum(following, reached)
-                yield pa.RecordBatch.from_arrays([*batch.columns[:2], like(batch.column(0), following)], names=batch.schema.names)
-
-        places = places.mapInArrow(step, places.schema)
-        if block.num_rows == MOST_PHRASES:  # more phrases may follow
-            places = saved(places, "phrase-states")
-
-    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, reached = map(flat, batch.columns)
-            inside = reached > 0
-            for i in range(1, length):
-                inside[i:] |= reached[: len(reached) - i] > 0
-            kept = inside | np.concatenate([[False], inside[:-1]])
-            yield pa.RecordBatch.from_arrays([pa.array([a[kept].tobytes()], pa.binary()) for a in (np.where(inside, numbers, 0), reached)], names=["numbers", "states"])
-
-    return saved(places.select("numbers", "reached").mapInArrow(drop, "numbers binary, states binary"), "phrase-places")
+                if more:
+                    yield pa.RecordBatch.from_arrays([*batch.columns[:-1], like(rows, following)], names=batch.schema.names)
+                    continue
+                inside = following > 0
+                for i in range(1, length):
+                    inside[i:] |= following[: len(following) - i] > 0
+                kept = inside | np.concatenate([[False], inside[:-1]])
+                yield pa.RecordBatch.from_arrays([like(rows, np.where(inside, numbers, 0), kept), like(rows, following, kept)], names=["numbers", "states"])
+
+        places = saved(places.mapInArrow(step, places.schema if more else "numbers binary, states binary"), "phrase-places")
+    return places
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, most_words: int = 4) -> DataFrame:

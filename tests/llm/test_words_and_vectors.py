@@ -74,6 +74,15 @@ def test_collocations_equal_a_plain_count(spark, talk, monkeypatch, block):
     assert len(found) == len(set(found)) and set(found) == plain_collocations(talk, 8, 12)
 
 
+def test_places_of_phrases_keep_a_row_for_each_text(spark):
+    """However many texts a task reads, it takes their places a few texts at a time."""
+    places = spark.createDataFrame([(np.array([1, 2, 0, 3, 0], np.int32).tobytes(),)] * 40 + [(np.zeros(1, np.int32).tobytes(),)], "numbers binary").coalesce(1)
+    phrases = spark.createDataFrame([(1, 2, 7)], "parent int, word int, id int")
+    rows = collocations.advanced(places, phrases, 1, 2).collect()
+    assert [np.frombuffer(r.numbers, np.int32).tolist() for r in rows] == [[1, 2, 0]] * 40
+    assert [np.frombuffer(r.states, np.int32).tolist() for r in rows] == [[7, 0, 0]] * 40
+
+
 def test_no_texts_have_no_collocations(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
 
