@@ -34,6 +34,17 @@ def test_near_duplicates_keep_one_row(spark, docs, root):
     assert kept.columns == docs.columns and ids(kept) == [1, 3, 4, 5, 6]  # the question alone is a near copy of document 4
 
 
+def test_near_duplicates_are_found_without_a_copy_of_the_texts(spark, root, monkeypatch):
+    """Rows that arrived again leave one, whatever else is null in them; rows without words all stay."""
+    written, save = [], corpus_pipeline.saved
+    monkeypatch.setattr(corpus_pipeline, "saved", lambda df, label: written.append(df.columns) or save(df, label))
+    rows = [(1, COPY, None, "x"), (1, COPY, None, "x"), (1, COPY, "x", None), (None, COPY[4:], "x", "x"), (7, "", None, None), (7, "", None, None), (8, "other", "x", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, other string, again string").repartition(2)
+    kept = corpus_pipeline.drop_similar(spark, docs, root)
+    assert ids(kept) == [1, 7, 7, 8] and kept.columns == docs.columns
+    assert written and not any("text" in columns for columns in written)
+
+
 def test_benchmark_leaks_go_without_an_id_too(spark, docs, root):
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, root)
     assert kept.columns == docs.columns and ids(kept) == [1, 2, 3, 3, 5, 6, None]
