@@ -23,8 +23,8 @@ class PieceCache:
     ``encode_pieces`` maps a list of strings to a list of such byte strings.
     ``whole`` names special tokens: a text that holds one is encoded as one
     piece, because their neighbours are split differently. At most ``limit``
-    pieces stay in memory; beyond it the cache starts afresh, which costs time
-    and never changes a result.
+    pieces stay in memory, or those of one call; beyond it only the pieces in
+    use are kept, which costs time and never changes a result.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], whole: Iterable[str] = (), limit: int = 400_000):
@@ -50,11 +50,9 @@ class PieceCache:
     def learn(self, tails: list[list[str]]) -> None:
         """Encode the pieces of ``tails`` that are not known yet."""
         pieces = set().union(*tails)
-        missing = pieces - self.after_space.keys()
-        if len(self.after_space) + len(missing) > self.limit:
-            self.after_space.clear()
-            missing = pieces
-        order = list(missing)
+        order = list(pieces.difference(self.after_space))
+        if len(self.after_space) + len(order) > self.limit:
+            self.after_space = {piece: self.after_space[piece] for piece in pieces.intersection(self.after_space)}
         self.after_space.update(zip(order, self.encode_pieces([" " + piece for piece in order]), strict=True))
 
 

@@ -7,10 +7,15 @@ wanted document. Files are in ascending order of document id.
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +26,60 @@ from panelkit.llm.documents import read_documents, scan_partitions, shared_folde
 from panelkit.llm.pieces import PieceCache, grouped
 
 END_OF_DOCUMENT = 0
+#: A piece with one space before it and no white space after it. In a row, such pieces get the same ids as alone.
+PLAIN = re.compile(r" \S(?:.*\S)?", re.DOTALL)
+#: Plain pieces in one string, and strings or other pieces in one call of the library.
+PIECES_JOINED, STRINGS_A_CALL = 50, 20
+#: Pieces that a Python worker keeps; each takes some 200 bytes.
+PIECES_KEPT = 800_000
+
+
+def piece_encoder(tokenizer) -> Callable[[list[str]], list[bytes]]:
+    """Ids of each piece from a ``tokenizers`` tokenizer, as little-endian 32-bit integers.
+
+    The library spends most of its time on each string it is given, so plain
+    pieces are joined and their ids cut apart again by the bytes that each id
+    stands for. Where these don't add up to the pieces, each is encoded alone.
+    """
+    sizes = np.zeros(1 + max(tokenizer.get_vocab().values()), np.int64)
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+        sizes[i] = len(token)  # a byte-level vocabulary has a character for each byte
+
+    def alone(pieces: list[str]) -> Iterator[np.ndarray]:
+        for start in range(0, len(pieces), STRINGS_A_CALL):
+            for found in tokenizer.encode_batch_fast(pieces[start : start + STRINGS_A_CALL], add_special_tokens=False):
+                yield np.array(found.ids, "<u4")
+
+    def in_rows(pieces: list[str]) -> Iterator[bytes]:
+        rows = [pieces[i : i + PIECES_JOINED] for i in range(0, len(pieces), PIECES_JOINED)]
+        for row, ids in zip(rows, alone(["".join(row) for row in rows]), strict=True):
+            ends, upto = np.cumsum(list(map(len, map(str.encode, row)))), np.cumsum(sizes[ids])
+            last = np.searchsorted(upto, ends)
+            if len(ids) and upto[-1] == ends[-1] and (upto[last] == ends).all():
+                data, cuts = ids.tobytes(), (4 * last + 4).tolist()
+                yield from map(data.__getitem__, map(slice, [0, *cuts[:-1]], cuts))
+            else:
+                yield from map(np.ndarray.tobytes, alone(row))
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        plain = [PLAIN.fullmatch(piece) is not None for piece in pieces]
+        joined = in_rows(list(compress(pieces, plain)))
+        others = map(np.ndarray.tobytes, alone([piece for piece, is_plain in zip(pieces, plain, strict=True) if not is_plain]))
+        return [next(joined if is_plain else others) for is_plain in plain]
+
+    return encode
+
+
+@functools.lru_cache(maxsize=1)
+def piece_cache(run: str, vocabulary: str) -> PieceCache:
+    """The pieces that a Python worker knows; it keeps them from one task of a run to the next, since rare words are spread over all tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return PieceCache(piece_encoder(tokenizer), [t.content for t in tokenizer.get_added_tokens_decoder().values()], PIECES_KEPT)
 
 
 def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None, end_id: int = END_OF_DOCUMENT) -> None:
@@ -38,24 +97,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str | None = None,
         .sortWithinPartitions("doc_id", "text")
     )
     schema = StructType([docs.schema["doc_id"], StructField("token_ids", ArrayType(IntegerType()))])
+    run = uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-        def encode_pieces(pieces: list[str]) -> list[bytes]:
-            out: list[bytes] = []
-            for start in range(0, len(pieces), 5_000):
-                found = tokenizer.encode_batch_fast(pieces[start : start + 5_000], add_special_tokens=False)
-                out += [b"".join([i.to_bytes(4, "little") for i in e.ids]) for e in found]
-            return out
-
-        cache, end = PieceCache(encode_pieces, special), end_id.to_bytes(4, "little")
+        cache, end = piece_cache(run, shared.value), end_id.to_bytes(4, "little")
         for batch in batches:
             start = 0
             for texts in grouped(batch.column("text").to_pylist()):

@@ -19,6 +19,7 @@ from panelkit.llm import (
     bpe, decontamination, fingerprints, line_dedup, ngram_join, private_data, secret_scan, sharding, token_files, toxicity,
 )
 from panelkit.llm.documents import shared_folder
+from panelkit.llm.pieces import PieceCache
 
 DOCS = "doc_id long, text string, lang string, score string"
 
@@ -153,6 +154,30 @@ def test_token_files_hold_every_id_in_order(spark, docs, tokenizer):
         start += len(ids)
 
 
+def test_many_pieces_take_few_strings_and_keep_their_ids(tokenizer):
+    class Counting:
+        strings, get_vocab = 0, tokenizer.get_vocab
+
+        def encode_batch_fast(self, strings, **options):
+            self.strings += len(strings)
+            return tokenizer.encode_batch_fast(strings, **options)
+
+    rng, counting = random.Random(3), Counting()
+    odd = ["", " ", "head", " \u00e9t\u00e9", " \u4f60\u597d\U0001f600", " line\n", " two\n\tlines", " \x85", " x\u00a0", " <|endoftext|>", " 'll"]
+    pieces = [" " + words(rng, 1) for _ in range(2_000)] + odd + [" last"]
+    got = token_files.piece_encoder(counting)(pieces)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces]
+    assert counting.strings < len(pieces) / 10
+
+
+def test_a_full_cache_keeps_the_pieces_in_use():
+    asked = []
+    cache = PieceCache(lambda pieces: asked.extend(pieces) or [piece.encode() for piece in pieces], limit=3)
+    texts = ["a b c", "a b c d e", "a b c"]
+    assert [cache.encode([text]) for text in texts] == [[text.encode()] for text in texts]
+    assert sorted(piece for piece in asked if piece != "a") == [" b", " c", " d", " e"]
+
+
 def test_toxicity_on_held_out_texts(spark, docs, none):
     rng = random.Random(5)  # made-up insults with endings of their own
     texts = [(i, f"{words(rng, 30)} {rng.choice(['grumvolt', 'blixnarg'])}{words(rng, 1)} {words(rng, 9)}" if i % 4 == 0 else words(rng, 40)) for i in range(400)]
